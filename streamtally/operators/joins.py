@@ -1,0 +1,25 @@
+"""Join helpers: broadcast only sides whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A broadcast side is copied to every executor; keep it to rows that fit
+# comfortably in executor memory next to the task's own data.
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+
+
+def checked_broadcast(side: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Mark ``side`` for broadcast if it has at most ``max_rows`` rows.
+
+    The check runs one small count of the (static) side; a larger side is
+    returned unchanged and Spark picks a shuffled join for it.
+    """
+    limit = DEFAULT_MAX_BROADCAST_ROWS if max_rows is None else max_rows
+    if side.isStreaming:
+        return side
+    # Counting at most limit + 1 rows bounds the cost of the check itself.
+    if side.limit(limit + 1).count() <= limit:
+        return F.broadcast(side)
+    return side
