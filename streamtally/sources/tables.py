@@ -57,3 +57,12 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def stream_landed(spark: SparkSession, directory: str, name: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files landed in ``directory`` holding rows of table ``name``."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(directory)
