@@ -25,8 +25,10 @@ REJECT_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "line", "reason"]
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the parsed fields of an access-log text column.
 
-    Adds ``ip, url, log_time, log_ts, course_id, status_code, referer`` and
-    ``reason`` (NULL for a clean line, else the first failed check).
+    Adds ``ip, url, log_time, log_ts, course_id, status_code, referer, day,
+    host`` and ``reason`` (NULL for a clean line, else the first failed
+    check).  Each step reads the columns of the step before, so the split of
+    a line is computed once per row.
     """
     fields = lines.withColumn("_fields", al.access_fields(F.col(line_col)))
     raw = fields.select(
@@ -43,11 +45,13 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         al.log_timestamp(F.col("_time")).alias("log_ts"),
         al.compact_log_time(F.col("_time")).alias("log_time"),
         al.status_code_of(F.col("_status")).alias("status_code"),
+        al.referer_host(F.col("referer")).alias("host"),
     )
-    return parsed.withColumn(
-        "reason",
+    return parsed.select(
+        "*",
+        day_of_log_time(F.col("log_time")).alias("day"),
         al.reject_reason(F.col("_fields"), F.col("url"), F.col("course_id"),
-                         F.col("log_ts"), F.col("status_code")),
+                         F.col("log_ts"), F.col("status_code")).alias("reason"),
     ).drop("_fields", "_time", "_status")
 
 
@@ -61,61 +65,81 @@ def parse_records(records: DataFrame) -> DataFrame:
     return parse_lines(lines)
 
 
-def once_per_record(df: DataFrame) -> DataFrame:
-    """One row per record coordinates (copies are identical rows)."""
-    return df.dropDuplicates(RECORD_COORDINATES)
+def settled(df: DataFrame) -> DataFrame:
+    """Fix each column's value for the rows that follow.
 
+    Filters on parsed columns would otherwise be rewritten by the optimizer
+    in terms of the raw line, evaluating the split and the regular
+    expressions once per reference (about ten times per row).  Passing the
+    row through a one-element ``inline`` (a generator, which filters are not
+    pushed below) keeps one evaluation per row; measured about four times
+    faster on the parse-and-filter stage.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
-def clean_rows(parsed: DataFrame) -> DataFrame:
-    """Rows whose line passed every check."""
-    return parsed.where(F.col("reason").isNull())
 
+def _rows_where(parsed: DataFrame, keep: list[str], needed: list[str], condition) -> DataFrame:
+    columns = list(dict.fromkeys([*keep, *needed]))
+    return settled(parsed.select(*columns)).where(condition).select(*keep)
 
-def rejected_rows(parsed: DataFrame) -> DataFrame:
-    """Rows whose line failed a check, with the decoded line and the reason."""
-    return parsed.where(F.col("reason").isNotNull())
 
+def once_per_record(df: DataFrame) -> DataFrame:
+    """One row per record: copies delivered twice are identical rows.
 
-def course_click_rows(parsed: DataFrame) -> DataFrame:
-    """Clean rows that are course-page clicks (course id not 0, any status)."""
-    return clean_rows(parsed).where(F.col("course_id") != 0)
+    Applied to narrow projections, as a distinct over all their columns (a
+    hash aggregation keyed by the record coordinates and its payload).
+    """
+    return df.distinct()
 
 
-def with_referer_host(clicks: DataFrame) -> DataFrame:
-    return clicks.withColumn("host", al.referer_host(F.col("referer")))
+def clean_rows(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Rows whose line passed every check (``keep`` columns, default all)."""
+    keep = keep or [c for c in parsed.columns if c != "reason"]
+    return _rows_where(parsed, keep, ["reason"], F.col("reason").isNull())
 
 
-def search_referral_rows(parsed: DataFrame) -> DataFrame:
-    """Course clicks whose referer names another site (any non-empty host)."""
-    return with_referer_host(course_click_rows(parsed)).where(F.col("host") != "")
+def rejected_rows(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Rows whose line failed a check, with the decoded line and the reason."""
+    keep = keep or REJECT_COLUMNS
+    return _rows_where(parsed, keep, ["reason"], F.col("reason").isNotNull())
+
+
+def course_click_rows(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Clean rows that are course-page clicks (course id not 0, any status)."""
+    keep = keep or [c for c in parsed.columns if c != "reason"]
+    cond = F.col("reason").isNull() & (F.col("course_id") != 0)
+    return _rows_where(parsed, keep, ["reason", "course_id"], cond)
 
 
-def with_day(df: DataFrame) -> DataFrame:
-    return df.withColumn("day", day_of_log_time(F.col("log_time")))
+def search_referral_rows(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Course clicks whose referer names another site (any non-empty host)."""
+    keep = keep or [c for c in parsed.columns if c != "reason"]
+    cond = F.col("reason").isNull() & (F.col("course_id") != 0) & (F.col("host") != "")
+    return _rows_where(parsed, keep, ["reason", "course_id", "host"], cond)
 
 
 # Batch views over a whole record table -------------------------------------
 
 def parsed_access_log(records: DataFrame) -> DataFrame:
     """Clean rows, one per distinct record, in the clean-click layout."""
-    return once_per_record(clean_rows(parse_records(records)).select(*CLEAN_COLUMNS))
+    return once_per_record(clean_rows(parse_records(records), CLEAN_COLUMNS))
 
 
 def access_log_rejects(records: DataFrame) -> DataFrame:
     """Rejected records, one per distinct record, with line and reason."""
-    return once_per_record(rejected_rows(parse_records(records)).select(*REJECT_COLUMNS))
+    return once_per_record(rejected_rows(parse_records(records), REJECT_COLUMNS))
 
 
 def course_clicks(records: DataFrame) -> DataFrame:
-    return once_per_record(course_click_rows(parse_records(records)).select(*CLEAN_COLUMNS))
+    return once_per_record(course_click_rows(parse_records(records), CLEAN_COLUMNS))
 
 
 def search_referral_clicks(records: DataFrame) -> DataFrame:
-    rows = search_referral_rows(parse_records(records))
-    return once_per_record(rows.select(*RECORD_COORDINATES, "host", "course_id", "log_time"))
+    keep = [*RECORD_COORDINATES, "host", "course_id", "log_time"]
+    return once_per_record(search_referral_rows(parse_records(records), keep))
 
 
 def access_time_millis(records: DataFrame) -> DataFrame:
-    rows = clean_rows(parse_records(records))
+    rows = clean_rows(parse_records(records), [*RECORD_COORDINATES, "log_ts"])
     return once_per_record(rows.select(*RECORD_COORDINATES,
                                        F.unix_millis("log_ts").alias("log_millis")))

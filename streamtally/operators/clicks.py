@@ -29,19 +29,18 @@ BATCH_SECONDS = 5
 
 
 def _clicks(records: DataFrame, *extra: str) -> DataFrame:
-    rows = access.with_day(access.course_click_rows(access.parse_records(records)))
-    return access.once_per_record(rows.select(*RECORD_COORDINATES, "day", "course_id", *extra))
+    keep = [*RECORD_COORDINATES, "day", "course_id", *extra]
+    return access.once_per_record(access.course_click_rows(access.parse_records(records), keep))
 
 
 def _referrals(records: DataFrame, *extra: str) -> DataFrame:
-    rows = access.with_day(access.search_referral_rows(access.parse_records(records)))
-    return access.once_per_record(
-        rows.select(*RECORD_COORDINATES, "day", "host", "course_id", *extra))
+    keep = [*RECORD_COORDINATES, "day", "host", "course_id", *extra]
+    return access.once_per_record(access.search_referral_rows(access.parse_records(records), keep))
 
 
 def _clean(records: DataFrame, *extra: str) -> DataFrame:
-    rows = access.with_day(access.clean_rows(access.parse_records(records)))
-    return access.once_per_record(rows.select(*RECORD_COORDINATES, "day", *extra))
+    keep = [*RECORD_COORDINATES, "day", *extra]
+    return access.once_per_record(access.clean_rows(access.parse_records(records), keep))
 
 
 def daily_course_clicks(records: DataFrame) -> DataFrame:
@@ -184,9 +183,7 @@ def referral_host_share_per_day(records: DataFrame) -> DataFrame:
     Both counts come from one pass over the course clicks; the day totals
     (one row per day) join back to the per-host counts.
     """
-    clicks = access.with_day(access.with_referer_host(
-        access.course_click_rows(access.parse_records(records))))
-    clicks = access.once_per_record(clicks.select(*RECORD_COORDINATES, "day", "host"))
+    clicks = _clicks(records, "host")
     per_host = clicks.groupBy("day", "host").agg(F.count("*").alias("clicks"))
     day_totals = per_host.groupBy("day").agg(F.sum("clicks").alias("day_clicks"))
     referrals = per_host.where(F.col("host") != "")
@@ -210,7 +207,7 @@ def malformed_rate_per_hour(records: DataFrame) -> DataFrame:
     """Records, rejects and clean records per broker hour (UTC)."""
     parsed = access.parse_records(records).select(
         *RECORD_COORDINATES, "broker_ts", F.col("reason").isNotNull().alias("rejected"))
-    rows = access.once_per_record(parsed)
+    rows = access.once_per_record(access.settled(parsed))
     rejected = F.col("rejected").cast("bigint")
     return rows.groupBy(utc_floor(F.col("broker_ts"), 3600).alias("hour")).agg(
         F.count("*").alias("records"),
@@ -235,6 +232,7 @@ def arrival_delay_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataF
 
 def clean_click_table(records: DataFrame) -> DataFrame:
     """Course clicks with their day, in the layout of the clean click table."""
-    return access.with_day(access.course_clicks(records)).select("day", *access.CLEAN_COLUMNS)
+    rows = access.course_click_rows(access.parse_records(records), ["day", *access.CLEAN_COLUMNS])
+    return access.once_per_record(rows)
 
 

@@ -29,7 +29,7 @@ def latest_writes(deltas: DataFrame, max_broadcast_rows: int | None = None) -> D
     latest = deltas.groupBy(*BATCH_KEY).agg(F.max("written_ts").alias("written_ts"))
     latest = checked_broadcast(latest, max_broadcast_rows)
     counted = deltas.join(latest, [*BATCH_KEY, "written_ts"], "left_semi")
-    return counted.dropDuplicates(WRITE_KEY)
+    return counted.select(*WRITE_KEY, "delta").distinct()
 
 
 def counter_totals(deltas: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:

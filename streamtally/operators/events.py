@@ -49,8 +49,8 @@ def agent_access_course_clicks(events: DataFrame) -> DataFrame:
     Envelopes delivered twice share an event_id and count once.
     """
     lines = tailed_from_file(events).select("event_id", body_text().alias("line"))
-    clicks = access.with_day(access.course_click_rows(access.parse_lines(lines)))
-    once = clicks.select("event_id", "day", "course_id").dropDuplicates(["event_id"])
+    clicks = access.course_click_rows(access.parse_lines(lines), ["event_id", "day", "course_id"])
+    once = clicks.distinct()
     return once.groupBy("day", "course_id").agg(F.count("*").alias("click_count"))
 
 
@@ -58,7 +58,7 @@ def app_log_level_counts(events: DataFrame, topic: str = "applog") -> DataFrame:
     """Events and largest value per (received day, level); unparsed under NULL."""
     rows = app_log_events(events, topic).select(
         "event_id", utc_day(F.col("received_ts")).alias("day"), body_text().alias("text"))
-    rows = rows.dropDuplicates(["event_id"])
+    rows = rows.distinct()
     parsed = rows.select(
         "day",
         F.when(F.col("text").rlike(APP_LOG_LINE),

@@ -32,7 +32,8 @@ DEFAULT_REDELIVERY_WINDOW = "1 hour"
 
 def click_keys(parsed: DataFrame) -> DataFrame:
     """Narrow per-record rows: coordinates, reject info and counter keys."""
-    clicks = access.with_referer_host(access.with_day(parsed))
+    clicks = access.settled(parsed.select(*RECORD_COORDINATES, "broker_ts", "reason", "line",
+                                          "day", "host", "course_id"))
     is_click = F.col("reason").isNull() & (F.col("course_id") != 0)
     course_key = counter_key(F.col("day"), F.col("course_id"))
     search_key = counter_key(F.col("day"), F.col("host"), F.col("course_id"))
@@ -67,7 +68,7 @@ def start_clickstream_stats(records: DataFrame, out_folder: str, checkpoint: str
                 .dropDuplicatesWithinWatermark(RECORD_COORDINATES))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(RECORD_COORDINATES).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = batch.distinct().persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rejects = rows.where(F.col("reason").isNotNull()).select(
                 *RECORD_COORDINATES, "line", "reason")

@@ -45,7 +45,8 @@ def start_hourly_course_clicks(records: DataFrame, out_folder: str, checkpoint:
                                trigger: str | None = "available_now",
                                redelivery_window: str | None = "1 hour"):
     """Course clicks per UTC hour of log time, each record counted once."""
-    clicks = access.course_click_rows(access.parse_records(records)).select(
+    keep = [*RECORD_COORDINATES, "broker_ts", "log_ts", "course_id"]
+    clicks = access.course_click_rows(access.parse_records(records), keep).select(
         *RECORD_COORDINATES, "broker_ts", utc_floor(F.col("log_ts"), 3600).alias("hour_start"),
         "course_id")
     if redelivery_window:

@@ -108,7 +108,7 @@ def start_word_counts_to_table(lines: DataFrame, checkpoint: str, *,
 
 def read_appended_counts(table: DataFrame) -> DataFrame:
     """Table rows read once per (batch_no, word), however often a batch was appended."""
-    once = table.dropDuplicates(["batch_id", "batch_no", "word"])
+    once = table.select("batch_id", "batch_no", "word", "wordcount").distinct()
     return once.groupBy("batch_no", "word").agg(F.sum("wordcount").alias("wordcount"))
 
 
