@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.operators import access, blacklist, cells, clicks, counters, events, words
-from streamtally.sources.tables import read_table
+from streamtally.sources.tables import read_table, spread_small
 from streamtally.sources.topics import recorded_topic
 
 # The access-log topics the click-stream jobs subscribe to.
@@ -13,12 +13,12 @@ ACCESS_TOPICS = "weblog,weblog_backfill"
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return recorded_topic(read_table(spark, folder, "access_records"), ACCESS_TOPICS)
+    return spread_small(recorded_topic(read_table(spark, folder, "access_records"), ACCESS_TOPICS))
 
 
 def _lines(spark: SparkSession, folder: str, channel: str | None = None) -> DataFrame:
     lines = read_table(spark, folder, "text_lines")
-    return lines.where(lines.channel == channel) if channel else lines
+    return spread_small(lines.where(lines.channel == channel) if channel else lines)
 
 
 # Access log ------------------------------------------------------------------

@@ -66,3 +66,18 @@ def stream_landed(spark: SparkSession, directory: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(directory)
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spread an input that has fewer splits than the cluster has cores.
+
+    A file written as one large row group is read by a single task; for CPU
+    heavy parsing that leaves the other cores idle.  Such an input is
+    redistributed round-robin.  A large input (many files or row groups)
+    already has a split per core or more and is returned unchanged, so no
+    shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
