@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.operators.joins import checked_broadcast
 
 BATCH_KEY = ["stream_id", "batch_id"]
 WRITE_KEY = ["stream_id", "batch_id", "counter", "row_key", "written_ts"]
@@ -19,22 +18,23 @@ WRITE_KEY = ["stream_id", "batch_id", "counter", "row_key", "written_ts"]
 COUNTER_OF_TABLE = {"course_clickcount": "course", "course_search_clickcount": "search_course"}
 
 
-def latest_writes(deltas: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
+def latest_writes(deltas: DataFrame) -> DataFrame:
     """Rows of each batch's latest write, exact repeats removed.
 
     The latest write time per batch is a partial aggregation (one row per
     batch, however big a batch is); it joins back on the batch key and write
-    time, then a dedup on the row identity removes repeated rows.
+    time (a semi join that adaptive execution turns into a broadcast once the
+    measured size of the one-row-per-batch side is small), then a distinct
+    removes repeated rows.
     """
     latest = deltas.groupBy(*BATCH_KEY).agg(F.max("written_ts").alias("written_ts"))
-    latest = checked_broadcast(latest, max_broadcast_rows)
     counted = deltas.join(latest, [*BATCH_KEY, "written_ts"], "left_semi")
     return counted.select(*WRITE_KEY, "delta").distinct()
 
 
-def counter_totals(deltas: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
+def counter_totals(deltas: DataFrame) -> DataFrame:
     """Durable total per (counter, row_key)."""
-    return (latest_writes(deltas, max_broadcast_rows).groupBy("counter", "row_key")
+    return (latest_writes(deltas).groupBy("counter", "row_key")
             .agg(F.sum("delta").alias("click_count")))
 
 

@@ -35,6 +35,9 @@ def _access_batches():
         record(6, "2026-03-03 00:10:00", a("1.1.1.7", "2026-03-02 23:59:59", "/class/130.html",
                                            "200", "https://www.sogou.com/s?q=x")),
         record(7, "2026-03-03 00:10:01", a("1.1.1.8", "2026-03-03 00:10:00", "/class/-5.html")),
+        # broker time far behind the stream's latest: still counted, not dropped
+        record(1, "2026-03-02 10:00:30", a("1.1.1.9", "2026-03-02 10:00:29", "/class/130.html"),
+               partition=1),
     ]
     return [first, second, third]
 
@@ -70,7 +73,7 @@ def test_clickstream_totals_survive_restart_and_replay(spark, scratch):
     run()
     expected = _expected_totals(spark, batches)
     assert _totals(spark, out) == expected
-    assert ("course", "20260302_130", 3) in expected
+    assert ("course", "20260302_130", 4) in expected
     assert ("search_course", "20260302_www.sogou.com_130", 2) in expected
     assert ("search_course", "20260302_A.com:8080_131", 1) in expected
 
