@@ -180,14 +180,15 @@ def status_code_counts_per_day(records: DataFrame) -> DataFrame:
 def referral_host_share_per_day(records: DataFrame) -> DataFrame:
     """Referral clicks per (day, host) and their share of the day's clicks.
 
-    Both counts come from one pass over the course clicks; the day totals
-    (one row per day) join back to the per-host counts.
+    One pass over the course clicks counts per (day, host), the empty host
+    standing for clicks without a referring site; the day's total is a
+    window sum over those per-host counts (one row per host and day, not
+    per click).
     """
-    clicks = _clicks(records, "host")
-    per_host = clicks.groupBy("day", "host").agg(F.count("*").alias("clicks"))
-    day_totals = per_host.groupBy("day").agg(F.sum("clicks").alias("day_clicks"))
-    referrals = per_host.where(F.col("host") != "")
-    return referrals.join(day_totals, "day").select(
+    per_host = _clicks(records, "host").groupBy("day", "host").agg(F.count("*").alias("clicks"))
+    day_total = F.sum("clicks").over(Window.partitionBy("day"))
+    shares = per_host.select("day", "host", "clicks", day_total.alias("day_clicks"))
+    return shares.where(F.col("host") != "").select(
         "day", "host", F.col("clicks").alias("referral_clicks"),
         (F.col("clicks") / F.col("day_clicks")).alias("share"))
 

@@ -46,16 +46,20 @@ def counter_lookup(keys: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def batches_committed(deltas: DataFrame) -> DataFrame:
-    """Per streaming run: batches, last batch, rewritten batches, counted rows."""
-    per_batch = deltas.groupBy(*BATCH_KEY).agg(
-        F.count_distinct("written_ts").alias("writes"))
-    counted = latest_writes(deltas).groupBy(*BATCH_KEY).agg(F.count("*").alias("rows"))
-    summary = per_batch.join(counted, BATCH_KEY, "left")
-    return summary.groupBy("stream_id").agg(
+    """Per streaming run: batches, last batch, rewritten batches, counted rows.
+
+    One scan: distinct rows are counted per write, writes per batch (the
+    latest write's row count picked with ``max_by``), then batches per run.
+    """
+    per_write = (deltas.select(*WRITE_KEY, "delta").distinct()
+                 .groupBy(*BATCH_KEY, "written_ts").agg(F.count("*").alias("rows")))
+    per_batch = per_write.groupBy(*BATCH_KEY).agg(
+        F.count("*").alias("writes"), F.max_by("rows", "written_ts").alias("rows"))
+    return per_batch.groupBy("stream_id").agg(
         F.count("*").alias("batches"),
         F.max("batch_id").alias("last_batch_id"),
         F.count(F.when(F.col("writes") > 1, True)).alias("rewritten_batches"),
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("counted_rows"),
+        F.sum("rows").cast("bigint").alias("counted_rows"),
     )
 
 
