@@ -126,7 +126,7 @@ def daily_unique_visitors(records: DataFrame) -> DataFrame:
 EXACT_VISITORS_BELOW = 1000
 
 
-def approx_unique_visitors(records: DataFrame, rsd: float = 0.01,
+def approx_unique_visitors(records: DataFrame, rsd: float = 0.02,
                            exact_below: int = EXACT_VISITORS_BELOW) -> DataFrame:
     """Estimated distinct visitor IPs per (day, course), from two sketches.
 
@@ -134,7 +134,8 @@ def approx_unique_visitors(records: DataFrame, rsd: float = 0.01,
     coupons until about 1,500 distinct values, so its count is exact there
     and independent of row order.  Larger groups: HyperLogLog++ registers
     (max per register, so independent of partitioning and order) with
-    relative standard error ``rsd``.  The switch point sits far below the
+    relative standard error ``rsd`` (0.02: 4,096 registers, 3 KB per group;
+    from 1,000 visitors up the error stays near 1.5%).  The switch point sits far below the
     coupon sketch's own change of mode, so which estimate is used does not
     depend on partitioning either.  Both sketches are merged map-side; no
     (day, course, ip) rows are shuffled.

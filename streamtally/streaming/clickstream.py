@@ -68,7 +68,10 @@ def start_clickstream_stats(records: DataFrame, out_folder: str, checkpoint: str
                 .dropDuplicatesWithinWatermark(RECORD_COORDINATES))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        # Without the stateful step, copies inside one micro-batch are
+        # removed here; with it they are already gone.
+        rows = batch if redelivery_window else batch.distinct()
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rejects = rows.where(F.col("reason").isNotNull()).select(
                 *RECORD_COORDINATES, "line", "reason")
