@@ -45,3 +45,34 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
     return query
+
+
+def start_per_batch(stream, transform, table_path: str, checkpoint: str,
+                    trigger: str | None = "available_now"):
+    """Apply ``transform`` (DataFrame -> DataFrame) to each micro-batch alone.
+
+    The result of batch ``n`` is written under ``batch_id=n`` with dynamic
+    partition overwrite, so a re-run batch replaces its own output.  Use this
+    when the function must see one batch at a time (for example per-batch
+    counts); functions that can see the whole stream apply directly to it.
+    """
+    from streamtally.sinks.tables import write_batch
+
+    def write(batch, batch_id: int) -> None:
+        write_batch(transform(batch), table_path, batch_id)
+
+    return start(stream.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def start_partition_writer(stream, write_partition, checkpoint: str,
+                           trigger: str | None = "available_now"):
+    """Hand every partition of every micro-batch to ``write_partition(rows)``.
+
+    ``write_partition`` runs on the executors with an iterator of rows and
+    should open one connection per call, write the rows in bulk and close
+    it.  Delivery is at least once: a failed batch is run again.
+    """
+    def write(batch, batch_id: int) -> None:
+        batch.foreachPartition(write_partition)
+
+    return start(stream.writeStream.foreachBatch(write), checkpoint, trigger)

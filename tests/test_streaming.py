@@ -278,3 +278,41 @@ def test_parse_once_per_record_keeps_backfill_topic_apart(spark):
     clean = access.parsed_access_log(records)
     assert clean.count() == 7
     assert access.access_log_rejects(records).count() == 2
+
+
+def test_snapshots_fold_committed_batches(spark, scratch):
+    from streamtally.streaming import snapshots
+    from streamtally.streaming.runner import stream_id_for
+    landing, out, checkpoint = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    batches = _access_batches()
+    for i, rows in enumerate(batches):
+        land(spark, rows, "access_records", landing, f"part{i}")
+    stream = stream_landed(spark, landing, "access_records", max_files_per_trigger=1)
+    run_to_end(clickstream.start_clickstream_stats(stream, out, checkpoint))
+    expected = _expected_totals(spark, batches)
+    run = stream_id_for(checkpoint)
+    snapshots.write_snapshot(spark, out, run, 1)
+    assert sorted(tuple(r) for r in snapshots.read_totals(spark, out).collect()) == expected
+    snapshots.write_snapshot(spark, out, run, 2)
+    snapshots.write_snapshot(spark, out, run, 2)  # written again: unchanged
+    assert sorted(tuple(r) for r in snapshots.read_totals(spark, out).collect()) == expected
+
+
+def test_per_batch_transform_and_partition_writer(spark, scratch):
+    from streamtally.streaming.runner import start_partition_writer, start_per_batch
+    landing = f"{scratch}/landing"
+    _land_words(spark, landing, _word_batches())
+    stream = stream_landed(spark, landing, "text_lines", max_files_per_trigger=1)
+    table = f"{scratch}/lengths"
+    run_to_end(start_per_batch(stream, lambda df: df.groupBy("batch_no").agg(
+        F.sum(F.length("value")).alias("chars")), table, f"{scratch}/ckpt1"))
+    got = sorted((r.batch_no, r.chars) for r in spark.read.parquet(table).collect())
+    assert got == [(0, 5), (1, 3), (2, 1)]
+    seen = spark.sparkContext.accumulator(0)
+
+    def count_rows(rows):
+        seen.add(sum(1 for _ in rows))
+
+    stream = stream_landed(spark, landing, "text_lines", max_files_per_trigger=1)
+    run_to_end(start_partition_writer(stream, count_rows, f"{scratch}/ckpt2"))
+    assert seen.value == 3
