@@ -45,10 +45,11 @@ def _event_lines(spark, folder, agent):
         events.body_text().alias("value"))
 
 
-def _batch_word_counts(spark, lines, job, count_col="word_count", use_sql=False):
+def _batch_word_counts(spark, lines, job, count_col="word_count", use_sql=False,
+                       print_preview=False):
     out, checkpoint = _run(spark, job)
     run_to_end(wordcount.start_batch_word_counts(lines, out, checkpoint, count_col=count_col,
-                                                 use_sql=use_sql, print_preview=False))
+                                                 use_sql=use_sql, print_preview=print_preview))
     return out
 
 
@@ -145,7 +146,8 @@ def pull_event_word_count(spark, folder):
 
 def console_batch_preview(spark, folder):
     """The rows each socket batch's preview shows (at most 10 per batch)."""
-    out = _batch_word_counts(spark, _text_stream(spark, folder, "socket"), "console_batch_preview")
+    out = _batch_word_counts(spark, _text_stream(spark, folder, "socket"), "console_batch_preview",
+                             print_preview=True)
     return wordcount.read_preview(spark, out)
 
 

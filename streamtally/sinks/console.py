@@ -28,3 +28,20 @@ def print_batch(result: DataFrame, batch_id: int, num_rows: int = DEFAULT_PREVIE
     print(f"Batch: {batch_id}")
     print("-------------------------------------------")
     result.show(num_rows, truncate=False)
+
+
+def print_per_batch(preview: DataFrame, batch_col: str = "batch_no") -> None:
+    """Print preview rows under a header per batch number, in batch order.
+
+    Rows are streamed to the driver one partition at a time
+    (``toLocalIterator``), so printing a replay of many batches never holds
+    them all in driver memory.
+    """
+    current = object()
+    for row in preview.orderBy(*preview.columns).toLocalIterator():
+        if row[batch_col] != current:
+            current = row[batch_col]
+            print("-------------------------------------------")
+            print(f"Batch: {current}")
+            print("-------------------------------------------")
+        print("\t".join("" if v is None else str(v) for k, v in row.asDict().items() if k != batch_col))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from streamtally.operators.words import count_words, words_of
 from streamtally.sinks import jdbc
-from streamtally.sinks.console import DEFAULT_PREVIEW_ROWS, preview_rows, print_batch
+from streamtally.sinks.console import DEFAULT_PREVIEW_ROWS, preview_rows, print_batch, print_per_batch
 from streamtally.sinks.tables import latest_per_key, read_written, write_batch
 from streamtally.streaming.runner import start
 
@@ -54,7 +54,7 @@ def start_batch_word_counts(lines: DataFrame, out_folder: str, checkpoint: str,
             preview = preview_rows(counts, num_rows)
             write_batch(preview, f"{out_folder}/preview", batch_id)
             if print_preview:
-                print_batch(preview, batch_id, num_rows)
+                print_per_batch(preview)
         finally:
             counts.unpersist()
 
