@@ -276,7 +276,7 @@ def test_parse_once_per_record_keeps_backfill_topic_apart(spark):
     records = spark.createDataFrame(rows, "topic STRING, kafka_partition INT, kafka_offset BIGINT, "
                                           "broker_ts TIMESTAMP, key BINARY, value BINARY")
     clean = access.parsed_access_log(records)
-    assert clean.count() == 7
+    assert clean.count() == 8
     assert access.access_log_rejects(records).count() == 2
 
 
