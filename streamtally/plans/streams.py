@@ -74,9 +74,10 @@ def hourly_course_clicks(spark, folder):
 def subscribe_access_topics(spark, folder):
     """The subscribed access-log records, each once, with the payload as text."""
     out, checkpoint = _run(spark, "subscribe_access_topics")
-    rows = shipping.subscribed_lines(stream_table(spark, folder, "access_records"), ACCESS_TOPICS)
-    run_to_end(shipping.start_append(rows, f"{out}/records", checkpoint))
-    return spark.read.parquet(f"{out}/records")
+    records = stream_table(spark, folder, "access_records")
+    run_to_end(shipping.start_subscription_table(records, ACCESS_TOPICS, f"{out}/records", checkpoint))
+    table = spark.read.schema(shipping.SUBSCRIBED_SCHEMA).parquet(f"{out}/records")
+    return table.drop("batch_id")
 
 
 def clean_click_table_write(spark, folder):

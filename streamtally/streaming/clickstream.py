@@ -25,9 +25,14 @@ DELTAS_SCHEMA = ("counter STRING, row_key STRING, delta BIGINT, written_ts TIMES
                  "stream_id STRING, batch_id BIGINT")
 REJECTS_SCHEMA = ("topic STRING, kafka_partition INT, kafka_offset BIGINT, line STRING, "
                   "reason STRING, stream_id STRING, batch_id BIGINT")
-# How long a redelivered record is remembered for cross-batch deduplication,
-# measured on broker time (records of one partition arrive in broker order).
-DEFAULT_REDELIVERY_WINDOW = "1 hour"
+# Cross-batch de-duplication is off by default: a Kafka source commits its
+# offsets with each batch and never reads a committed record again, and
+# copies inside one batch are removed by a distinct that aggregates map-side
+# (so a record copied many times costs one row per task).  Sources that can
+# deliver the same record in two batches (for example duplicated landed
+# files) pass a window such as "1 hour": records are then remembered in
+# state for that long in broker time.
+DEFAULT_REDELIVERY_WINDOW = None
 
 
 def click_keys(parsed: DataFrame) -> DataFrame:

@@ -57,15 +57,32 @@ def start_append(rows: DataFrame, table_path: str, checkpoint: str,
     return start(rows.writeStream.format("parquet").option("path", table_path), checkpoint, trigger)
 
 
-def subscribed_lines(records: DataFrame, topics: str,
-                     redelivery_window: str | None = "1 hour") -> DataFrame:
-    """Records of the subscription, each once, with the payload as text."""
-    rows = recorded_topic(records, topics).select(
+def subscribed_lines(records: DataFrame, topics: str) -> DataFrame:
+    """Records of the subscription with the payload as text."""
+    return recorded_topic(records, topics).select(
         *RECORD_COORDINATES, "broker_ts", decode_utf8(F.col("value")).alias("line"))
-    if redelivery_window:
-        rows = rows.withWatermark("broker_ts", redelivery_window).dropDuplicatesWithinWatermark(
-            RECORD_COORDINATES)
-    return rows
+
+
+def start_subscription_table(records: DataFrame, topics: str, table_path: str, checkpoint: str,
+                             trigger: str | None = "available_now"):
+    """Land the subscribed records as a table, each record once.
+
+    Consumed offsets live in the checkpoint, so a restart resumes after the
+    last committed batch.  Copies inside a batch are removed by a distinct
+    (map-side first); each batch is written under its own partition, so a
+    re-run batch replaces its output instead of adding to it.
+    """
+    from streamtally.sinks.tables import write_batch
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.distinct(), table_path, batch_id)
+
+    lines = subscribed_lines(records, topics)
+    return start(lines.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+SUBSCRIBED_SCHEMA = ("topic STRING, kafka_partition INT, kafka_offset BIGINT, broker_ts TIMESTAMP, "
+                     "line STRING, batch_id BIGINT")
 
 
 def landed_text_files(spark: SparkSession, directory: str,

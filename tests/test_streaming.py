@@ -66,7 +66,9 @@ def test_clickstream_totals_survive_restart_and_replay(spark, scratch):
 
     def run():
         stream = stream_landed(spark, landing, "access_records", max_files_per_trigger=1)
-        run_to_end(clickstream.start_clickstream_stats(stream, out, checkpoint))
+        # landed files may repeat a record across batches: remember records for an hour
+        run_to_end(clickstream.start_clickstream_stats(stream, out, checkpoint,
+                                                       redelivery_window="1 hour"))
 
     run()
     land(spark, batches[2], "access_records", landing, "part2")
@@ -288,7 +290,8 @@ def test_snapshots_fold_committed_batches(spark, scratch):
     for i, rows in enumerate(batches):
         land(spark, rows, "access_records", landing, f"part{i}")
     stream = stream_landed(spark, landing, "access_records", max_files_per_trigger=1)
-    run_to_end(clickstream.start_clickstream_stats(stream, out, checkpoint))
+    run_to_end(clickstream.start_clickstream_stats(stream, out, checkpoint,
+                                                   redelivery_window="1 hour"))
     expected = _expected_totals(spark, batches)
     run = stream_id_for(checkpoint)
     snapshots.write_snapshot(spark, out, run, 1)
@@ -316,3 +319,12 @@ def test_per_batch_transform_and_partition_writer(spark, scratch):
     stream = stream_landed(spark, landing, "text_lines", max_files_per_trigger=1)
     run_to_end(start_partition_writer(stream, count_rows, f"{scratch}/ckpt2"))
     assert seen.value == 3
+
+
+def test_clickstream_counts_copies_inside_a_batch_once(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    batches = _access_batches()
+    land(spark, [r for b in batches for r in b], "access_records", landing, "all")
+    stream = stream_landed(spark, landing, "access_records")
+    run_to_end(clickstream.start_clickstream_stats(stream, out, f"{scratch}/ckpt"))
+    assert _totals(spark, out) == _expected_totals(spark, batches)
