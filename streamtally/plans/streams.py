@@ -20,7 +20,7 @@ from streamtally.sources.tables import read_table, stream_table
 from streamtally.sources.topics import recorded_topic
 from streamtally.streaming import blacklist as blacklist_stream
 from streamtally.streaming import clickstream, running, shipping, windows, wordcount
-from streamtally.streaming.runner import run_to_end
+from streamtally.streaming import runner
 
 ACCESS_TOPICS = "weblog,weblog_backfill"
 WORD_TOPICS = "wordtopic,wordtopic_eu"
@@ -33,6 +33,20 @@ def _run(spark: SparkSession, job: str):
     return folder, f"{folder}/checkpoint"
 
 
+def run_replay(spark: SparkSession, start):
+    """Start a replay with state partitions sized to the cluster's cores, run it out.
+
+    ``start`` is a function of no arguments returning a started query.
+    """
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:  # sessions without a local SparkContext keep their setting
+        cores = None
+    with runner.state_partitions(spark, cores):
+        query = start()
+    return runner.run_to_end(query)
+
+
 def _text_stream(spark, folder, channel=None):
     lines = stream_table(spark, folder, "text_lines")
     return lines.where(F.col("channel") == channel) if channel else lines
@@ -48,7 +62,7 @@ def _event_lines(spark, folder, agent):
 def _batch_word_counts(spark, lines, job, count_col="word_count", use_sql=False,
                        print_preview=False):
     out, checkpoint = _run(spark, job)
-    run_to_end(wordcount.start_batch_word_counts(lines, out, checkpoint, count_col=count_col,
+    run_replay(spark, lambda: wordcount.start_batch_word_counts(lines, out, checkpoint, count_col=count_col,
                                                  use_sql=use_sql, print_preview=print_preview))
     return out
 
@@ -59,7 +73,7 @@ def clickstream_stats_app(spark, folder):
     """Running click totals per day and course, and per day, host and course."""
     out, checkpoint = _run(spark, "clickstream_stats")
     records = recorded_topic(stream_table(spark, folder, "access_records"), ACCESS_TOPICS)
-    run_to_end(clickstream.start_clickstream_stats(records, out, checkpoint))
+    run_replay(spark, lambda: clickstream.start_clickstream_stats(records, out, checkpoint))
     return clickstream.read_totals(spark, out)
 
 
@@ -67,7 +81,7 @@ def hourly_course_clicks(spark, folder):
     """Course clicks per hour of log time, kept as event-time window state."""
     out, checkpoint = _run(spark, "hourly_course_clicks")
     records = recorded_topic(stream_table(spark, folder, "access_records"), ACCESS_TOPICS)
-    run_to_end(windows.start_hourly_course_clicks(records, out, checkpoint))
+    run_replay(spark, lambda: windows.start_hourly_course_clicks(records, out, checkpoint))
     return windows.read_hourly_course_clicks(spark, out)
 
 
@@ -75,7 +89,7 @@ def subscribe_access_topics(spark, folder):
     """The subscribed access-log records, each once, with the payload as text."""
     out, checkpoint = _run(spark, "subscribe_access_topics")
     records = stream_table(spark, folder, "access_records")
-    run_to_end(shipping.start_subscription_table(records, ACCESS_TOPICS, f"{out}/records", checkpoint))
+    run_replay(spark, lambda: shipping.start_subscription_table(records, ACCESS_TOPICS, f"{out}/records", checkpoint))
     table = spark.read.schema(shipping.SUBSCRIBED_SCHEMA).parquet(f"{out}/records")
     return table.drop("batch_id")
 
@@ -156,7 +170,7 @@ def word_count_to_database(spark, folder):
     """Per-batch word counts appended to a table, read once per batch and word."""
     out, checkpoint = _run(spark, "word_count_to_database")
     table = f"{out}/wordcount"
-    run_to_end(wordcount.start_word_counts_to_table(
+    run_replay(spark, lambda: wordcount.start_word_counts_to_table(
         _text_stream(spark, folder, "socket"), checkpoint, table_path=table))
     return wordcount.read_appended_counts(spark.read.parquet(table))
 
@@ -164,7 +178,7 @@ def word_count_to_database(spark, folder):
 def stateful_word_count(spark, folder):
     """Running word totals of the socket stream, kept in checkpointed state."""
     out, checkpoint = _run(spark, "stateful_word_count")
-    run_to_end(wordcount.start_running_word_totals(
+    run_replay(spark, lambda: wordcount.start_running_word_totals(
         _text_stream(spark, folder, "socket"), out, checkpoint, print_preview=False))
     return wordcount.read_running_totals(spark, out)
 
@@ -172,7 +186,7 @@ def stateful_word_count(spark, folder):
 def running_word_totals_by_batch(spark, folder):
     """After each socket batch, the running total of each word in it."""
     out, checkpoint = _run(spark, "running_word_totals_by_batch")
-    run_to_end(running.start_running_totals_by_batch(
+    run_replay(spark, lambda: running.start_running_totals_by_batch(
         _text_stream(spark, folder, "socket"), out, checkpoint))
     return running.read_totals_by_batch(spark, out)
 
@@ -180,7 +194,7 @@ def running_word_totals_by_batch(spark, folder):
 def windowed_word_counts(spark, folder):
     """Word counts per one-minute arrival window, kept as window state."""
     out, checkpoint = _run(spark, "windowed_word_counts")
-    run_to_end(windows.start_windowed_word_counts(_text_stream(spark, folder), out, checkpoint))
+    run_replay(spark, lambda: windows.start_windowed_word_counts(_text_stream(spark, folder), out, checkpoint))
     return windows.read_windowed_word_counts(spark, out)
 
 
@@ -188,7 +202,7 @@ def landed_file_lines(spark, folder):
     """Lines of landed files, each file read once."""
     out, checkpoint = _run(spark, "landed_file_lines")
     rows = _text_stream(spark, folder, "file").select("line_id", "source_name", "batch_no", "value")
-    run_to_end(shipping.start_append(rows, f"{out}/lines", checkpoint))
+    run_replay(spark, lambda: shipping.start_append(rows, f"{out}/lines", checkpoint))
     return spark.read.parquet(f"{out}/lines")
 
 
@@ -197,7 +211,7 @@ def landed_file_lines(spark, folder):
 def blacklist_transform_app(spark, folder):
     """Name records not on the blocklist, passed on unchanged."""
     out, checkpoint = _run(spark, "blacklist_transform")
-    run_to_end(blacklist_stream.start_blacklist_filter(
+    run_replay(spark, lambda: blacklist_stream.start_blacklist_filter(
         stream_table(spark, folder, "name_lines"), read_table(spark, folder, "blocked_names"),
         out, checkpoint, print_preview=False))
     return blacklist_stream.read_kept(spark, out)
@@ -209,14 +223,14 @@ def agent_envelope_read(spark, folder):
     """Landed envelopes with headers as columns and the raw body."""
     out, checkpoint = _run(spark, "agent_envelope_read")
     rows = events.flatten_envelopes(stream_table(spark, folder, "agent_events"))
-    run_to_end(shipping.start_append(rows, f"{out}/envelopes", checkpoint))
+    run_replay(spark, lambda: shipping.start_append(rows, f"{out}/envelopes", checkpoint))
     return spark.read.parquet(f"{out}/envelopes")
 
 
 def _ship(spark, folder, job, topic, which):
     out, checkpoint = _run(spark, job)
     messages = shipping.shipped_messages(stream_table(spark, folder, "agent_events"), topic, which)
-    run_to_end(shipping.start_publish(messages, checkpoint, table_path=f"{out}/{topic}"))
+    run_replay(spark, lambda: shipping.start_publish(messages, checkpoint, table_path=f"{out}/{topic}"))
     return spark.read.schema(shipping.MESSAGE_SCHEMA).parquet(f"{out}/{topic}")
 
 

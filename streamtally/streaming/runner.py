@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from contextlib import contextmanager
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -39,6 +40,26 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None = "avai
     return writer.start()
 
 
+@contextmanager
+def state_partitions(spark, partitions: int | None):
+    """Start queries inside this block with ``partitions`` state partitions.
+
+    A streaming query copies the session's ``spark.sql.shuffle.partitions``
+    when it starts and keeps that number of keyed-state partitions for the
+    life of its checkpoint.  Size it to the state, not to one batch.
+    """
+    key = "spark.sql.shuffle.partitions"
+    if not partitions:
+        yield
+        return
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for an availableNow/once query to finish; re-raise its failure."""
     query.awaitTermination()
