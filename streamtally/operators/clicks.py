@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamtally.functions import access_log as al
 from streamtally.functions.timeparts import (
     arrival_batch_no,
     counter_key,
