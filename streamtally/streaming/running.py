@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from streamtally.operators.words import words_of
 from streamtally.sinks.tables import read_written, write_batch
 from streamtally.streaming.runner import start
-from streamtally.streaming.state import running_sum, update_state_by_key
+from streamtally.streaming.state import update_state_by_key
 
 
 def start_running_totals_by_batch(lines: DataFrame, out_folder: str, checkpoint: str,
@@ -20,7 +20,7 @@ def start_running_totals_by_batch(lines: DataFrame, out_folder: str, checkpoint:
     ``out_folder/totals``.
     """
     tokens = words_of(lines, ["batch_no"]).withColumn("n", F.lit(1).cast("bigint"))
-    totals = update_state_by_key(tokens, "word", "n", running_sum, order_col="batch_no")
+    totals = update_state_by_key(tokens, "word", "n", order_col="batch_no")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_folder}/totals", batch_id)

@@ -7,7 +7,7 @@ and returning None removes the key.  It runs on Spark's state store through
 ``applyInPandasWithState``: keys are hash-partitioned across tasks, state is
 checkpointed, and only keys with new rows are visited.
 
-Values reach the function combined per Arrow batch and ordering value
+Values reach the update function combined per Arrow batch and ordering value
 (partial sums), so a key holding a large share of the rows never has its
 rows gathered in one pandas frame; the function therefore sees one partial
 sum per chunk, which is exact for additive updates such as running counts.
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -24,54 +25,67 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 Update = Callable[[list[int], "int | None"], "int | None"]
 
 
-def running_sum(values: list[int], previous: int | None) -> int:
-    """The update of a running count: previous total plus the new values."""
-    return (previous or 0) + int(sum(values))
-
-
 def update_state_by_key(stream: DataFrame, key_col: str, value_col: str,
-                        update: Update = running_sum, order_col: str | None = None,
+                        update: Update | None = None, order_col: str | None = None,
                         state_col: str = "total") -> DataFrame:
     """Fold each key's new values into its state; emit the updated state.
 
-    Without ``order_col`` one row ``(key, state)`` is emitted per key and
-    micro-batch.  With ``order_col`` (for example a recorded batch number)
-    values are folded in ascending order of that column and one row
+    ``update`` defaults to a running sum (previous total plus the new
+    values).  Without ``order_col`` one row ``(key, state)`` is emitted per
+    key and micro-batch.  With ``order_col`` (for example a recorded batch
+    number) values are folded in ascending order of that column and one row
     ``(order, key, state)`` is emitted per order value, so a replay that
     packs many recorded batches into one micro-batch still reports the
     state after each of them.
+
+    The function shipped to the executors defines its helpers inside it, so
+    it needs only numpy and pandas there (not this package).
     """
     key_type = dict(stream.dtypes)[key_col]
     fields = [f"{key_col} {key_type}", f"{state_col} BIGINT"]
     if order_col:
         fields.insert(0, f"{order_col} {dict(stream.dtypes)[order_col]}")
     output_schema = ", ".join(fields)
+    columns = [f.split(" ")[0] for f in fields]
+
+    def running_sum(values, previous):
+        return (previous or 0) + int(sum(values))
+
+    fold_values = update or running_sum
+
+    def sum_by(keys, values):
+        # distinct keys (ascending) and the integer sum of values for each
+        order = np.argsort(keys, kind="stable")
+        keys, values = keys[order], values[order]
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        return keys[starts], np.add.reduceat(values, starts)
 
     def fold(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         partials: dict = {}
         for frame in frames:
+            values = frame[value_col].to_numpy()
             if order_col:
-                sums = frame.groupby(order_col)[value_col].sum()
-                for order, total in sums.items():
-                    partials.setdefault(order, []).append(int(total))
+                orders, sums = sum_by(frame[order_col].to_numpy(), values)
+                for order, total in zip(orders.tolist(), sums.tolist()):
+                    partials.setdefault(order, []).append(total)
             else:
-                partials.setdefault(None, []).append(int(frame[value_col].sum()))
+                partials.setdefault(None, []).append(int(values.sum()))
         previous = int(state.get[0]) if state.exists else None
-        rows = []
+        out_orders, out_states = [], []
         for order in sorted(partials, key=lambda o: (o is None, o)):
-            previous = update(partials[order], previous)
+            previous = fold_values(partials[order], previous)
             if previous is not None:
-                row = {key_col: key[0], state_col: previous}
-                if order_col:
-                    row[order_col] = order
-                rows.append(row)
+                out_orders.append(order)
+                out_states.append(previous)
         if previous is None:
             if state.exists:
                 state.remove()
         else:
             state.update((previous,))
-        columns = [f.split(" ")[0] for f in fields]
-        yield pd.DataFrame(rows, columns=columns)
+        data = {key_col: [key[0]] * len(out_states), state_col: out_states}
+        if order_col:
+            data[order_col] = out_orders
+        yield pd.DataFrame(data, columns=columns)
 
     return stream.groupBy(key_col).applyInPandasWithState(
         fold, output_schema, f"{state_col} BIGINT", "append", GroupStateTimeout.NoTimeout)
