@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from streamtally.operators import access, blacklist, cells, clicks, counters, events, words
-from streamtally.sources.tables import read_table, spread_small
+from streamtally.session import new_run_folder
+from streamtally.sinks import cells as cell_sink
+from streamtally.sources.tables import SCHEMAS, read_table, spread_small
 from streamtally.sources.topics import recorded_topic
 
 # The access-log topics the click-stream jobs subscribe to.
@@ -196,8 +200,10 @@ def counter_batches_committed(spark, folder):
 
 
 def cell_latest_values(spark, folder):
-    """Current value and version of every cell after all puts."""
-    return cells.latest_cells(read_table(spark, folder, "cell_puts"))
+    """Upsert the puts in bulk into a cell table; current value of every cell."""
+    store = f"{new_run_folder(spark, 'cell_store')}/cells"
+    cell_sink.append_puts(read_table(spark, folder, "cell_puts"), store)
+    return cells.latest_cells(spark.read.schema(SCHEMAS["cell_puts"]).parquet(store))
 
 
 def cell_counter_values(spark, folder):
@@ -206,10 +212,33 @@ def cell_counter_values(spark, folder):
 
 
 def counter_merge_into_cells(spark, folder):
-    """Stored counts plus streamed increments per counter key."""
-    stored = cells.counter_cells(read_table(spark, folder, "cell_puts"))
-    totals = counters.counter_totals(read_table(spark, folder, "counter_deltas"))
-    return counters.merge_into_cells(stored, totals)
+    """Stored counts plus streamed increments per counter key, upserted as cells.
+
+    The merged totals are written as puts one version above the newest
+    stored one, into a cell table under a new run folder; cells whose text
+    is not a count go to a rejects table beside it.
+    """
+    puts = read_table(spark, folder, "cell_puts")
+    out = new_run_folder(spark, "counter_merge")
+    return merge_counters_into_cells(puts, read_table(spark, folder, "counter_deltas"),
+                                     f"{out}/cells", f"{out}/rejects")
+
+
+def merge_counters_into_cells(puts, deltas, store_path: str, rejects_path: str):
+    """Merge counter totals onto stored counts; upsert them and list bad cells.
+
+    Returns the merged rows (counter, row_key, base, added, click_count),
+    checkpointed so the upsert and the caller read the same result without
+    recomputing it.
+    """
+    stored = cells.counter_cells(puts)
+    merged = counters.merge_into_cells(stored, counters.counter_totals(deltas)).checkpoint()
+    newest = puts.agg(F.max("version")).first()[0]
+    version = (newest or 0) + 1
+    table_of_counter = {c: t for t, c in counters.COUNTER_OF_TABLE.items()}
+    cell_sink.append_puts(cell_sink.counter_puts(merged, table_of_counter, version), store_path)
+    counters.invalid_cells(stored).write.mode("overwrite").parquet(rejects_path)
+    return merged
 
 
 # Agent envelopes -------------------------------------------------------------

@@ -114,3 +114,25 @@ def test_preview_rows_per_batch(spark):
                                "batch_no long, word string, word_count long")
     got = preview_rows(df, 4).groupBy("batch_no").count().collect()
     assert sorted(tuple(r) for r in got) == [(1, 4), (2, 4)]
+
+
+def test_merge_upserts_totals_as_newer_cells(spark, scratch):
+    from streamtally.plans.batch import merge_counters_into_cells
+    puts = spark.createDataFrame([
+        (1, "course_clickcount", "20171111_8", "info", "click_count", "8", 5),
+        (2, "course_clickcount", "20171111_9", "info", "click_count", "n/a", 7),
+        (3, "course_search_clickcount", "20171111_a.b_8", "info", "last_ip", "1.2.3.4", 9),
+    ], "put_id long, table_name string, row_key string, family string, qualifier string, "
+       "value string, version long")
+    deltas = spark.createDataFrame([("s", 0, "course", "20171111_8", 2), ("s", 0, "course", "new_1", 4)],
+                                   "stream_id string, batch_id long, counter string, row_key string, "
+                                   "delta long").withColumn("written_ts", F.current_timestamp())
+    store, rejects = f"{scratch}/cells", f"{scratch}/rejects"
+    merged = merge_counters_into_cells(puts, deltas, store, rejects)
+    rows = sorted(tuple(r) for r in merged.collect())
+    assert rows == [("course", "20171111_8", 8, 2, 10), ("course", "20171111_9", 0, 0, 0),
+                    ("course", "new_1", 0, 4, 4)]
+    upserted = cells.counter_cells(puts.unionByName(spark.read.parquet(store)))
+    assert {r.row_key: r.click_count for r in upserted.collect()} == {
+        "20171111_8": 10, "20171111_9": 0, "new_1": 4}
+    assert [r.row_key for r in spark.read.parquet(rejects).collect()] == ["20171111_9"]
