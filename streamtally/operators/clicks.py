@@ -193,6 +193,32 @@ def referral_host_share_per_day(records: DataFrame) -> DataFrame:
         (F.col("clicks") / F.col("day_clicks")).alias("share"))
 
 
+def course_click_trend(records: DataFrame) -> DataFrame:
+    """Each course's daily clicks next to its clicks on the previous calendar day.
+
+    The previous day's count comes from an equi-join of the daily counts
+    with themselves shifted by one day (0 when the course had no clicks
+    that day), so gaps in a course's history are handled and no window
+    has to hold a course's whole history.
+    """
+    daily = daily_course_clicks(records).select("day", "course_id", "click_count")
+    shifted = daily.select(
+        F.date_format(F.date_add(F.to_date("day", "yyyyMMdd"), 1), "yyyyMMdd").alias("day"),
+        "course_id", F.col("click_count").alias("previous_day_clicks"))
+    joined = daily.join(shifted, ["day", "course_id"], "left")
+    previous = F.coalesce(F.col("previous_day_clicks"), F.lit(0).cast("bigint"))
+    return joined.select("day", "course_id", "click_count", previous.alias("previous_day_clicks"),
+                         (F.col("click_count") - previous).alias("change"))
+
+
+def top_referral_hosts_per_day(records: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` referring hosts with most course clicks each day (ties by host)."""
+    per_host = _referrals(records).groupBy("day", "host").agg(
+        F.count("*").alias("referral_clicks"))
+    return top_n_per_day(per_host, "referral_clicks", "host", n).select(
+        "day", "rank", "host", "referral_clicks")
+
+
 def page_requests_per_day(records: DataFrame) -> DataFrame:
     return _clean(records, "url").groupBy("day", "url").agg(F.count("*").alias("requests"))
 

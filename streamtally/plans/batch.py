@@ -112,6 +112,16 @@ def referral_host_share_per_day(spark, folder):
     return clicks.referral_host_share_per_day(_records(spark, folder))
 
 
+def course_click_trend(spark, folder):
+    """Each course's daily clicks against the previous calendar day."""
+    return clicks.course_click_trend(_records(spark, folder))
+
+
+def top_referral_hosts_per_day(spark, folder):
+    """The ten referring hosts with most course clicks each day."""
+    return clicks.top_referral_hosts_per_day(_records(spark, folder))
+
+
 def page_requests_per_day(spark, folder):
     """Valid requests per day and URL."""
     return clicks.page_requests_per_day(_records(spark, folder))

@@ -140,6 +140,21 @@ r AS (SELECT day, host, count(*) AS referral_clicks FROM referrals GROUP BY day,
 SELECT r.day, r.host, r.referral_clicks, r.referral_clicks / t.n AS share FROM r JOIN t USING (day)
 """
 
+COURSE_CLICK_TREND = _PARSED + """
+, d AS (SELECT day, course_id, count(*) AS click_count FROM clicks GROUP BY day, course_id)
+SELECT a.day, a.course_id, a.click_count, coalesce(b.click_count, 0) AS previous_day_clicks,
+       a.click_count - coalesce(b.click_count, 0) AS change
+FROM d a LEFT JOIN d b
+  ON a.course_id = b.course_id
+ AND strptime(a.day, '%Y%m%d') = strptime(b.day, '%Y%m%d') + INTERVAL 1 DAY
+"""
+
+TOP_REFERRAL_HOSTS_PER_DAY = _PARSED + """
+, d AS (SELECT day, host, count(*) AS referral_clicks FROM referrals GROUP BY day, host),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY referral_clicks DESC, host) AS rank FROM d)
+SELECT day, CAST(rank AS INTEGER) AS rank, host, referral_clicks FROM r WHERE rank <= 10
+"""
+
 PAGE_REQUESTS_PER_DAY = _PARSED + """
 SELECT day, url, count(*) AS requests FROM clean GROUP BY day, url
 """
