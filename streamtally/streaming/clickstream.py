@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from streamtally.functions.timeparts import counter_key
 from streamtally.operators import access, counters
 from streamtally.sinks.tables import read_written, write_batch
+from streamtally.sources.tables import spread_small
 from streamtally.sources.topics import RECORD_COORDINATES
 from streamtally.streaming.runner import start, stream_id_for
 
@@ -67,15 +68,22 @@ def start_clickstream_stats(records: DataFrame, out_folder: str, checkpoint: str
     ``out_folder`` receives ``counter_deltas/`` and ``rejects/``.
     """
     stream_id = stream_id_for(checkpoint)
-    keys = click_keys(access.parse_records(records))
     if redelivery_window:
-        keys = (keys.withWatermark("broker_ts", redelivery_window)
-                .dropDuplicatesWithinWatermark(RECORD_COORDINATES))
+        # parse in the stream, then remember records in state across batches
+        rows_in = (click_keys(access.parse_records(records))
+                   .withWatermark("broker_ts", redelivery_window)
+                   .dropDuplicatesWithinWatermark(RECORD_COORDINATES))
+    else:
+        rows_in = records
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Without the stateful step, copies inside one micro-batch are
-        # removed here; with it they are already gone.
-        rows = batch if redelivery_window else batch.distinct()
+        if redelivery_window:
+            rows = batch
+        else:
+            # a micro-batch read from few splits is spread over the cores
+            # before its lines are parsed; copies inside it are removed by a
+            # distinct that aggregates map-side
+            rows = click_keys(access.parse_records(spread_small(batch))).distinct()
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rejects = rows.where(F.col("reason").isNotNull()).select(
@@ -86,7 +94,7 @@ def start_clickstream_stats(records: DataFrame, out_folder: str, checkpoint: str
         finally:
             rows.unpersist()
 
-    return start(keys.writeStream.foreachBatch(write), checkpoint, trigger)
+    return start(rows_in.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def read_totals(spark: SparkSession, out_folder: str) -> DataFrame:
