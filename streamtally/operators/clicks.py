@@ -19,6 +19,7 @@ from streamtally.functions.timeparts import (
     utc_floor,
 )
 from streamtally.operators import access
+from streamtally.operators.sketches import approx_distinct
 from streamtally.sources.topics import RECORD_COORDINATES
 
 # Arrival batches of stored records are numbered from this UTC origin in
@@ -121,30 +122,14 @@ def daily_unique_visitors(records: DataFrame) -> DataFrame:
         F.count("*").alias("visitors"), F.sum("clicks").alias("clicks"))
 
 
-# Groups with fewer distinct visitors than this are counted exactly.
-EXACT_VISITORS_BELOW = 1000
+def approx_unique_visitors(records: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Estimated distinct visitor IPs per (day, course), without shuffling IPs.
 
-
-def approx_unique_visitors(records: DataFrame, rsd: float = 0.02,
-                           exact_below: int = EXACT_VISITORS_BELOW) -> DataFrame:
-    """Estimated distinct visitor IPs per (day, course), from two sketches.
-
-    Small groups: a DataSketches HLL sketch (lgK 14) keeps exact hash
-    coupons until about 1,500 distinct values, so its count is exact there
-    and independent of row order.  Larger groups: HyperLogLog++ registers
-    (max per register, so independent of partitioning and order) with
-    relative standard error ``rsd`` (0.02: 4,096 registers, 3 KB per group;
-    from 1,000 visitors up the error stays near 1.5%).  The switch point sits far below the
-    coupon sketch's own change of mode, so which estimate is used does not
-    depend on partitioning either.  Both sketches are merged map-side; no
-    (day, course, ip) rows are shuffled.
+    See :func:`streamtally.operators.sketches.approx_distinct`: exact below
+    1,000 visitors, HyperLogLog++ (rsd 0.02, 3 KB per group) above.
     """
-    coupons = F.hll_sketch_estimate(F.hll_sketch_agg("ip", 14))
-    registers = F.approx_count_distinct("ip", rsd)
-    sketches = _clicks(records, "ip").groupBy("day", "course_id").agg(
-        coupons.alias("small"), registers.alias("large"))
-    estimate = F.when(F.col("small") < exact_below, F.col("small")).otherwise(F.col("large"))
-    return sketches.select("day", "course_id", estimate.cast("double").alias("visitors_est"))
+    return _clicks(records, "ip").groupBy("day", "course_id").agg(
+        approx_distinct("ip", rsd).alias("visitors_est"))
 
 
 def top_n_per_day(counts: DataFrame, value_col: str, tie_col: str, n: int = 10) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.text import tokens
 from streamtally.functions.timeparts import utc_day, utc_floor
+from streamtally.operators.sketches import approx_distinct
 
 
 def tokenize_lines(lines: DataFrame, keep: list[str] | None = None,
@@ -66,10 +67,10 @@ def running_word_totals(per_batch: DataFrame) -> DataFrame:
 
 
 def approx_distinct_words_per_day(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ vocabulary estimate and exact token count per UTC day."""
+    """Vocabulary estimate (sketches, see ``approx_distinct``) and exact token count per UTC day."""
     words = words_of(lines.select(utc_day(F.col("arrival_ts")).alias("day"), "value"), ["day"])
     return words.groupBy("day").agg(
-        F.approx_count_distinct("word", rsd).cast("double").alias("words_est"),
+        approx_distinct("word", rsd).alias("words_est"),
         F.count("*").alias("tokens"))
 
 

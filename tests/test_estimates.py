@@ -12,7 +12,7 @@ from streamtally.sources.tables import read_table
 from tests.conftest import data_root
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1", "odd"])
 def folder(request):
     return os.path.join(data_root(), request.param)
 
