@@ -32,9 +32,15 @@ def parse_access_log(spark, folder):
     return access.parsed_access_log(_records(spark, folder))
 
 
+REJECTS_SCHEMA = "topic STRING, kafka_partition INT, kafka_offset BIGINT, line STRING, reason STRING"
+
+
 def access_log_rejects(spark, folder):
-    """Records that fail parsing, with the decoded line and the first failed check."""
-    return access.access_log_rejects(_records(spark, folder))
+    """Write records that fail parsing to a rejects table, with the decoded
+    line and the first failed check; returns the table."""
+    path = f"{new_run_folder(spark, 'access_log_rejects')}/rejects"
+    access.access_log_rejects(_records(spark, folder)).write.parquet(path)
+    return spark.read.schema(REJECTS_SCHEMA).parquet(path)
 
 
 def course_clicks(spark, folder):
