@@ -125,6 +125,7 @@ def _parse_all(spark, lines):
 
 
 def test_whole_line_cases(spark):
+    # made-up access-log lines, several deliberately malformed
     good = "10.29.30.46\t2017-10-22 14:46:01\t\"GET /class/130.html HTTP/1.1\"\t404\thttps://www.sogou.com/web?query=Spark SQL实战"
     lines = [
         good,
@@ -149,6 +150,7 @@ def test_whole_line_cases(spark):
 
 
 def test_lines_match_model_on_generated_lines(spark):
+    # made-up lines assembled from valid and deliberately broken field values
     rng = random.Random(11)
     ips = ["10.0.0.1", "", "a b"]
     times = ["2026-03-02 10:00:00", "2026-02-30 10:00:00", "2026-3-2 1:0:0", "", "2026-03-02T10:00:00",

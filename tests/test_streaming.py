@@ -14,6 +14,7 @@ from tests.builders import access_line, land, record, text_line
 
 
 def _access_batches():
+    # made-up access records, including a copy, a broken line and late arrivals
     a = access_line
     first = [
         record(0, "2026-03-02 10:00:01", a("1.1.1.1", "2026-03-02 10:00:00", "/class/130.html")),
