@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators import access, blacklist, cells, clicks, counters, events, words
-from streamtally.session import new_run_folder
+from streamtally.session import cut_lineage, new_run_folder
 from streamtally.sinks import cells as cell_sink
 from streamtally.sources.tables import SCHEMAS, read_table, spread_small
 from streamtally.sources.topics import recorded_topic
@@ -248,7 +248,7 @@ def merge_counters_into_cells(puts, deltas, store_path: str, rejects_path: str):
     recomputing it.
     """
     stored = cells.counter_cells(puts)
-    merged = counters.merge_into_cells(stored, counters.counter_totals(deltas)).checkpoint()
+    merged = cut_lineage(counters.merge_into_cells(stored, counters.counter_totals(deltas)))
     newest = puts.agg(F.max("version")).first()[0]
     version = (newest or 0) + 1
     table_of_counter = {c: t for t, c in counters.COUNTER_OF_TABLE.items()}

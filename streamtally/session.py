@@ -61,3 +61,16 @@ def shared_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` (checkpoint plus sink tables)."""
     return f"{shared_folder(spark)}/streamtally/{job}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared folder and continue from there.
+
+    Uses reliable checkpointing (files under ``spark.checkpoint.dir``), so
+    the result survives the loss of the executors that computed it.
+    """
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{shared_folder(spark)}/rdd-checkpoints")
+    return df.checkpoint(eager=True)

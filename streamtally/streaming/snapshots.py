@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators import counters
+from streamtally.session import cut_lineage
 from streamtally.sinks.tables import overwrite_partitions, read_written
 from streamtally.streaming.clickstream import DELTAS_SCHEMA
 
@@ -48,7 +49,7 @@ def write_snapshot(spark: SparkSession, out_folder: str, stream_id: str, upto: i
     snapshot = totals.withColumn("stream_id", F.lit(stream_id)).withColumn(
         "upto", F.lit(upto).cast("bigint"))
     # the snapshot being replaced may be the one read above: materialise first
-    snapshot = snapshot.checkpoint(eager=True) if since == upto else snapshot
+    snapshot = cut_lineage(snapshot) if since == upto else snapshot
     overwrite_partitions(snapshot, f"{out_folder}/counter_snapshots", ["stream_id", "upto"])
 
 
