@@ -107,8 +107,15 @@ CLEAN_CLICK_SCHEMA = ("topic STRING, kafka_partition INT, kafka_offset BIGINT, i
 
 
 def write_clean_click_table(records: DataFrame, table_path: str, rejects_path: str) -> None:
-    """Batch job: clean clicks by day, rejects apart; reruns replace only their days."""
-    overwrite_partitions(clicks.clean_click_table(records), table_path, ["day"])
+    """Batch job: clean clicks by day, rejects apart; reruns replace only their days.
+
+    Rows are rebalanced by day before the write: adaptive execution packs
+    each day into as few files as the target partition size allows and
+    splits a day that holds a large share of the rows over several tasks,
+    instead of every task writing a small file for every day.
+    """
+    table = clicks.clean_click_table(records).hint("rebalance", "day")
+    overwrite_partitions(table, table_path, ["day"])
     rejects = access.access_log_rejects(records)
     rejects.write.mode("overwrite").parquet(rejects_path)
 
