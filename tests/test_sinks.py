@@ -136,3 +136,10 @@ def test_merge_upserts_totals_as_newer_cells(spark, scratch):
     assert {r.row_key: r.click_count for r in upserted.collect()} == {
         "20171111_8": 10, "20171111_9": 0, "new_1": 4}
     assert [r.row_key for r in spark.read.parquet(rejects).collect()] == ["20171111_9"]
+
+
+def test_command_line_lists_every_job():
+    from streamtally.__main__ import jobs
+    names = set(jobs())
+    assert {"clickstream_stats_app", "daily_course_clicks", "word_totals"} <= names
+    assert len(names) == 60
