@@ -1,6 +1,6 @@
 """Run one named job over a folder of stored tables and save its result.
 
-    spark-submit --py-files streamtally.zip -m streamtally daily_course_clicks /data/tables /data/out/daily
+    spark-submit --py-files streamtally.zip streamtally/__main__.py daily_course_clicks /data/tables /data/out/daily
     python -m streamtally --list
 
 The result is written as Parquet to the output path (replacing it).
