@@ -2,9 +2,12 @@
 
 ``parse_records`` is narrow (no shuffle) and works on batch and streaming
 frames.  ``once_per_record`` removes copies of a record delivered twice; it
-is the one shuffle of the cleaning step, keyed by record coordinates, which
-spread evenly however skewed courses, IPs or hosts are.  Callers project to
-the columns they need before it so the shuffle carries narrow rows.
+is the one shuffle of the cleaning step.  It hashes on the record
+coordinates together with the projected payload, so rows spread evenly
+however skewed courses, IPs or hosts are, and it first removes copies
+inside each task, so even a record delivered very many times moves once
+per task.  Callers project to the columns they need before it so the
+shuffle carries narrow rows.
 """
 
 from __future__ import annotations
