@@ -84,20 +84,26 @@ NEVER_SHARE = 0.0005
 
 def approx_heavy_hitters(lines: DataFrame, report_share: float = REPORT_SHARE,
                          never_share: float = NEVER_SHARE,
-                         max_items_tracked: int = 65_536) -> DataFrame:
+                         max_items_tracked: int = 65_536, groups: int = 64) -> DataFrame:
     """Frequent words with approximate counts, in bounded memory.
 
-    A mergeable frequent-items sketch (``approx_top_k``) is built per task
-    and merged; each sketch tracks at most ``max_items_tracked`` items
-    whatever the vocabulary size.  Its count error is at most about
-    3.5 * N / max_items_tracked, well inside the gap between the two shares.
+    Words are hashed into ``groups`` disjoint groups; each group keeps a
+    mergeable frequent-items sketch (``approx_top_k``) of at most
+    ``max_items_tracked`` items, built per task and merged per group, so the
+    final merges run in ``groups`` tasks instead of one.  A sketch's count
+    error is at most about 3.5 * n_group / max_items_tracked <= 3.5 * N /
+    max_items_tracked, well inside the gap between the two shares; a word is
+    reported when its estimate reaches the middle of the gap.
     """
     cut = (report_share + never_share) / 2.0
     capacity = int(1.0 / (never_share + (cut - never_share) / 2.0)) + 1
-    words = words_of(lines)
-    sketch = words.agg(
+    words = words_of(lines).withColumn("group", F.pmod(F.xxhash64("word"), F.lit(groups)))
+    sketches = words.groupBy("group").agg(
         F.count("*").alias("n"),
         F.expr(f"approx_top_k(word, {capacity}, {max_items_tracked})").alias("top"))
-    items = sketch.select("n", F.explode("top").alias("item"))
-    return items.where(F.col("item.count") >= F.col("n") * F.lit(cut)).select(
+    # one row per group: the total over all groups is a sum over a few rows
+    total = F.sum("n").over(Window.partitionBy(F.lit(0)))
+    with_total = sketches.select(total.alias("total"), "top")
+    items = with_total.select("total", F.explode("top").alias("item"))
+    return items.where(F.col("item.count") >= F.col("total") * F.lit(cut)).select(
         F.col("item.item").alias("word"), F.col("item.count").cast("double").alias("count_est"))

@@ -94,10 +94,11 @@ def test_heavy_hitters_when_vocabulary_exceeds_the_sketch(spark):
     lines = [text_line(i, 0, " ".join(stream[j:j + 50])) for i, j in enumerate(range(0, len(stream), 50))]
     df = spark.createDataFrame(lines, "line_id long, channel string, source_name string, "
                                       "arrival_ts timestamp, batch_no long, value string")
-    reported = {r.word: r.count_est for r in
-                words.approx_heavy_hitters(df, max_items_tracked=8192).collect()}
     exact = Counter(stream)
     n = len(stream)
-    assert {w for w, c in exact.items() if c >= 0.001 * n} <= set(reported)
-    assert all(exact[w] >= 0.0005 * n for w in reported)
-    assert all(abs(c - exact[w]) <= 0.0005 * n for w, c in reported.items())
+    for groups in (1, 2):
+        reported = {r.word: r.count_est for r in
+                    words.approx_heavy_hitters(df, max_items_tracked=8192, groups=groups).collect()}
+        assert {w for w, c in exact.items() if c >= 0.001 * n} <= set(reported)
+        assert all(exact[w] >= 0.0005 * n for w in reported)
+        assert all(abs(c - exact[w]) <= 0.0005 * n for w, c in reported.items())
