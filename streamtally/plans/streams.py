@@ -19,8 +19,7 @@ from streamtally.sinks.tables import overwrite_partitions
 from streamtally.sources.tables import read_table, stream_table
 from streamtally.sources.topics import recorded_topic
 from streamtally.streaming import blacklist as blacklist_stream
-from streamtally.streaming import clickstream, running, shipping, windows, wordcount
-from streamtally.streaming import runner
+from streamtally.streaming import clickstream, runner, running, shipping, windows, wordcount
 
 ACCESS_TOPICS = "weblog,weblog_backfill"
 WORD_TOPICS = "wordtopic,wordtopic_eu"
@@ -62,8 +61,9 @@ def _event_lines(spark, folder, agent):
 def _batch_word_counts(spark, lines, job, count_col="word_count", use_sql=False,
                        print_preview=False):
     out, checkpoint = _run(spark, job)
-    run_replay(spark, lambda: wordcount.start_batch_word_counts(lines, out, checkpoint, count_col=count_col,
-                                                 use_sql=use_sql, print_preview=print_preview))
+    run_replay(spark, lambda: wordcount.start_batch_word_counts(
+        lines, out, checkpoint, count_col=count_col, use_sql=use_sql,
+        print_preview=print_preview))
     return out
 
 
@@ -89,7 +89,8 @@ def subscribe_access_topics(spark, folder):
     """The subscribed access-log records, each once, with the payload as text."""
     out, checkpoint = _run(spark, "subscribe_access_topics")
     records = stream_table(spark, folder, "access_records")
-    run_replay(spark, lambda: shipping.start_subscription_table(records, ACCESS_TOPICS, f"{out}/records", checkpoint))
+    run_replay(spark, lambda: shipping.start_subscription_table(
+        records, ACCESS_TOPICS, f"{out}/records", checkpoint))
     table = spark.read.schema(shipping.SUBSCRIBED_SCHEMA).parquet(f"{out}/records")
     return table.drop("batch_id")
 
@@ -201,7 +202,8 @@ def running_word_totals_by_batch(spark, folder):
 def windowed_word_counts(spark, folder):
     """Word counts per one-minute arrival window, kept as window state."""
     out, checkpoint = _run(spark, "windowed_word_counts")
-    run_replay(spark, lambda: windows.start_windowed_word_counts(_text_stream(spark, folder), out, checkpoint))
+    run_replay(spark, lambda: windows.start_windowed_word_counts(
+        _text_stream(spark, folder), out, checkpoint))
     return windows.read_windowed_word_counts(spark, out)
 
 
@@ -237,7 +239,8 @@ def agent_envelope_read(spark, folder):
 def _ship(spark, folder, job, topic, which):
     out, checkpoint = _run(spark, job)
     messages = shipping.shipped_messages(stream_table(spark, folder, "agent_events"), topic, which)
-    run_replay(spark, lambda: shipping.start_publish(messages, checkpoint, table_path=f"{out}/{topic}"))
+    run_replay(spark, lambda: shipping.start_publish(
+        messages, checkpoint, table_path=f"{out}/{topic}"))
     return spark.read.schema(shipping.MESSAGE_SCHEMA).parquet(f"{out}/{topic}")
 
 

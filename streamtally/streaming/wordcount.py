@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 
 from streamtally.operators.words import count_words, words_of
 from streamtally.sinks import jdbc
-from streamtally.sinks.console import DEFAULT_PREVIEW_ROWS, preview_rows, print_batch, print_per_batch
+from streamtally.sinks.console import (
+    DEFAULT_PREVIEW_ROWS,
+    preview_rows,
+    print_batch,
+    print_per_batch,
+)
 from streamtally.sinks.tables import latest_per_key, read_written, write_batch
 from streamtally.streaming.runner import start
 
