@@ -204,6 +204,25 @@ def top_referral_hosts_per_day(records: DataFrame, n: int = 10) -> DataFrame:
         "day", "rank", "host", "referral_clicks")
 
 
+def search_term(referer):
+    """Value of the referer's first query parameter, percent-decoded.
+
+    'https://a.b/s?q=spark%20sql&x=1' gives 'spark sql'; '+' reads as a
+    space; a value whose escapes do not decode is kept as written; no query
+    string, or a first parameter without '=', gives ''.
+    """
+    raw = F.regexp_extract(referer, r"\?[^=&#]*=([^&#]*)", 1)
+    return F.coalesce(F.try_url_decode(raw), raw)
+
+
+def referral_search_terms(records: DataFrame) -> DataFrame:
+    """Referral clicks per (day, course, search term) for referers carrying a term."""
+    rows = _referrals(records, "referer").select(
+        "day", "course_id", search_term(F.col("referer")).alias("term"))
+    return (rows.where(F.col("term") != "").groupBy("day", "course_id", "term")
+            .agg(F.count("*").alias("clicks")))
+
+
 def page_requests_per_day(records: DataFrame) -> DataFrame:
     return _clean(records, "url").groupBy("day", "url").agg(F.count("*").alias("requests"))
 

@@ -128,6 +128,11 @@ def top_referral_hosts_per_day(spark, folder):
     return clicks.top_referral_hosts_per_day(_records(spark, folder))
 
 
+def referral_search_terms(spark, folder):
+    """Referral clicks per day, course and search phrase of the referer."""
+    return clicks.referral_search_terms(_records(spark, folder))
+
+
 def page_requests_per_day(spark, folder):
     """Valid requests per day and URL."""
     return clicks.page_requests_per_day(_records(spark, folder))

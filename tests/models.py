@@ -96,3 +96,35 @@ def parse_line(line: str):
 
 def control_stripped(text: str) -> str:
     return re.sub(r"^[\x00-\x20]+|[\x00-\x20]+\Z", "", text)
+
+
+def url_decode(text: str) -> str | None:
+    """Form decoding: '+' is a space, runs of %XX are UTF-8 bytes; None if an escape is bad."""
+    out, i, n = [], 0, len(text)
+    while i < n:
+        c = text[i]
+        if c == "+":
+            out.append(" ")
+            i += 1
+        elif c == "%":
+            buf = bytearray()
+            while i < n and text[i] == "%":
+                pair = text[i + 1:i + 3]
+                if len(pair) < 2 or any(ch not in "0123456789abcdefABCDEF" for ch in pair):
+                    return None
+                buf.append(int(pair, 16))
+                i += 3
+            out.append(buf.decode("utf-8", "replace"))
+        else:
+            out.append(c)
+            i += 1
+    return "".join(out)
+
+
+def search_term(referer: str) -> str:
+    match = re.search(r"\?[^=&#]*=([^&#]*)", referer)
+    if match is None:
+        return ""
+    raw = match.group(1)
+    decoded = url_decode(raw)
+    return raw if decoded is None else decoded

@@ -104,3 +104,31 @@ def test_agent_access_course_clicks(spark, folder):
     got = {(r.day, r.course_id): r.click_count
            for r in batch.agent_access_course_clicks(spark, folder).collect()}
     assert got == dict(want)
+
+
+def test_referral_search_terms(spark, folder):
+    want = Counter()
+    for r in _records(folder).values():
+        parsed = models.parse_line(r["value"].decode("utf-8", "replace"))
+        if parsed[0] != "clean" or parsed[3] == 0:
+            continue
+        if models.referer_host(parsed[5]) == "":
+            continue
+        term = models.search_term(parsed[5])
+        if term:
+            want[(parsed[2][:8], parsed[3], term)] += 1
+    got = {(r.day, r.course_id, r.term): r.clicks
+           for r in batch.referral_search_terms(spark, folder).collect()}
+    assert got == dict(want)
+    assert len(got) > 0
+
+
+def test_search_term_cases(spark):
+    from pyspark.sql import functions as F
+    from streamtally.operators.clicks import search_term
+    cases = ["https://a.b/s?q=spark%20sql&x=1", "https://a.b/s?p=a+b", "http://a.b/?q=100%",
+             "http://a.b/s", "http://a.b/s?flag&q=1", "https://a.b/s?wd=%E4%B8%AD", "https://a.b/s?q="]
+    df = spark.createDataFrame([(c,) for c in cases], "r string")
+    got = [row[0] for row in df.select(search_term(F.col("r"))).collect()]
+    assert got == [models.search_term(c) for c in cases]
+    assert got[:3] == ["spark sql", "a b", "100%"]
