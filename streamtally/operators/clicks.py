@@ -43,6 +43,11 @@ def _clean(records: DataFrame, *extra: str) -> DataFrame:
     return access.once_per_record(access.clean_rows(access.parse_records(records), keep))
 
 
+def valid_requests(records: DataFrame, *columns: str) -> DataFrame:
+    """Clean requests (any page), one per record: coordinates, day and ``columns``."""
+    return _clean(records, *columns)
+
+
 def daily_course_clicks(records: DataFrame) -> DataFrame:
     """Clicks per (log day, course), with the counter row key day_course."""
     counts = _clicks(records).groupBy("day", "course_id").agg(F.count("*").alias("click_count"))

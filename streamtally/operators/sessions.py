@@ -1,0 +1,70 @@
+"""Visitor sessions: an IP's requests with no gap longer than 30 minutes.
+
+Sessionising by IP naively sorts every IP's whole history in one task, and
+a crawler can hold a large share of all requests.  Here an IP's timeline
+is cut into fixed chunks (10 minutes by default) that are sessionised in
+parallel; one summary row per (IP, chunk) then stitches sessions across
+chunk boundaries, using the gap between a chunk's first request and the
+previous chunk's last one.  Each request gets a global session number from
+its chunk's offset, and sessions are counted with partial aggregation, so a
+session or an IP holding a large share of the rows never sits in one task
+as raw rows beyond one chunk.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from streamtally.functions.timeparts import utc_day
+
+SESSION_GAP_SECONDS = 30 * 60
+CHUNK_SECONDS = 10 * 60
+
+
+def number_sessions(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
+                    chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Add ``session``: the 1-based session number of each request within its IP.
+
+    ``requests`` needs ``ip`` and ``log_ts``.  A request starts a new session
+    when it is the IP's first or comes more than ``gap_seconds`` after the
+    IP's previous request.
+    """
+    t = F.unix_seconds("log_ts")
+    rows = requests.withColumn("_t", t).withColumn("_chunk", F.floor(F.col("_t") / chunk_seconds))
+    in_chunk = Window.partitionBy("ip", "_chunk").orderBy("_t")
+    gap = F.col("_t") - F.lag("_t").over(in_chunk)
+    starts = rows.withColumn("_start", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0))
+    local = starts.withColumn("_local", F.sum("_start").over(
+        in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # one row per (ip, chunk): stitch to the previous chunk of the same ip
+    chunks = local.groupBy("ip", "_chunk").agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.sum("_start").alias("_starts"))
+    by_chunk = Window.partitionBy("ip").orderBy("_chunk")
+    previous_last = F.lag("_last").over(by_chunk)
+    continues = (previous_last.isNotNull()
+                 & (F.col("_first") - previous_last <= gap_seconds)).cast("int")
+    chunks = chunks.withColumn("_continues", continues).withColumn(
+        "_new", F.col("_starts") - F.col("_continues"))
+    chunks = chunks.withColumn("_offset", F.coalesce(F.sum("_new").over(
+        by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    offsets = chunks.select("ip", "_chunk", "_offset", "_continues")
+    numbered = local.join(offsets, ["ip", "_chunk"])
+    session = F.col("_offset") + F.col("_local") - F.col("_continues")
+    return numbered.withColumn("session", session.cast("bigint")).drop(
+        "_t", "_chunk", "_start", "_local", "_offset", "_continues")
+
+
+def sessions_per_day(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
+                     chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Sessions started per UTC day, their requests and the distinct visitors."""
+    numbered = number_sessions(requests, gap_seconds, chunk_seconds)
+    sessions = numbered.groupBy("ip", "session").agg(
+        F.min("log_ts").alias("start"), F.count("*").alias("requests"))
+    per_day = sessions.withColumn("day", utc_day(F.col("start")))
+    visitors = per_day.groupBy("day", "ip").agg(
+        F.count("*").alias("n"), F.sum("requests").alias("requests"))
+    return visitors.groupBy("day").agg(
+        F.sum("n").cast("bigint").alias("sessions"),
+        F.count("*").alias("visitors"),
+        F.sum("requests").cast("bigint").alias("session_requests"))

@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from streamtally.operators import access, blacklist, cells, clicks, counters, events, words
+from streamtally.operators import (
+    access,
+    blacklist,
+    cells,
+    clicks,
+    counters,
+    events,
+    sessions,
+    words,
+)
 from streamtally.session import cut_lineage, new_run_folder
 from streamtally.sinks import cells as cell_sink
 from streamtally.sources.tables import SCHEMAS, read_table, spread_small
@@ -133,6 +142,13 @@ def referral_search_terms(spark, folder):
     return clicks.referral_search_terms(_records(spark, folder))
 
 
+def visitor_sessions_per_day(spark, folder):
+    """Visitor sessions (30-minute inactivity gap) started per day, their
+    valid requests and the distinct visitors starting them."""
+    requests = clicks.valid_requests(_records(spark, folder), "ip", "log_ts")
+    return sessions.sessions_per_day(requests)
+
+
 def page_requests_per_day(spark, folder):
     """Valid requests per day and URL."""
     return clicks.page_requests_per_day(_records(spark, folder))

@@ -155,6 +155,24 @@ r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY referral_clicks DES
 SELECT day, CAST(rank AS INTEGER) AS rank, host, referral_clicks FROM r WHERE rank <= 10
 """
 
+VISITOR_SESSIONS_PER_DAY = _PARSED + """
+, s AS (
+  SELECT ip, log_ts,
+         CASE WHEN lag(log_ts) OVER w IS NULL OR epoch(log_ts) - epoch(lag(log_ts) OVER w) > 1800
+              THEN 1 ELSE 0 END AS start
+  FROM clean WINDOW w AS (PARTITION BY ip ORDER BY log_ts)
+), n AS (
+  SELECT ip, log_ts, sum(start) OVER (PARTITION BY ip ORDER BY log_ts, start DESC
+                                      ROWS UNBOUNDED PRECEDING) AS session
+  FROM s
+), sess AS (
+  SELECT ip, session, min(log_ts) AS st, count(*) AS requests FROM n GROUP BY ip, session
+)
+SELECT strftime(st, '%Y%m%d') AS day, count(*) AS sessions, count(DISTINCT ip) AS visitors,
+       CAST(sum(requests) AS BIGINT) AS session_requests
+FROM sess GROUP BY 1
+"""
+
 PAGE_REQUESTS_PER_DAY = _PARSED + """
 SELECT day, url, count(*) AS requests FROM clean GROUP BY day, url
 """

@@ -1,0 +1,65 @@
+"""Session numbering across chunks equals a straight pass over each IP's requests."""
+
+import datetime as dt
+import random
+
+from streamtally.operators.sessions import number_sessions, sessions_per_day
+
+UTC = dt.timezone.utc
+BASE = dt.datetime(2026, 3, 2, 23, 0, 0, tzinfo=UTC)
+
+
+def _requests(spark):
+    # made-up request times: gaps around the 30-minute limit, a busy IP and
+    # sessions running across midnight and across many chunks
+    rng = random.Random(3)
+    rows = []
+    for ip in ("1.1.1.1", "2.2.2.2", "3.3.3.3"):
+        t = 0
+        for _ in range(200 if ip == "1.1.1.1" else 30):
+            t += rng.choice([0, 5, 300, 1799, 1800, 1801, 4000])
+            rows.append((ip, BASE + dt.timedelta(seconds=t)))
+    return spark.createDataFrame(rows, "ip string, log_ts timestamp"), rows
+
+
+def _model(rows, gap=1800):
+    numbered = []
+    by_ip = {}
+    for ip, ts in rows:
+        by_ip.setdefault(ip, []).append(ts)
+    for ip, times in by_ip.items():
+        times.sort()
+        session, last = 0, None
+        for ts in times:
+            if last is None or (ts - last).total_seconds() > gap:
+                session += 1
+            numbered.append((ip, ts, session))
+            last = ts
+    return sorted(numbered)
+
+
+def test_numbering_matches_a_straight_pass_for_any_chunk_size(spark):
+    df, rows = _requests(spark)
+    want = _model(rows)
+    for chunk in (60, 600, 86_400):
+        got = sorted((r.ip, r.log_ts.replace(tzinfo=UTC), r.session)
+                     for r in number_sessions(df, chunk_seconds=chunk).collect())
+        assert got == want
+
+
+def test_sessions_per_day_counts_by_start_day(spark):
+    df, rows = _requests(spark)
+    starts = {}
+    for ip, ts, session in _model(rows):
+        key = (ip, session)
+        starts.setdefault(key, [ts, 0])
+        starts[key][0] = min(starts[key][0], ts)
+        starts[key][1] += 1
+    want = {}
+    for (ip, _), (start, n) in starts.items():
+        day = start.strftime("%Y%m%d")
+        sessions, ips, requests = want.get(day, (0, set(), 0))
+        want[day] = (sessions + 1, ips | {ip}, requests + n)
+    got = {r.day: (r.sessions, r.visitors, r.session_requests)
+           for r in sessions_per_day(df).collect()}
+    assert got == {d: (s, len(i), n) for d, (s, i, n) in want.items()}
