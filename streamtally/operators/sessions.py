@@ -5,10 +5,11 @@ a crawler can hold a large share of all requests.  Here an IP's timeline
 is cut into fixed chunks (10 minutes by default) that are sessionised in
 parallel; one summary row per (IP, chunk) then stitches sessions across
 chunk boundaries, using the gap between a chunk's first request and the
-previous chunk's last one.  Each request gets a global session number from
-its chunk's offset, and sessions are counted with partial aggregation, so a
-session or an IP holding a large share of the rows never sits in one task
-as raw rows beyond one chunk.
+previous chunk's last one.  The chunked rows are materialised once in the
+shared folder, since both the summaries and the numbering read them.  Each
+request gets a global session number from its chunk's offset, and sessions
+are counted with partial aggregation, so a session or an IP holding a large
+share of the rows never sits in one task as raw rows beyond one chunk.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.timeparts import utc_day
+from streamtally.session import cut_lineage
 
 SESSION_GAP_SECONDS = 30 * 60
 CHUNK_SECONDS = 10 * 60
@@ -37,6 +39,9 @@ def number_sessions(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
     starts = rows.withColumn("_start", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0))
     local = starts.withColumn("_local", F.sum("_start").over(
         in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # read twice below (chunk summaries and numbering): materialise once in
+    # the shared folder instead of parsing the input twice
+    local = cut_lineage(local)
     # one row per (ip, chunk): stitch to the previous chunk of the same ip
     chunks = local.groupBy("ip", "_chunk").agg(
         F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.sum("_start").alias("_starts"))
