@@ -186,19 +186,18 @@ def referral_host_share_per_day(records: DataFrame) -> DataFrame:
 def course_click_trend(records: DataFrame) -> DataFrame:
     """Each course's daily clicks next to its clicks on the previous calendar day.
 
-    The previous day's count comes from an equi-join of the daily counts
-    with themselves shifted by one day (0 when the course had no clicks
-    that day), so gaps in a course's history are handled and no window
-    has to hold a course's whole history.
+    One pass: the course's previous row (by day) counts only when it is the
+    calendar day before, else the previous day had no clicks (0).  The
+    window holds one row per day a course was clicked, not its clicks.
     """
     daily = daily_course_clicks(records).select("day", "course_id", "click_count")
-    shifted = daily.select(
-        F.date_format(F.date_add(F.to_date("day", "yyyyMMdd"), 1), "yyyyMMdd").alias("day"),
-        "course_id", F.col("click_count").alias("previous_day_clicks"))
-    joined = daily.join(shifted, ["day", "course_id"], "left")
-    previous = F.coalesce(F.col("previous_day_clicks"), F.lit(0).cast("bigint"))
-    return joined.select("day", "course_id", "click_count", previous.alias("previous_day_clicks"),
-                         (F.col("click_count") - previous).alias("change"))
+    by_day = Window.partitionBy("course_id").orderBy("day")
+    day_before = F.date_format(F.date_sub(F.to_date("day", "yyyyMMdd"), 1), "yyyyMMdd")
+    previous = F.when(F.lag("day").over(by_day) == day_before,
+                      F.lag("click_count").over(by_day)).otherwise(F.lit(0).cast("bigint"))
+    trend = daily.withColumn("previous_day_clicks", previous)
+    return trend.select("day", "course_id", "click_count", "previous_day_clicks",
+                        (F.col("click_count") - F.col("previous_day_clicks")).alias("change"))
 
 
 def top_referral_hosts_per_day(records: DataFrame, n: int = 10) -> DataFrame:
