@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from streamtally.plans import batch, reference_sql, streams
+from streamtally.plans import batch, sql_equivalents, streams
 from tests.compare import diff, duck, duck_rows, spark_rows
 from tests.conftest import data_root
 
@@ -19,7 +19,7 @@ def _jobs():
         for name in sorted(dir(module)):
             job = getattr(module, name)
             if (callable(job) and getattr(job, "__module__", "") == module.__name__
-                    and hasattr(reference_sql, name.upper())):
+                    and hasattr(sql_equivalents, name.upper())):
                 found.append((name, job))
     return found
 
@@ -41,12 +41,12 @@ def con(folder):
 
 
 def test_every_statement_has_a_job():
-    names = {n.lower() for n in dir(reference_sql) if n.isupper() and not n.startswith("_")}
+    names = {n.lower() for n in dir(sql_equivalents) if n.isupper() and not n.startswith("_")}
     assert names == {name for name, _ in JOBS}
 
 
 @pytest.mark.parametrize("name, job", JOBS, ids=[n for n, _ in JOBS])
 def test_job_matches_sql(spark, folder, con, name, job):
     got = spark_rows(job(spark, folder))
-    want = duck_rows(con, getattr(reference_sql, name.upper()))
+    want = duck_rows(con, getattr(sql_equivalents, name.upper()))
     assert got == want, diff(got, want)
