@@ -7,10 +7,12 @@ and returning None removes the key.  It runs on Spark's state store through
 ``applyInPandasWithState``: keys are hash-partitioned across tasks, state is
 checkpointed, and only keys with new rows are visited.
 
-Values reach the update function combined per Arrow batch and ordering value
-(partial sums), so a key holding a large share of the rows never has its
-rows gathered in one pandas frame; the function therefore sees one partial
-sum per chunk, which is exact for additive updates such as running counts.
+Values are summed per key (and ordering value) inside each input task
+before the shuffle to the state operator (a map-side combine), and arrive
+there in Arrow chunks, so a key holding a large share of the rows costs one
+row per task and batch and is never gathered raw in one pandas frame.  The
+update function therefore sees partial sums, which is exact for additive
+updates such as running counts.
 """
 
 from __future__ import annotations
@@ -41,6 +43,16 @@ def update_state_by_key(stream: DataFrame, key_col: str, value_col: str,
     The function shipped to the executors defines its helpers inside it, so
     it needs only numpy and pandas there (not this package).
     """
+    group_cols = [key_col] + ([order_col] if order_col else [])
+    narrow = stream.select(*group_cols, value_col)
+    narrow_schema = ", ".join(f"{c} {t}" for c, t in narrow.dtypes)
+
+    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # map-side combine: one row per key (and order) per Arrow batch
+        for frame in batches:
+            yield frame.groupby(group_cols, sort=False, dropna=False)[value_col].sum().reset_index()
+
+    stream = narrow.mapInPandas(combine, narrow_schema)
     key_type = dict(stream.dtypes)[key_col]
     fields = [f"{key_col} {key_type}", f"{state_col} BIGINT"]
     if order_col:
