@@ -84,7 +84,7 @@ NEVER_SHARE = 0.0005
 
 def approx_heavy_hitters(lines: DataFrame, report_share: float = REPORT_SHARE,
                          never_share: float = NEVER_SHARE,
-                         max_items_tracked: int = 65_536, groups: int = 64) -> DataFrame:
+                         max_items_tracked: int = 16_384, groups: int = 16) -> DataFrame:
     """Frequent words with approximate counts, in bounded memory.
 
     Words are hashed into ``groups`` disjoint groups; each group keeps a
@@ -92,8 +92,10 @@ def approx_heavy_hitters(lines: DataFrame, report_share: float = REPORT_SHARE,
     ``max_items_tracked`` items, built per task and merged per group, so the
     final merges run in ``groups`` tasks instead of one.  A sketch's count
     error is at most about 3.5 * n_group / max_items_tracked <= 3.5 * N /
-    max_items_tracked, well inside the gap between the two shares; a word is
-    reported when its estimate reaches the middle of the gap.
+    max_items_tracked (0.00021 N with the defaults, whatever share of the
+    tokens one group holds), inside the gap between the two shares; a word
+    is reported when its estimate reaches the middle of the gap.  A task
+    holds at most ``groups * max_items_tracked`` tracked items.
     """
     cut = (report_share + never_share) / 2.0
     capacity = int(1.0 / (never_share + (cut - never_share) / 2.0)) + 1
