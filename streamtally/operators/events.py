@@ -64,6 +64,7 @@ def app_log_level_counts(events: DataFrame, topic: str = "applog") -> DataFrame:
         F.when(F.col("text").rlike(APP_LOG_LINE),
                F.regexp_extract("text", APP_LOG_LINE, 1)).alias("level"),
         F.when(F.col("text").rlike(APP_LOG_LINE),
-               F.regexp_extract("text", APP_LOG_LINE, 2).try_cast("decimal(38,0)")).alias("value"))
+               F.regexp_extract("text", APP_LOG_LINE, 2).try_cast("bigint")).alias("value"))
+    # a value beyond the BIGINT range still counts the event but not in max_value
     return parsed.groupBy("day", "level").agg(
-        F.count("*").alias("events"), F.max("value").try_cast("bigint").alias("max_value"))
+        F.count("*").alias("events"), F.max("value").alias("max_value"))
