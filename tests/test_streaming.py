@@ -329,3 +329,33 @@ def test_clickstream_counts_copies_inside_a_batch_once(spark, scratch):
     stream = stream_landed(spark, landing, "access_records")
     run_to_end(clickstream.start_clickstream_stats(stream, out, f"{scratch}/ckpt"))
     assert _totals(spark, out) == _expected_totals(spark, batches)
+
+
+def test_window_counts_resume_and_take_late_lines(spark, scratch):
+    import datetime as dt
+    from streamtally.operators.words import windowed_word_counts
+    from streamtally.streaming import windows
+    from tests.builders import ts
+    landing, out, checkpoint = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    first = [text_line(1, 0, "a b", arrival=ts("2026-03-02 10:00:10")),
+             text_line(2, 0, "a", arrival=ts("2026-03-02 10:01:10"))]
+    # a line for the first minute arriving after later minutes were counted
+    late = [text_line(3, 0, "a c", arrival=ts("2026-03-02 10:00:50")),
+            text_line(4, 0, "b", arrival=ts("2026-03-02 10:05:00"))]
+    land(spark, first, "text_lines", landing, "w0")
+
+    def run():
+        stream = stream_landed(spark, landing, "text_lines", max_files_per_trigger=1)
+        run_to_end(windows.start_windowed_word_counts(stream, out, checkpoint))
+
+    run()
+    land(spark, late, "text_lines", landing, "w1")
+    run()
+    got = sorted((r.window_start.replace(tzinfo=dt.timezone.utc), r.word, r.word_count)
+                 for r in windows.read_windowed_word_counts(spark, out).collect())
+    batch_df = spark.createDataFrame(first + late, "line_id long, channel string, source_name string, "
+                                                   "arrival_ts timestamp, batch_no long, value string")
+    want = sorted((r.window_start.replace(tzinfo=dt.timezone.utc), r.word, r.word_count)
+                  for r in windowed_word_counts(batch_df).collect())
+    assert got == want
+    assert (ts("2026-03-02 10:00:00"), "a", 2) in got
