@@ -359,3 +359,28 @@ def test_window_counts_resume_and_take_late_lines(spark, scratch):
                   for r in windowed_word_counts(batch_df).collect())
     assert got == want
     assert (ts("2026-03-02 10:00:00"), "a", 2) in got
+
+
+def test_hourly_clicks_resume_and_count_copies_once(spark, scratch):
+    import datetime as dt
+    from streamtally.streaming import windows
+    landing, out, checkpoint = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    batches = _access_batches()
+    for i, rows in enumerate(batches[:2]):
+        land(spark, rows, "access_records", landing, f"part{i}")
+
+    def run():
+        stream = stream_landed(spark, landing, "access_records", max_files_per_trigger=1)
+        run_to_end(windows.start_hourly_course_clicks(stream, out, checkpoint))
+
+    run()
+    land(spark, batches[2], "access_records", landing, "part2")
+    run()
+    got = sorted((r.hour_start.replace(tzinfo=dt.timezone.utc), r.course_id, r.click_count)
+                 for r in windows.read_hourly_course_clicks(spark, out).collect())
+    records = spark.createDataFrame([r for b in batches for r in b],
+                                    "topic STRING, kafka_partition INT, kafka_offset BIGINT, "
+                                    "broker_ts TIMESTAMP, key BINARY, value BINARY")
+    want = sorted((r.hour_start.replace(tzinfo=dt.timezone.utc), r.course_id, r.click_count)
+                  for r in clicks.hourly_course_clicks(records).collect())
+    assert got == want
