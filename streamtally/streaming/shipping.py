@@ -64,13 +64,16 @@ def subscribed_lines(records: DataFrame, topics: str) -> DataFrame:
 
 
 def start_subscription_table(records: DataFrame, topics: str, table_path: str, checkpoint: str,
-                             trigger: str | None = "available_now"):
+                             trigger: str | None = "available_now",
+                             redelivery_window: str | None = None):
     """Land the subscribed records as a table, each record once.
 
     Consumed offsets live in the checkpoint, so a restart resumes after the
     last committed batch.  Copies inside a batch are removed by a distinct
     (map-side first); each batch is written under its own partition, so a
-    re-run batch replaces its output instead of adding to it.
+    re-run batch replaces its output instead of adding to it.  Sources that
+    can deliver a record again in a later batch pass ``redelivery_window``
+    (broker time a record is remembered in state).
     """
     from streamtally.sinks.tables import write_batch
 
@@ -78,6 +81,9 @@ def start_subscription_table(records: DataFrame, topics: str, table_path: str, c
         write_batch(batch.distinct(), table_path, batch_id)
 
     lines = subscribed_lines(records, topics)
+    if redelivery_window:
+        lines = lines.withWatermark("broker_ts", redelivery_window).dropDuplicatesWithinWatermark(
+            RECORD_COORDINATES)
     return start(lines.writeStream.foreachBatch(write), checkpoint, trigger)
 
 

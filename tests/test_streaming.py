@@ -384,3 +384,26 @@ def test_hourly_clicks_resume_and_count_copies_once(spark, scratch):
     want = sorted((r.hour_start.replace(tzinfo=dt.timezone.utc), r.course_id, r.click_count)
                   for r in clicks.hourly_course_clicks(records).collect())
     assert got == want
+
+
+def test_subscription_lands_each_record_once_across_restarts(spark, scratch):
+    from streamtally.streaming.shipping import SUBSCRIBED_SCHEMA, start_subscription_table
+    landing, table, checkpoint = f"{scratch}/landing", f"{scratch}/records", f"{scratch}/ckpt"
+    batches = _access_batches()
+    for i, rows in enumerate(batches[:2]):
+        land(spark, rows, "access_records", landing, f"part{i}")
+
+    def run():
+        stream = stream_landed(spark, landing, "access_records", max_files_per_trigger=1)
+        run_to_end(start_subscription_table(stream, "weblog,weblog_backfill", table, checkpoint,
+                                            redelivery_window="1 hour"))
+
+    run()
+    land(spark, batches[2], "access_records", landing, "part2")
+    run()
+    os.remove(f"{checkpoint}/commits/2")  # the last batch runs again after a lost commit
+    run()
+    rows = [(r.topic, r.kafka_partition, r.kafka_offset)
+            for r in spark.read.schema(SUBSCRIBED_SCHEMA).parquet(table).collect()]
+    distinct = {(r[0], r[1], r[2]) for b in batches for r in b}
+    assert len(rows) == len(set(rows)) == len(distinct)
