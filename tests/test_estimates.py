@@ -80,7 +80,7 @@ def test_delay_quantiles_rank_error(spark, folder):
         assert got[day].records == len(values)
         for level, field in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
             share = sum(1 for v in values if v <= got[day][field]) / len(values)
-            assert abs(share - level) <= 0.01 + 1.0 / len(values)
+            assert abs(share - level) <= 0.01
 
 
 def test_heavy_hitters_when_vocabulary_exceeds_the_sketch(spark):
