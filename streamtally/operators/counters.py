@@ -38,6 +38,19 @@ def counter_totals(deltas: DataFrame) -> DataFrame:
             .agg(F.sum("delta").alias("click_count")))
 
 
+def run_snapshots(deltas: DataFrame) -> DataFrame:
+    """Each run's totals folded up to its last batch: (stream_id, upto, counter, row_key, click_count).
+
+    The per-run last batch is one row per run, joined back to the per-run
+    totals (a broadcast once adaptive execution sees its size).
+    """
+    last = deltas.groupBy("stream_id").agg(F.max("batch_id").alias("upto"))
+    totals = latest_writes(deltas).groupBy("stream_id", "counter", "row_key").agg(
+        F.sum("delta").alias("click_count"))
+    return totals.join(last, "stream_id").select("stream_id", "upto", "counter", "row_key",
+                                                 "click_count")
+
+
 def counter_lookup(keys: DataFrame, totals: DataFrame) -> DataFrame:
     """Answer each lookup with its key's total, or 0 for an unknown key."""
     joined = keys.join(totals, ["counter", "row_key"], "left")

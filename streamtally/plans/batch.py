@@ -225,6 +225,20 @@ def counter_totals(spark, folder):
     return counters.counter_totals(read_table(spark, folder, "counter_deltas"))
 
 
+def counter_snapshot_compaction(spark, folder):
+    """Fold each run's committed batches into a snapshot table; totals read from it.
+
+    The snapshot (partitioned by run and the last batch it includes) is what
+    readers scan instead of one small folder per batch; batches after a
+    run's snapshot are added on read.
+    """
+    from streamtally.streaming import snapshots
+    deltas = read_table(spark, folder, "counter_deltas")
+    out = new_run_folder(spark, "counter_snapshots")
+    snapshots.write_run_snapshots(counters.run_snapshots(deltas), out)
+    return snapshots.totals_from(spark, out, deltas)
+
+
 def counter_lookup(spark, folder):
     """Totals for a table of requested counter keys, 0 when unknown."""
     totals = counters.counter_totals(read_table(spark, folder, "counter_deltas"))

@@ -307,6 +307,8 @@ WITH latest_write AS (
 
 COUNTER_TOTALS = _COUNTED + "SELECT counter, row_key, CAST(click_count AS BIGINT) AS click_count FROM totals"
 
+COUNTER_SNAPSHOT_COMPACTION = COUNTER_TOTALS
+
 COUNTER_LOOKUP = _COUNTED + """
 SELECT k.lookup_id, k.counter, k.row_key, CAST(coalesce(t.click_count, 0) AS BIGINT) AS click_count
 FROM counter_keys k LEFT JOIN totals t ON k.counter = t.counter AND k.row_key = t.row_key

@@ -53,11 +53,22 @@ def write_snapshot(spark: SparkSession, out_folder: str, stream_id: str, upto: i
     overwrite_partitions(snapshot, f"{out_folder}/counter_snapshots", ["stream_id", "upto"])
 
 
+def write_run_snapshots(snapshot_rows: DataFrame, out_folder: str) -> None:
+    """Write snapshot rows (stream_id, upto, counter, row_key, click_count) at once."""
+    rows = snapshot_rows.select("counter", "row_key", "click_count", "stream_id", "upto")
+    overwrite_partitions(rows, f"{out_folder}/counter_snapshots", ["stream_id", "upto"])
+
+
 def read_totals(spark: SparkSession, out_folder: str) -> DataFrame:
     """Totals from the latest snapshot of each run plus the batches after it."""
+    return totals_from(spark, out_folder, _deltas(spark, out_folder))
+
+
+def totals_from(spark: SparkSession, out_folder: str, deltas: DataFrame) -> DataFrame:
+    """Latest snapshot of each run in ``out_folder`` plus ``deltas`` after it."""
     snaps = _latest_snapshots(spark, out_folder)
     marks = snaps.select("stream_id", "upto").distinct()
-    deltas = _deltas(spark, out_folder).join(marks, "stream_id", "left")
+    deltas = deltas.join(marks, "stream_id", "left")
     newer = deltas.where(F.col("upto").isNull() | (F.col("batch_id") > F.col("upto"))).drop("upto")
     parts = counters.counter_totals(newer).union(snaps.select("counter", "row_key", "click_count"))
     return parts.groupBy("counter", "row_key").agg(F.sum("click_count").alias("click_count"))
