@@ -227,6 +227,36 @@ def referral_search_terms(records: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("clicks")))
 
 
+# An IP is treated as a crawler on a day when it sends at least this share
+# of the day's valid requests.
+CRAWLER_SHARE = 0.01
+
+
+def crawler_share_per_day(records: DataFrame, share: float = CRAWLER_SHARE) -> DataFrame:
+    """Per day: requests, crawler IPs and their share, course clicks without them.
+
+    One aggregation per (day, IP) with partial combine; the day's total is a
+    window sum over those per-IP rows (one per IP and day, not per request).
+    """
+    per_ip = _clean(records, "ip", "course_id").groupBy("day", "ip").agg(
+        F.count("*").alias("requests"),
+        F.count(F.when(F.col("course_id") != 0, True)).alias("clicks"))
+    day_total = F.sum("requests").over(Window.partitionBy("day"))
+    # exact decimal arithmetic: an IP at exactly the share is a crawler
+    limit = day_total.cast("decimal(38,0)") * F.lit(str(share)).cast("decimal(20,10)")
+    flagged = per_ip.withColumn("crawler", F.col("requests").cast("decimal(38,0)") >= limit)
+    crawler = F.col("crawler")
+    return flagged.groupBy("day").agg(
+        F.sum("requests").alias("requests"),
+        F.count(F.when(crawler, True)).alias("crawler_ips"),
+        F.sum(F.when(crawler, F.col("requests")).otherwise(0)).alias("crawler_requests"),
+        F.sum("clicks").alias("course_clicks"),
+        F.sum(F.when(~crawler, F.col("clicks")).otherwise(0)).alias("course_clicks_without_crawlers"),
+    ).withColumn("crawler_share", F.col("crawler_requests") / F.col("requests")).select(
+        "day", "requests", "crawler_ips", "crawler_requests", "crawler_share", "course_clicks",
+        "course_clicks_without_crawlers")
+
+
 def page_requests_per_day(records: DataFrame) -> DataFrame:
     return _clean(records, "url").groupBy("day", "url").agg(F.count("*").alias("requests"))
 

@@ -149,6 +149,12 @@ def visitor_sessions_per_day(spark, folder):
     return sessions.sessions_per_day(requests)
 
 
+def crawler_share_per_day(spark, folder):
+    """Per day, the share of valid requests from IPs sending at least 1% of
+    them, and course clicks recounted without those IPs."""
+    return clicks.crawler_share_per_day(_records(spark, folder))
+
+
 def page_requests_per_day(spark, folder):
     """Valid requests per day and URL."""
     return clicks.page_requests_per_day(_records(spark, folder))

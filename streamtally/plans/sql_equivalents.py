@@ -173,6 +173,23 @@ SELECT strftime(st, '%Y%m%d') AS day, count(*) AS sessions, count(DISTINCT ip) A
 FROM sess GROUP BY 1
 """
 
+CRAWLER_SHARE_PER_DAY = _PARSED + """
+, per_ip AS (
+  SELECT day, ip, count(*) AS requests, count(*) FILTER (WHERE course_id <> 0) AS clicks
+  FROM clean GROUP BY day, ip
+), flagged AS (
+  SELECT *, requests >= sum(requests) OVER (PARTITION BY day) * 0.01 AS crawler FROM per_ip
+)
+SELECT day, CAST(sum(requests) AS BIGINT) AS requests,
+       count(*) FILTER (WHERE crawler) AS crawler_ips,
+       CAST(coalesce(sum(requests) FILTER (WHERE crawler), 0) AS BIGINT) AS crawler_requests,
+       coalesce(sum(requests) FILTER (WHERE crawler), 0) / sum(requests) AS crawler_share,
+       CAST(sum(clicks) AS BIGINT) AS course_clicks,
+       CAST(coalesce(sum(clicks) FILTER (WHERE NOT crawler), 0) AS BIGINT)
+         AS course_clicks_without_crawlers
+FROM flagged GROUP BY day
+"""
+
 PAGE_REQUESTS_PER_DAY = _PARSED + """
 SELECT day, url, count(*) AS requests FROM clean GROUP BY day, url
 """
