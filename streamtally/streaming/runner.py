@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# Batch interval of the live jobs.
+# Batch interval of the live jobs: pass trigger=BATCH_INTERVAL to start().
 BATCH_INTERVAL = "5 seconds"
 
 
@@ -26,7 +26,7 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None = "avai
     """Start ``writer`` on ``checkpoint``.
 
     ``trigger`` is 'available_now' (process what is there, then stop),
-    'once', or a processing-time interval such as '5 seconds'.
+    'once', or a processing-time interval such as ``BATCH_INTERVAL``.
     """
     writer = writer.option("checkpointLocation", checkpoint)
     if query_name:
