@@ -407,3 +407,17 @@ def test_subscription_lands_each_record_once_across_restarts(spark, scratch):
             for r in spark.read.schema(SUBSCRIBED_SCHEMA).parquet(table).collect()]
     distinct = {(r[0], r[1], r[2]) for b in batches for r in b}
     assert len(rows) == len(set(rows)) == len(distinct)
+
+
+def test_live_trigger_counts_each_micro_batch(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    _land_words(spark, landing, _word_batches())
+    stream = stream_landed(spark, landing, "text_lines", max_files_per_trigger=1)
+    query = wordcount.start_batch_word_counts(stream, out, f"{scratch}/ckpt", batch_col=None,
+                                              print_preview=False, trigger="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {tuple(r) for r in wordcount.read_batch_counts(spark, out).collect()}
+    assert got == {(0, "a", 2), (0, "b", 1), (1, "b", 1), (1, "c", 1), (2, "a", 1)}
