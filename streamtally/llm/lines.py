@@ -113,8 +113,15 @@ class LineRuns:
         return place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
     def frequent(self, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-        """Lines that at least so many documents hold, over all runs."""
-        return self._merged([run for runs in self.levels for run in runs]).where(F.col("n_docs") >= min_documents)
+        """Lines that at least so many documents hold, over all runs.
+
+        The result is a stored table, so a join with it can split a line that
+        a large share of the documents holds.
+        """
+        path = self._new_path()
+        (self._merged([run for runs in self.levels for run in runs]).where(F.col("n_docs") >= min_documents)
+         .write.parquet(path))
+        return self.spark.read.schema(RUN_SCHEMA).parquet(path)
 
 
 def drop_repeated(docs: DataFrame, lines: DataFrame, frequent: DataFrame) -> DataFrame:

@@ -84,6 +84,9 @@ def mix(rows: DataFrame, targets_by: tuple[int, ...] = SOURCE_WEIGHTS, seed: int
             .groupBy("p.source", "source_size", "target", "epochs", "left")
             .agg(F.min(F.when(F.col("upto") > F.col("left"), F.struct("bin", (F.col("upto") - F.col("bin_size")).alias("before")))).alias("end"))
             .withColumnRenamed("source", "named"))
+    # Read back from files, this small table has a known size, and a large source is never
+    # gathered in one task to meet its single row.
+    ends = stored(ends, "mix_plan")
     placed = keyed.join(ends, F.col("source").eqNullSafe(F.col("named"))).drop("named")
     at_end = F.col("bin") == F.col("end.bin")
     order = Window.partitionBy("source").orderBy("key", "doc_id", "size")
