@@ -39,7 +39,7 @@ BOUNDARIES = (4, 9, 14)
 LIST_COST = 20
 # So many shingles are known as common and come last in the order; results do not depend on them.
 COMMON_SHINGLES = 1 << 17
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 STAR_MATCHES = 3
 
 
@@ -120,7 +120,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 seen.add(nodes[-1])
                 held.append(shingles)
         yield _scanned(0, batch["doc_id"], np.array(nodes, np.int64), np.array(sizes, np.int64))
-        if sum(map(len, held)) > 1 << 23:
+        if sum(map(len, held)) > 1 << 21:
             yield common()
             seen.clear()
     yield common()

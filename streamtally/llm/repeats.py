@@ -27,8 +27,8 @@ from streamtally.llm.hashing import mixed, span_hashes
 from streamtally.llm.shared import NO_ID, documents, slices_of, stored, string_bytes
 
 LENGTH = 50
-TRIGGER = 20
-BATCH_BYTES = 4 << 20
+TRIGGER = 16
+BATCH_BYTES = 1 << 20
 REACH = LENGTH - TRIGGER  # how far a string that holds a trigger can begin before it
 
 

@@ -19,6 +19,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +34,10 @@ from streamtally.llm.shared import documents
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
-CHUNK_CHARS = 1 << 15
+CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 10
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 150_000
+MARKS = frozenset(",.;:!?")
 # A pre-token this close to the end of a chunk might continue behind it.
 LOOKAHEAD_CHARS = 4
 
@@ -51,17 +53,32 @@ def read_ranks(path: str | None = None) -> bytes:
         return file.read()
 
 
+def _rank_table(ranks: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+
+
 class Codec:
     """Encoder and decoder of one vocabulary, with the ids of words seen before."""
 
     _made: dict[int, "Codec"] = {}
 
     def __init__(self, ranks: bytes):
-        table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines()) if a}
-        self.merges = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
-        self.bytes_of = {number: token for token, number in table.items()}
+        table = _rank_table(ranks)
+        self.ranks = ranks
+        # All tokens' bytes in one row, and where each id's bytes begin and end.
+        tokens = dict(sorted((number, token) for token, number in table.items()))
+        self.sizes = np.zeros(max(tokens) + 1, np.int64)
+        self.sizes[list(tokens)] = [len(token) for token in tokens.values()]
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.bytes = np.frombuffer(b"".join(tokens.values()), np.uint8)
         self.inner, self.first = _Words(self, " "), _Words(self, "")
 
+    @cached_property
+    def merges(self) -> tiktoken.Encoding:
+        """The merge rules; workers that only decode never build them."""
+        return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=_rank_table(self.ranks),
+                                 special_tokens={})
+
     @classmethod
     def of(cls, ranks: bytes) -> "Codec":
         """One codec per vocabulary and worker process."""
@@ -81,8 +98,10 @@ class Codec:
             self.first.clear()
         return self.first[words[0]] + b"".join(map(self.inner.__getitem__, words[1:]))
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> bytes:
+        sizes = self.sizes[ids]
+        shift = self.starts[ids] - (np.cumsum(sizes) - sizes)
+        return self.bytes[np.repeat(shift, sizes) + np.arange(sizes.sum())].tobytes()
 
 
 class _Words(dict):
@@ -90,6 +109,9 @@ class _Words(dict):
         self.codec, self.before = codec, before
 
     def __missing__(self, word: str) -> bytes:
+        if word[-1:] in MARKS and word[:-1].isalpha():  # the mark is a pre-token of its own
+            self[word] = both = self[word[:-1]] + self.codec.first[word[-1]]
+            return both
         text, merges = self.before + word, self.codec.merges
         # A run of letters is one pre-token and needs no split.
         ids = merges._encode_single_piece(text) if word.isalpha() else merges.encode_ordinary(text)
@@ -141,7 +163,7 @@ def encode_texts(df: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col:
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        return _ids_array([Codec.of(shared.value).encode(t) for t in texts.to_pylist()])
+        return _ids_array([Codec.of(shared.value).encode(t.as_py()) for t in texts])
 
     def pre_tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,7 +202,9 @@ def decode_ids(df: DataFrame, ranks: bytes, ids_col: str = "ids") -> DataFrame:
 
     @F.arrow_udf("binary")
     def decoded(ids: pa.Array) -> pa.Array:
-        return pa.array([Codec.of(shared.value).decode(row or []) for row in ids.to_pylist()], pa.binary())
+        codec, numbers = Codec.of(shared.value), ids.values.to_numpy()
+        ends = ids.offsets.to_numpy()
+        return pa.array([codec.decode(numbers[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())
 
     return df.withColumn("decoded", decoded(ids_col))
 

@@ -36,7 +36,7 @@ GAPS = {(1, 1): 1.0, (1, 2): 0.6, (2, 1): 0.6, (2, 2): 0.36, (1, 3): 0.36, (3, 1
 FEATURES = 1 << 16
 # Similarities below this share of a landmark count as none.
 LEAST_SHARE = 0.45
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 1 << 20
 
 _LETTER = np.zeros(256, bool)
 _LETTER[ord("a"):ord("z") + 1] = True
