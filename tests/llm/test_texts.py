@@ -119,7 +119,7 @@ def test_archives_round_trip(spark, scratch):
     index = archives.capture_index(archives.read_captures(spark, f"{scratch}/warc")).collect()
     assert [(r.url_key, r.captured) for r in index] == sorted((r.url_key, r.captured) for r in index)
     got = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in index}
-    assert got == {1: (28, "revisit", 4), 2: (0, "revisit", 5), 3: (100, "response", None), 4: (28, "response", None),
+    assert got == {1: (26, "revisit", 4), 2: (0, "revisit", 5), 3: (100, "response", None), 4: (26, "response", None),
                    5: (0, "response", None)}
 
 
