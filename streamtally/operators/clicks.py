@@ -171,13 +171,11 @@ def referral_host_share_per_day(records: DataFrame) -> DataFrame:
     """Referral clicks per (day, host) and their share of the day's clicks.
 
     One pass over the course clicks counts per (day, host), the empty host
-    standing for clicks without a referring site; the day's total is a
-    window sum over those per-host counts (one row per host and day, not
-    per click).
+    standing for clicks without a referring site; the day's total is their sum,
+    joined back as one row per day.
     """
     per_host = _clicks(records, "host").groupBy("day", "host").agg(F.count("*").alias("clicks"))
-    day_total = F.sum("clicks").over(Window.partitionBy("day"))
-    shares = per_host.select("day", "host", "clicks", day_total.alias("day_clicks"))
+    shares = per_host.join(per_host.groupBy("day").agg(F.sum("clicks").alias("day_clicks")), "day")
     return shares.where(F.col("host") != "").select(
         "day", "host", F.col("clicks").alias("referral_clicks"),
         (F.col("clicks") / F.col("day_clicks")).alias("share"))
@@ -235,15 +233,15 @@ CRAWLER_SHARE = 0.01
 def crawler_share_per_day(records: DataFrame, share: float = CRAWLER_SHARE) -> DataFrame:
     """Per day: requests, crawler IPs and their share, course clicks without them.
 
-    One aggregation per (day, IP) with partial combine; the day's total is a
-    window sum over those per-IP rows (one per IP and day, not per request).
+    One aggregation per (day, IP) with partial combine; the day's total is the
+    sum of those rows, joined back as one row per day.
     """
     per_ip = _clean(records, "ip", "course_id").groupBy("day", "ip").agg(
         F.count("*").alias("requests"),
         F.count(F.when(F.col("course_id") != 0, True)).alias("clicks"))
-    day_total = F.sum("requests").over(Window.partitionBy("day"))
+    per_ip = per_ip.join(per_ip.groupBy("day").agg(F.sum("requests").alias("day_requests")), "day")
     # exact decimal arithmetic: an IP at exactly the share is a crawler
-    limit = day_total.cast("decimal(38,0)") * F.lit(str(share)).cast("decimal(20,10)")
+    limit = F.col("day_requests").cast("decimal(38,0)") * F.lit(str(share)).cast("decimal(20,10)")
     flagged = per_ip.withColumn("crawler", F.col("requests").cast("decimal(38,0)") >= limit)
     crawler = F.col("crawler")
     return flagged.groupBy("day").agg(

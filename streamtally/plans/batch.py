@@ -18,20 +18,16 @@ from streamtally.operators import (
 )
 from streamtally.session import cut_lineage, new_run_folder
 from streamtally.sinks import cells as cell_sink
-from streamtally.sources.tables import SCHEMAS, read_table, spread_small
-from streamtally.sources.topics import recorded_topic
-
-# The access-log topics the click-stream jobs subscribe to.
-ACCESS_TOPICS = "weblog,weblog_backfill"
+from streamtally.sources.tables import SCHEMAS, read_table
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return spread_small(recorded_topic(read_table(spark, folder, "access_records"), ACCESS_TOPICS))
+    return read_table(spark, folder, "access_records")
 
 
 def _lines(spark: SparkSession, folder: str, channel: str | None = None) -> DataFrame:
     lines = read_table(spark, folder, "text_lines")
-    return spread_small(lines.where(lines.channel == channel) if channel else lines)
+    return lines.where(lines.channel == channel) if channel else lines
 
 
 # Access log ------------------------------------------------------------------

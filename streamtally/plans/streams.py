@@ -33,17 +33,8 @@ def _run(spark: SparkSession, job: str):
 
 
 def run_replay(spark: SparkSession, start):
-    """Start a replay with state partitions sized to the cluster's cores, run it out.
-
-    ``start`` is a function of no arguments returning a started query.
-    """
-    try:
-        cores = spark.sparkContext.defaultParallelism
-    except Exception:  # sessions without a local SparkContext keep their setting
-        cores = None
-    with runner.state_partitions(spark, cores):
-        query = start()
-    return runner.run_to_end(query)
+    """Start a replay and run it out; ``start`` returns a started query."""
+    return runner.run_to_end(start())
 
 
 def _text_stream(spark, folder, channel=None):
@@ -59,7 +50,7 @@ def _event_lines(spark, folder, agent):
 
 
 def _batch_word_counts(spark, lines, job, count_col="word_count", use_sql=False,
-                       print_preview=False):
+                       print_preview=True):
     out, checkpoint = _run(spark, job)
     run_replay(spark, lambda: wordcount.start_batch_word_counts(
         lines, out, checkpoint, count_col=count_col, use_sql=use_sql,
@@ -80,7 +71,7 @@ def clickstream_stats_app(spark, folder):
 def hourly_course_clicks(spark, folder):
     """Course clicks per hour of log time, kept as event-time window state."""
     out, checkpoint = _run(spark, "hourly_course_clicks")
-    records = recorded_topic(stream_table(spark, folder, "access_records"), ACCESS_TOPICS)
+    records = stream_table(spark, folder, "access_records")
     run_replay(spark, lambda: windows.start_hourly_course_clicks(records, out, checkpoint))
     return windows.read_hourly_course_clicks(spark, out)
 
@@ -98,7 +89,7 @@ def subscribe_access_topics(spark, folder):
 def clean_click_table_write(spark, folder):
     """Write clean course clicks partitioned by day (rewriting only those days)."""
     out, _ = _run(spark, "clean_click_table")
-    records = recorded_topic(read_table(spark, folder, "access_records"), ACCESS_TOPICS)
+    records = read_table(spark, folder, "access_records")
     write_clean_click_table(records, f"{out}/clean_clicks", f"{out}/rejects")
     return read_clean_click_table(spark, f"{out}/clean_clicks")
 
@@ -180,14 +171,15 @@ def word_count_to_database(spark, folder):
     table = f"{out}/wordcount"
     run_replay(spark, lambda: wordcount.start_word_counts_to_table(
         _text_stream(spark, folder, "socket"), checkpoint, table_path=table))
-    return wordcount.read_appended_counts(spark.read.parquet(table))
+    return wordcount.read_appended_counts(
+        spark.read.schema(wordcount.APPENDED_SCHEMA).parquet(table))
 
 
 def stateful_word_count(spark, folder):
     """Running word totals of the socket stream, kept in checkpointed state."""
     out, checkpoint = _run(spark, "stateful_word_count")
     run_replay(spark, lambda: wordcount.start_running_word_totals(
-        _text_stream(spark, folder, "socket"), out, checkpoint, print_preview=False))
+        _text_stream(spark, folder, "socket"), out, checkpoint))
     return wordcount.read_running_totals(spark, out)
 
 
@@ -212,7 +204,7 @@ def landed_file_lines(spark, folder):
     out, checkpoint = _run(spark, "landed_file_lines")
     rows = _text_stream(spark, folder, "file").select("line_id", "source_name", "batch_no", "value")
     run_replay(spark, lambda: shipping.start_append(rows, f"{out}/lines", checkpoint))
-    return spark.read.parquet(f"{out}/lines")
+    return spark.read.schema(rows.schema).parquet(f"{out}/lines")
 
 
 # Blocklist -----------------------------------------------------------------------
@@ -222,7 +214,7 @@ def blacklist_transform_app(spark, folder):
     out, checkpoint = _run(spark, "blacklist_transform")
     run_replay(spark, lambda: blacklist_stream.start_blacklist_filter(
         stream_table(spark, folder, "name_lines"), read_table(spark, folder, "blocked_names"),
-        out, checkpoint, print_preview=False))
+        out, checkpoint))
     return blacklist_stream.read_kept(spark, out)
 
 
@@ -233,7 +225,7 @@ def agent_envelope_read(spark, folder):
     out, checkpoint = _run(spark, "agent_envelope_read")
     rows = events.flatten_envelopes(stream_table(spark, folder, "agent_events"))
     run_replay(spark, lambda: shipping.start_append(rows, f"{out}/envelopes", checkpoint))
-    return spark.read.parquet(f"{out}/envelopes")
+    return spark.read.schema(rows.schema).parquet(f"{out}/envelopes")
 
 
 def _ship(spark, folder, job, topic, which):

@@ -48,15 +48,14 @@ def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay one stored table as a stream of new files.
 
-    The folder may hold other tables; only files named ``<name>.parquet``
-    are picked up.  Files already read are recorded in the checkpoint of the
+    The table is one file or a folder of part files.  Files already read are recorded in the checkpoint of the
     query that consumes the stream and are not read again after a restart.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # A streaming source takes a single file only by way of a pattern.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def stream_landed(spark: SparkSession, directory: str, name: str,
@@ -66,20 +65,3 @@ def stream_landed(spark: SparkSession, directory: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(directory)
-
-
-def spread_small(df: DataFrame) -> DataFrame:
-    """Spread an input that has fewer splits than the cluster has cores.
-
-    A file written as one large row group is read by a single task; for CPU
-    heavy parsing that leaves the other cores idle.  Such an input is
-    redistributed round-robin.  A large input (many files or row groups)
-    already has a split per core or more and is returned unchanged, so no
-    shuffle is added at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without a local SparkContext (Spark Connect)
-        return df
-    return df.repartition(cores) if splits < cores else df

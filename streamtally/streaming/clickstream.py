@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.timeparts import counter_key
 from streamtally.operators import access, counters
+from streamtally.sinks.handled import not_handled_before, remember_handled
 from streamtally.sinks.tables import read_written, write_batch
-from streamtally.sources.tables import spread_small
 from streamtally.sources.topics import RECORD_COORDINATES
 from streamtally.streaming.runner import start, stream_id_for
 
@@ -26,14 +26,6 @@ DELTAS_SCHEMA = ("counter STRING, row_key STRING, delta BIGINT, written_ts TIMES
                  "stream_id STRING, batch_id BIGINT")
 REJECTS_SCHEMA = ("topic STRING, kafka_partition INT, kafka_offset BIGINT, line STRING, "
                   "reason STRING, stream_id STRING, batch_id BIGINT")
-# Cross-batch de-duplication is off by default: a Kafka source commits its
-# offsets with each batch and never reads a committed record again, and
-# copies inside one batch are removed by a distinct that aggregates map-side
-# (so a record copied many times costs one row per task).  Sources that can
-# deliver the same record in two batches (for example duplicated landed
-# files) pass a window such as "1 hour": records are then remembered in
-# state for that long in broker time.
-DEFAULT_REDELIVERY_WINDOW = None
 
 
 def click_keys(parsed: DataFrame) -> DataFrame:
@@ -61,40 +53,30 @@ def batch_deltas(keys: DataFrame) -> DataFrame:
 
 
 def start_clickstream_stats(records: DataFrame, out_folder: str, checkpoint: str,
-                            trigger: str | None = "available_now",
-                            redelivery_window: str | None = DEFAULT_REDELIVERY_WINDOW):
+                            trigger: str | None = "available_now"):
     """Start the job on a stream of topic records; returns the StreamingQuery.
 
-    ``out_folder`` receives ``counter_deltas/`` and ``rejects/``.
+    ``out_folder`` receives ``counter_deltas/``, ``rejects/`` and the
+    coordinates of ``handled/`` records: each record counts once, in whichever
+    batches it is delivered.
     """
     stream_id = stream_id_for(checkpoint)
-    if redelivery_window:
-        # parse in the stream, then remember records in state across batches
-        rows_in = (click_keys(access.parse_records(records))
-                   .withWatermark("broker_ts", redelivery_window)
-                   .dropDuplicatesWithinWatermark(RECORD_COORDINATES))
-    else:
-        rows_in = records
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if redelivery_window:
-            rows = batch
-        else:
-            # a micro-batch read from few splits is spread over the cores
-            # before its lines are parsed; copies inside it are removed by a
-            # distinct that aggregates map-side
-            rows = click_keys(access.parse_records(spread_small(batch))).distinct()
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        # copies inside the batch are removed by a distinct that aggregates map-side
+        rows = click_keys(access.parse_records(batch)).distinct()
+        rows = not_handled_before(rows, f"{out_folder}/handled", batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rejects = rows.where(F.col("reason").isNotNull()).select(
                 *RECORD_COORDINATES, "line", "reason")
             write_batch(rejects, f"{out_folder}/rejects", batch_id, stream_id)
             deltas = batch_deltas(rows).withColumn("written_ts", F.current_timestamp())
             write_batch(deltas, f"{out_folder}/counter_deltas", batch_id, stream_id)
+            remember_handled(rows, f"{out_folder}/handled", batch_id)
         finally:
             rows.unpersist()
 
-    return start(rows_in.writeStream.foreachBatch(write), checkpoint, trigger)
+    return start(records.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def read_totals(spark: SparkSession, out_folder: str) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from streamtally.functions.text import decode_utf8
 from streamtally.operators import events
 from streamtally.sinks import kafka
+from streamtally.sinks.handled import not_handled_before, remember_handled
+from streamtally.sinks.tables import write_batch
 from streamtally.sources.topics import RECORD_COORDINATES, recorded_topic
 from streamtally.streaming.runner import start
 
@@ -64,27 +66,22 @@ def subscribed_lines(records: DataFrame, topics: str) -> DataFrame:
 
 
 def start_subscription_table(records: DataFrame, topics: str, table_path: str, checkpoint: str,
-                             trigger: str | None = "available_now",
-                             redelivery_window: str | None = None):
+                             trigger: str | None = "available_now"):
     """Land the subscribed records as a table, each record once.
 
     Consumed offsets live in the checkpoint, so a restart resumes after the
-    last committed batch.  Copies inside a batch are removed by a distinct
-    (map-side first); each batch is written under its own partition, so a
-    re-run batch replaces its output instead of adding to it.  Sources that
-    can deliver a record again in a later batch pass ``redelivery_window``
-    (broker time a record is remembered in state).
+    last committed batch.  Each batch is written under its own partition, so a
+    re-run batch replaces its output instead of adding to it.  A record that
+    comes again in a later batch is recognised by its stored coordinates, which
+    lie beside the table.
     """
-    from streamtally.sinks.tables import write_batch
+    handled = f"{table_path.rstrip('/')}-handled"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.distinct(), table_path, batch_id)
+        write_batch(not_handled_before(batch.distinct(), handled, batch_id), table_path, batch_id)
+        remember_handled(batch, handled, batch_id)
 
-    lines = subscribed_lines(records, topics)
-    if redelivery_window:
-        lines = lines.withWatermark("broker_ts", redelivery_window).dropDuplicatesWithinWatermark(
-            RECORD_COORDINATES)
-    return start(lines.writeStream.foreachBatch(write), checkpoint, trigger)
+    return start(subscribed_lines(records, topics).writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 SUBSCRIBED_SCHEMA = ("topic STRING, kafka_partition INT, kafka_offset BIGINT, broker_ts TIMESTAMP, "

@@ -42,16 +42,17 @@ def read_windowed_word_counts(spark: SparkSession, out_folder: str) -> DataFrame
 
 
 def start_hourly_course_clicks(records: DataFrame, out_folder: str, checkpoint: str,
-                               trigger: str | None = "available_now",
-                               redelivery_window: str | None = "1 hour"):
-    """Course clicks per UTC hour of log time, each record counted once."""
-    keep = [*RECORD_COORDINATES, "broker_ts", "log_ts", "course_id"]
+                               trigger: str | None = "available_now"):
+    """Course clicks per UTC hour of log time, each record counted once.
+
+    Coordinates of counted records stay in the state store without a limit, so
+    neither a late record nor a late copy gives a wrong count.
+    """
+    keep = [*RECORD_COORDINATES, "log_ts", "course_id"]
     clicks = access.course_click_rows(access.parse_records(records), keep).select(
-        *RECORD_COORDINATES, "broker_ts", utc_floor(F.col("log_ts"), 3600).alias("hour_start"),
+        *RECORD_COORDINATES, utc_floor(F.col("log_ts"), 3600).alias("hour_start"),
         "course_id")
-    if redelivery_window:
-        clicks = (clicks.withWatermark("broker_ts", redelivery_window)
-                  .dropDuplicatesWithinWatermark(RECORD_COORDINATES))
+    clicks = clicks.dropDuplicates(RECORD_COORDINATES)
     counts = clicks.groupBy("hour_start", "course_id").agg(F.count("*").alias("click_count"))
     return _start_updates(counts, out_folder, checkpoint, trigger)
 

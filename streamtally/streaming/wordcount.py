@@ -103,14 +103,16 @@ def start_word_counts_to_table(lines: DataFrame, checkpoint: str, *,
         rows = count_words(words, ["batch_no"], "wordcount").withColumn(
             "batch_id", F.lit(batch_id).cast("bigint"))
         if jdbc_url:
-            jdbc.append_rows(rows, jdbc_url, jdbc_table, jdbc_properties,
-                             column_types="word VARCHAR(4000)")
+            jdbc.append_rows(rows, jdbc_url, jdbc_table, jdbc_properties)
         else:
             rows.write.mode("append").parquet(table_path)
 
     return start(tokens.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
+APPENDED_SCHEMA = "batch_no BIGINT, word STRING, wordcount BIGINT, batch_id BIGINT"
+
+
 def read_appended_counts(table: DataFrame) -> DataFrame:
     """Table rows read once per (batch_no, word), however often a batch was appended."""
     once = table.select("batch_id", "batch_no", "word", "wordcount").distinct()

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from streamtally.operators import access, clicks, counters
-from streamtally.sources.tables import stream_landed
+from streamtally.sources.tables import SCHEMAS, stream_landed
 from streamtally.streaming import blacklist as blacklist_stream
 from streamtally.streaming import clickstream, running, shipping, wordcount
 from streamtally.streaming.runner import run_to_end
@@ -55,6 +55,13 @@ def _expected_totals(spark, batches):
     return sorted(tuple(r) for r in course.union(search).collect())
 
 
+def lose_commit(checkpoint, batch_id):
+    """Make a batch look unfinished: remove its commit and the checksum beside it."""
+    for name in (f"{batch_id}", f".{batch_id}.crc"):
+        if os.path.exists(f"{checkpoint}/commits/{name}"):
+            os.remove(f"{checkpoint}/commits/{name}")
+
+
 def _totals(spark, out):
     return sorted(tuple(r) for r in clickstream.read_totals(spark, out).collect())
 
@@ -67,9 +74,7 @@ def test_clickstream_totals_survive_restart_and_replay(spark, scratch):
 
     def run():
         stream = stream_landed(spark, landing, "access_records", max_files_per_trigger=1)
-        # landed files may repeat a record across batches: remember records for an hour
-        run_to_end(clickstream.start_clickstream_stats(stream, out, checkpoint,
-                                                       redelivery_window="1 hour"))
+        run_to_end(clickstream.start_clickstream_stats(stream, out, checkpoint))
 
     run()
     land(spark, batches[2], "access_records", landing, "part2")
@@ -82,7 +87,7 @@ def test_clickstream_totals_survive_restart_and_replay(spark, scratch):
 
     # A crash after the sink wrote batch 2 but before it was committed
     # re-runs batch 2 on restart; totals must not change.
-    os.remove(f"{checkpoint}/commits/2")
+    lose_commit(checkpoint, 2)
     run()
     assert _totals(spark, out) == expected
     rejects = clickstream.read_rejects(spark, out)
@@ -291,8 +296,7 @@ def test_snapshots_fold_committed_batches(spark, scratch):
     for i, rows in enumerate(batches):
         land(spark, rows, "access_records", landing, f"part{i}")
     stream = stream_landed(spark, landing, "access_records", max_files_per_trigger=1)
-    run_to_end(clickstream.start_clickstream_stats(stream, out, checkpoint,
-                                                   redelivery_window="1 hour"))
+    run_to_end(clickstream.start_clickstream_stats(stream, out, checkpoint))
     expected = _expected_totals(spark, batches)
     run = stream_id_for(checkpoint)
     snapshots.write_snapshot(spark, out, run, 1)
@@ -395,13 +399,12 @@ def test_subscription_lands_each_record_once_across_restarts(spark, scratch):
 
     def run():
         stream = stream_landed(spark, landing, "access_records", max_files_per_trigger=1)
-        run_to_end(start_subscription_table(stream, "weblog,weblog_backfill", table, checkpoint,
-                                            redelivery_window="1 hour"))
+        run_to_end(start_subscription_table(stream, "weblog,weblog_backfill", table, checkpoint))
 
     run()
     land(spark, batches[2], "access_records", landing, "part2")
     run()
-    os.remove(f"{checkpoint}/commits/2")  # the last batch runs again after a lost commit
+    lose_commit(checkpoint, 2)  # the last batch runs again after a lost commit
     run()
     rows = [(r.topic, r.kafka_partition, r.kafka_offset)
             for r in spark.read.schema(SUBSCRIBED_SCHEMA).parquet(table).collect()]
@@ -421,3 +424,13 @@ def test_live_trigger_counts_each_micro_batch(spark, scratch):
         query.stop()
     got = {tuple(r) for r in wordcount.read_batch_counts(spark, out).collect()}
     assert got == {(0, "a", 2), (0, "b", 1), (1, "b", 1), (1, "c", 1), (2, "a", 1)}
+
+
+def test_stored_table_of_part_files_streams_whole(spark, scratch):
+    from streamtally.plans import streams
+    lines = [text_line(i, i % 3, f"a b{i}") for i in range(9)]
+    for folder, parts in (("one", 1), ("many", 3)):
+        spark.createDataFrame(lines, SCHEMAS["text_lines"]).repartition(parts).write.parquet(
+            f"{scratch}/{folder}/text_lines.parquet")
+    whole, split = (set(streams.network_word_count(spark, f"{scratch}/{f}").collect()) for f in ("one", "many"))
+    assert whole == split and len(whole) == 12
