@@ -241,7 +241,11 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                    .dropDuplicates(["node"]), "candidate_texts")
     stars = (lists.where("node <> first.node").where(_similar_sizes(F.col("size"), F.col("first.size")))
              .groupBy(F.col("first.node").alias("a"), F.col("node").alias("b")).count()
-             .where(F.col("count") >= STAR_MATCHES).select("a", "b"))
+             .where(F.col("count") >= STAR_MATCHES))
+    # Two candidates a set are enough to gather a group: the best match and the smallest number.
+    stars = (stars.groupBy("b").agg(F.array_distinct(F.array(
+        F.max_by("a", F.struct("count", "a")), F.min("a"))).alias("firsts"))
+        .select(F.explode("firsts").alias("a"), "b"))
     links = stored(small_links.unionByName(verified(stars, texts)).distinct(), "links")
 
     # What is left: members of one list that no link has brought together yet.
