@@ -12,10 +12,10 @@ method of Deng, Tao and Li):
 
 The size at which one way takes over is chosen by the cost of both on the sizes
 at hand.  Equal sets are joined before anything else.  Lists are then searched
-twice: first every member against the list's first set alone, which gathers
-large groups of near copies at a linear cost, then only members that are still
-in different groups against each other.  Candidates are verified on their
-whole texts.
+in turns.  At first each member meets only the list's first set, then only its
+neighbour in an order that changes, which gathers large groups of near copies at
+a linear cost.  At last all members that are still in different groups meet.
+Candidates are verified on their whole texts.
 """
 
 from __future__ import annotations
@@ -41,6 +41,7 @@ LIST_COST = 20
 COMMON_SHINGLES = 1 << 17
 BATCH_BYTES = 1 << 20
 STAR_MATCHES = 3
+NEIGHBOUR_TURNS = 2
 
 
 def distinct_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -204,6 +205,38 @@ def _similar_sizes(left: Column, right: Column) -> Column:
     return (100 * left >= PERCENT * right) & (100 * right >= PERCENT * left)
 
 
+def _enough(matches: Column, left: Column, right: Column) -> Column:
+    """Whether two sets of these sizes that share so many listed shingles can link.
+
+    Of the set whose list ends first in the common order, all listed shingles
+    were looked up in the other set.  Those not found there are missing from the
+    intersection, and a linked set may only miss so many.
+    """
+    def unlisted(size: Column) -> Column:
+        return F.ceil(PERCENT * size / 100) - 6 - F.floor(size / 25)
+
+    return (100 + PERCENT) * (matches + F.greatest(unlisted(left), unlisted(right))) >= PERCENT * (left + right)
+
+
+def _likely(met: DataFrame, other: str) -> DataFrame:
+    """Up to two candidates ``(a, b)`` a set: its best match and the smallest number of those it met."""
+    return (met.where(_similar_sizes(F.col("size"), F.col(f"{other}.size")))
+            .groupBy(F.col(f"{other}.node").alias("a"), F.col("node").alias("b")).count()
+            .where(F.col("count") >= STAR_MATCHES)
+            .groupBy("b").agg(F.array_distinct(F.array(
+                F.max_by("a", F.struct("count", "a")), F.min("a"))).alias("firsts"))
+            .select(F.explode("firsts").alias("a"), "b"))
+
+
+def _still_apart(lists: DataFrame, links: DataFrame) -> DataFrame:
+    """The lists whose members lie in different groups, and the group (``part``) of each member."""
+    one_list = Window.partitionBy("key")
+    grouped = lists.join(components(links), "node", "left").select(
+        "key", "node", "size", F.coalesce("component", "node").alias("part"))
+    return stored(grouped.withColumn("least", F.min("part").over(one_list)).withColumn(
+        "most", F.max("part").over(one_list)).where("least <> most").drop("least", "most"), "lists_apart")
+
+
 def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row.
 
@@ -239,27 +272,23 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     busy = lists.groupBy("node").count().where(F.col("count") >= STAR_MATCHES).select("node")
     texts = stored(rows.mapInArrow(_with_nodes, "node long, text string").join(busy, "node", "left_semi")
                    .dropDuplicates(["node"]), "candidate_texts")
-    stars = (lists.where("node <> first.node").where(_similar_sizes(F.col("size"), F.col("first.size")))
-             .groupBy(F.col("first.node").alias("a"), F.col("node").alias("b")).count()
-             .where(F.col("count") >= STAR_MATCHES))
-    # Two candidates a set are enough to gather a group: the best match and the smallest number.
-    stars = (stars.groupBy("b").agg(F.array_distinct(F.array(
-        F.max_by("a", F.struct("count", "a")), F.min("a"))).alias("firsts"))
-        .select(F.explode("firsts").alias("a"), "b"))
+    stars = _likely(lists.where("node <> first.node"), "first")
     links = stored(small_links.unionByName(verified(stars, texts)).distinct(), "links")
+    apart = _still_apart(lists, links)
+    for turn in range(NEIGHBOUR_TURNS):
+        order = Window.partitionBy("key").orderBy(F.xxhash64("node", F.lit(turn)))
+        beside = apart.withColumn("beside", F.lag(F.struct("node", "size", "part")).over(order))
+        found = verified(_likely(beside.where("part <> beside.part"), "beside"), texts)
+        links = stored(links.unionByName(found), "links")
+        apart = _still_apart(apart.drop("part"), links)
 
     # What is left: members of one list that no link has brought together yet.
-    grouped = lists.join(components(links), "node", "left").select(
-        "key", "node", "size", F.coalesce("component", "node").alias("part"))
-    one_list = Window.partitionBy("key")
-    apart = stored(grouped.withColumn("least", F.min("part").over(one_list)).withColumn(
-        "most", F.max("part").over(one_list)).where("least <> most").drop("least", "most"), "lists_apart")
     left, right = apart.alias("l"), apart.alias("r")
     pairs = (left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.part") < F.col("r.part"))
                        & _similar_sizes(F.col("l.size"), F.col("r.size")))
              .groupBy(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
-             .agg(F.count("*").alias("matches"), F.first(F.least("l.size", "r.size")).alias("size"))
-             .where(F.col("matches") >= 6 + F.floor(F.col("size") / 25)).select("a", "b"))
+             .agg(F.count("*").alias("matches"), F.first("l.size").alias("left"), F.first("r.size").alias("right"))
+             .where(_enough(F.col("matches"), F.col("left"), F.col("right"))).select("a", "b"))
     found = components(links.unionByName(verified(pairs, texts)))
 
     named = sets.join(found, "node", "left").withColumn("part", F.coalesce("component", "node"))

@@ -1,14 +1,17 @@
 """Exact copies, near copies, repeated passages and repeated lines against brute force."""
 
 import hashlib
+import random
 import re
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from streamtally.llm.components import components
 from streamtally.llm.exact import exact_duplicates
-from streamtally.llm.jaccard import similar_groups
+from streamtally.llm.jaccard import KeyMaker, _enough, distinct_sets, listed, similar_groups
 from streamtally.llm.lines import FANOUT, LineRuns, dedupe_lines, long_lines
 from streamtally.llm.repeats import remove_repeats
 from tests.llm import rows
@@ -61,6 +64,31 @@ def test_similar_groups(spark):
     assert [r.component_id for r in similar_groups(rows.odd(spark)).where("doc_id = 7").collect()] == [7, 7]
 
 
+def test_similar_groups_of_many_variants(spark):
+    # Made-up texts: edits of one original, so that many pairs lie close to the limit on either side.
+    draw = random.Random(5)
+    texts = {}
+    for i in range(150):
+        words = [f"w{n}" for n in range(draw.choice([30, 110, 125]))]
+        for _ in range(draw.randint(0, 3 if len(words) > 30 else 1)):
+            words[draw.randrange(len(words))] = f"edit{draw.randrange(10 ** 6)}"
+        texts[i] = " ".join(words)
+    sets = {i: shingles(t) for i, t in texts.items()}
+    linked = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    want = smallest_reachable(sets, linked)
+    got = similar_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == want
+
+    # Every pair that links passes the filter by sizes and listed shingles.
+    maker = KeyMaker(9, np.zeros(0, np.uint64))
+    hashed = [s for s in distinct_sets(pa.array(texts.values())) if len(s) > 9]
+    lists = [set(maker.first(s, listed(len(s))).tolist()) for s in hashed]
+    rows = [(len(lists[a] & lists[b]), len(hashed[a]), len(hashed[b])) for a in range(len(lists)) for b in range(a)
+            if 100 * len(np.intersect1d(hashed[a], hashed[b])) >= 80 * len(np.union1d(hashed[a], hashed[b]))]
+    pairs = spark.createDataFrame(rows, "m long, a int, b int")
+    assert rows and pairs.where(~_enough(pairs.m, pairs.a, pairs.b)).count() == 0
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(1, 40) if i % 13] + [(90, 70), (70, 80), (5, 5)]
     found = components(spark.createDataFrame(edges, "a long, b long")).collect()
