@@ -3,7 +3,7 @@
     spark-submit --py-files streamtally.zip streamtally/__main__.py daily_course_clicks /data/tables /data/out/daily
     python -m streamtally --list
 
-The result is written as Parquet to the output path (replacing it).
+The result is written as Parquet to the output path, which must not exist yet.
 Streaming jobs run their stream over the stored records to the end first;
 their checkpoints and sink tables go under ``spark.checkpoint.dir``.
 """
@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a known job, a tables folder and an output path")
     from streamtally.session import build_session
     spark = build_session(f"streamtally-{args.job}")
-    registry[args.job](spark, args.folder).write.mode("overwrite").parquet(args.output)
+    registry[args.job](spark, args.folder).write.parquet(args.output)
     return 0
 
 

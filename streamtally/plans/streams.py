@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from streamtally.functions.timeparts import arrival_batch_no
 from streamtally.operators import access, clicks, events
 from streamtally.session import new_run_folder
-from streamtally.sinks.tables import overwrite_partitions
+from streamtally.sinks.tables import overwrite_partitions, read_written
 from streamtally.sources.tables import read_table, stream_table
 from streamtally.sources.topics import recorded_topic
 from streamtally.streaming import blacklist as blacklist_stream
@@ -101,6 +101,9 @@ CLEAN_CLICK_SCHEMA = ("topic STRING, kafka_partition INT, kafka_offset BIGINT, i
 def write_clean_click_table(records: DataFrame, table_path: str, rejects_path: str) -> None:
     """Batch job: clean clicks by day, rejects apart; reruns replace only their days.
 
+    Most rejected lines have no readable log day.  They are therefore added
+    once per record: a rerun adds those that the rejects table lacks.
+
     Rows are rebalanced by day before the write: adaptive execution packs
     each day into as few files as the target partition size allows and
     splits a day that holds a large share of the rows over several tasks,
@@ -109,7 +112,8 @@ def write_clean_click_table(records: DataFrame, table_path: str, rejects_path: s
     table = clicks.clean_click_table(records).hint("rebalance", "day")
     overwrite_partitions(table, table_path, ["day"])
     rejects = access.access_log_rejects(records)
-    rejects.write.mode("overwrite").parquet(rejects_path)
+    known = read_written(records.sparkSession, rejects_path, rejects.schema).select(*access.RECORD_COORDINATES)
+    rejects.join(known, access.RECORD_COORDINATES, "left_anti").write.mode("append").parquet(rejects_path)
 
 
 def read_clean_click_table(spark: SparkSession, table_path: str) -> DataFrame:

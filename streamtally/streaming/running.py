@@ -3,32 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from streamtally.operators.words import words_of
-from streamtally.sinks.tables import read_written, write_batch
+from streamtally.operators.words import running_word_totals, word_count_per_batch
+from streamtally.sinks.tables import latest_per_key, read_written, write_batch
 from streamtally.streaming.runner import start
-from streamtally.streaming.state import update_state_by_key
 
 
 def start_running_totals_by_batch(lines: DataFrame, out_folder: str, checkpoint: str,
                                   trigger: str | None = "available_now"):
-    """After each batch, the running total of every word that occurred in it.
+    """Keep the count of each word in each recorded batch in checkpointed state.
 
-    Per-word state is kept by :func:`update_state_by_key` and folded in
-    batch-number order; results are written per micro-batch to
-    ``out_folder/totals``.
+    A streaming aggregation in update mode: a recorded batch may arrive in
+    several micro-batches and in any order.  Changed counts are written per
+    micro-batch; :func:`read_totals_by_batch` adds them up.
     """
-    tokens = words_of(lines, ["batch_no"]).withColumn("n", F.lit(1).cast("bigint"))
-    totals = update_state_by_key(tokens, "word", "n", order_col="batch_no")
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_folder}/totals", batch_id)
+        write_batch(batch, f"{out_folder}/counts", batch_id)
 
-    return start(totals.writeStream.foreachBatch(write), checkpoint, trigger)
+    counts = word_count_per_batch(lines)
+    return start(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
 
 def read_totals_by_batch(spark: SparkSession, out_folder: str) -> DataFrame:
-    rows = read_written(spark, f"{out_folder}/totals",
-                        "batch_no BIGINT, word STRING, total BIGINT, batch_id BIGINT")
-    return rows.select("batch_no", "word", "total")
+    """After each recorded batch, the running total of every word that occurred in it."""
+    updates = read_written(spark, f"{out_folder}/counts",
+                           "batch_no BIGINT, word STRING, word_count BIGINT, batch_id BIGINT")
+    return running_word_totals(latest_per_key(updates, ["batch_no", "word"], "batch_id", ["word_count"]))

@@ -7,19 +7,17 @@ and returning None removes the key.  It runs on Spark's state store through
 ``applyInPandasWithState``: keys are hash-partitioned across tasks, state is
 checkpointed, and only keys with new rows are visited.
 
-Values are summed per key (and ordering value) inside each input task
-before the shuffle to the state operator (a map-side combine), and arrive
-there in Arrow chunks, so a key holding a large share of the rows costs one
-row per task and batch and is never gathered raw in one pandas frame.  The
-update function therefore sees partial sums, which is exact for additive
-updates such as running counts.
+The update function gets every value of the key.  Where values may be combined
+before (sums, greatest values), name the way in ``combine``: each input task
+then sends one row per key (and ordering value) and Arrow batch, so a key
+holding a large share of the rows is never gathered raw.  The default running
+sum does so.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -29,11 +27,12 @@ Update = Callable[[list[int], "int | None"], "int | None"]
 
 def update_state_by_key(stream: DataFrame, key_col: str, value_col: str,
                         update: Update | None = None, order_col: str | None = None,
-                        state_col: str = "total") -> DataFrame:
+                        state_col: str = "total", combine: str | None = None) -> DataFrame:
     """Fold each key's new values into its state; emit the updated state.
 
     ``update`` defaults to a running sum (previous total plus the new
-    values).  Without ``order_col`` one row ``(key, state)`` is emitted per
+    values).  ``combine`` names a pandas aggregation ("sum", "max", ...) that may
+    be applied to a key's values before they reach ``update``.  Without ``order_col`` one row ``(key, state)`` is emitted per
     key and micro-batch.  With ``order_col`` (for example a recorded batch
     number) values are folded in ascending order of that column and one row
     ``(order, key, state)`` is emitted per order value, so a replay that
@@ -41,18 +40,20 @@ def update_state_by_key(stream: DataFrame, key_col: str, value_col: str,
     state after each of them.
 
     The function shipped to the executors defines its helpers inside it, so
-    it needs only numpy and pandas there (not this package).
+    it needs only pandas there (not this package).
     """
     group_cols = [key_col] + ([order_col] if order_col else [])
     narrow = stream.select(*group_cols, value_col)
     narrow_schema = ", ".join(f"{c} {t}" for c, t in narrow.dtypes)
 
-    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    early = combine or (None if update else "sum")
+
+    def combined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # map-side combine: one row per key (and order) per Arrow batch
         for frame in batches:
-            yield frame.groupby(group_cols, sort=False, dropna=False)[value_col].sum().reset_index()
+            yield frame.groupby(group_cols, sort=False, dropna=False)[value_col].agg(early).reset_index()
 
-    stream = narrow.mapInPandas(combine, narrow_schema)
+    stream = narrow.mapInPandas(combined, narrow_schema) if early else narrow
     key_type = dict(stream.dtypes)[key_col]
     fields = [f"{key_col} {key_type}", f"{state_col} BIGINT"]
     if order_col:
@@ -65,23 +66,12 @@ def update_state_by_key(stream: DataFrame, key_col: str, value_col: str,
 
     fold_values = update or running_sum
 
-    def sum_by(keys, values):
-        # distinct keys (ascending) and the integer sum of values for each
-        order = np.argsort(keys, kind="stable")
-        keys, values = keys[order], values[order]
-        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-        return keys[starts], np.add.reduceat(values, starts)
-
     def fold(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         partials: dict = {}
         for frame in frames:
-            values = frame[value_col].to_numpy()
-            if order_col:
-                orders, sums = sum_by(frame[order_col].to_numpy(), values)
-                for order, total in zip(orders.tolist(), sums.tolist()):
-                    partials.setdefault(order, []).append(total)
-            else:
-                partials.setdefault(None, []).append(int(values.sum()))
+            orders = frame[order_col].tolist() if order_col else [None] * len(frame)
+            for order, value in zip(orders, frame[value_col].tolist()):
+                partials.setdefault(order, []).append(value)
         previous = int(state.get[0]) if state.exists else None
         out_orders, out_states = [], []
         for order in sorted(partials, key=lambda o: (o is None, o)):

@@ -85,12 +85,13 @@ def test_clean_click_table_rewrites_only_days_it_holds(spark, scratch):
     assert sorted(tuple(r) for r in streams.read_clean_click_table(spark, table).collect()) == first
     # rerun on the 3rd only, where the record now holds another course
     redo = spark.createDataFrame(
-        [record(1, "2026-03-03 10:00:01", a("1.1.1.2", "2026-03-03 10:00:00", "/class/9.html"))],
+        [record(1, "2026-03-03 10:00:01", a("1.1.1.2", "2026-03-03 10:00:00", "/class/9.html")),
+         record(3, "2026-03-03 10:00:03", b"another bad line")],
         RECORD_SCHEMA)
-    streams.write_clean_click_table(redo, table, f"{scratch}/rejects2")
+    streams.write_clean_click_table(redo, table, rejects)
     got = {(r.day, r.course_id) for r in streams.read_clean_click_table(spark, table).collect()}
     assert got == {("20260302", 1), ("20260303", 9)}
-    assert [r.reason for r in spark.read.parquet(rejects).collect()] == ["fields"]
+    assert sorted(r.kafka_offset for r in spark.read.parquet(rejects).collect()) == [2, 3]
 
 
 def test_console_preview_is_bounded_and_true(spark):

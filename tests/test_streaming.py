@@ -178,6 +178,29 @@ def test_running_totals_by_batch_in_one_micro_batch_and_after_restart(spark, scr
     assert got == {(0, "a", 2), (0, "b", 1), (1, "b", 2), (1, "c", 1), (2, "a", 3)}
 
 
+def test_running_totals_of_split_and_late_batches(spark, scratch):
+    batches = _word_batches()
+    landing, out, checkpoint = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    for number, rows in enumerate([batches[2], batches[0], batches[1], batches[0]]):
+        land(spark, rows, "text_lines", landing, f"words{number}")
+        run_to_end(running.start_running_totals_by_batch(
+            stream_landed(spark, landing, "text_lines"), out, checkpoint))
+    got = sorted(tuple(r) for r in running.read_totals_by_batch(spark, out).collect())
+    assert got == [(0, "a", 4), (0, "b", 2), (1, "b", 3), (1, "c", 1), (2, "a", 5)]
+
+
+def test_state_function_gets_each_value(spark, scratch):
+    def count_and_greatest(values, previous):
+        return max(values) * 10 + len(values) + (previous or 0)
+
+    landing = f"{scratch}/landing"
+    spark.createDataFrame([("k", 3), ("k", 5), ("k", 4), ("m", 1)], "k string, v long").coalesce(1).write.parquet(landing)
+    stream = spark.readStream.schema("k string, v long").parquet(landing)
+    state = update_state_by_key(stream, "k", "v", count_and_greatest)
+    run_to_end(shipping.start_append(state, f"{scratch}/out", f"{scratch}/ckpt"))
+    assert {tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect()} == {("k", 53), ("m", 11)}
+
+
 def test_update_state_by_key_can_remove_keys(spark, scratch):
     landing = f"{scratch}/landing"
     lines = [[text_line(1, 0, "a a")], [text_line(2, 1, "a b")], [text_line(3, 2, "a")]]
