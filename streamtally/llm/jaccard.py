@@ -12,10 +12,10 @@ method of Deng, Tao and Li):
 
 The size at which one way takes over is chosen by the cost of both on the sizes
 at hand.  Equal sets are joined before anything else.  Lists are then searched
-in turns.  At first each member meets only the list's first set, then only its
-neighbour in an order that changes, which gathers large groups of near copies at
-a linear cost.  At last all members that are still in different groups meet.
-Candidates are verified on their whole texts.
+in turns.  At first each member meets only the list's first set.  Where members
+are still in different groups, short sketches of the sets then tell which of them
+can link at all: first each member's nearest partner is tried, then all that are
+left.  Candidates are verified on their whole texts.
 """
 
 from __future__ import annotations
@@ -41,7 +41,8 @@ LIST_COST = 20
 COMMON_SHINGLES = 1 << 17
 BATCH_BYTES = 1 << 20
 STAR_MATCHES = 3
-NEIGHBOUR_TURNS = 2
+SKETCH_BITS = 2048
+BLOCK_MEMBERS = 2048
 
 
 def distinct_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -178,9 +179,15 @@ class KeyMaker:
 def _with_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen: set[int] = set()
     for batch in batches:
-        nodes = [node_of(shingles) for shingles in distinct_sets(batch["text"])]
-        first = [i for i, node in enumerate(nodes) if node and not (node in seen or seen.add(node))]
-        yield pa.record_batch({"node": pa.array([nodes[i] for i in first], pa.int64()),
+        first, nodes, bits = [], [], []
+        for i, shingles in enumerate(distinct_sets(batch["text"])):
+            node = node_of(shingles)
+            if node and node not in seen:
+                seen.add(node)
+                first.append(i)
+                nodes.append(node)
+                bits.append(sketch(shingles))
+        yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "bits": pa.array(bits, pa.binary()),
                                "text": batch["text"].take(pa.array(first, pa.int64()))})
 
 
@@ -205,23 +212,89 @@ def _similar_sizes(left: Column, right: Column) -> Column:
     return (100 * left >= PERCENT * right) & (100 * right >= PERCENT * left)
 
 
-def _enough(matches: Column, left: Column, right: Column) -> Column:
-    """Whether two sets of these sizes that share so many listed shingles can link.
+def sketch(shingles: np.ndarray) -> bytes:
+    """Bits that are set where an odd number of shingles fall.
 
-    Of the set whose list ends first in the common order, all listed shingles
-    were looked up in the other set.  Those not found there are missing from the
-    intersection, and a linked set may only miss so many.
+    Two sets differ in at least as many shingles as their sketches do in bits.
     """
-    def unlisted(size: Column) -> Column:
-        return F.ceil(PERCENT * size / 100) - 6 - F.floor(size / 25)
+    bits = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(bits.astype(np.uint8)).tobytes()
+
+
+def room_to_differ(left: np.ndarray, right: np.ndarray, left_size: np.ndarray, right_size: np.ndarray) -> np.ndarray:
+    """How many more shingles each two sets may differ in before they can't link; negative if they can't."""
+    differ = np.zeros((len(left), len(right)), np.int64)
+    for word in range(left.shape[1]):
+        differ += np.bitwise_count(left[:, word, None] ^ right[None, :, word])
+    return (100 - PERCENT) * (left_size[:, None] + right_size[None, :]) // (100 + PERCENT) - differ
 
-    return (100 + PERCENT) * (matches + F.greatest(unlisted(left), unlisted(right))) >= PERCENT * (left + right)
 
+def _partners(nearest: bool):
+    """A function that compares the members of each block of a list, which come in order.
 
-def _likely(met: DataFrame, other: str) -> DataFrame:
+    It gives pairs ``(a, b)`` of sets of different groups that can link, and by
+    how much (``room``): for each set its nearest partner or all of them.
+    """
+    def compare(run: pa.Table) -> Iterator[pa.RecordBatch]:
+        node, size, part, side = (run[name].to_numpy() for name in ("node", "size", "part", "side"))
+        bits = np.frombuffer(b"".join(run["bits"].to_pylist()), np.uint64).reshape(len(node), -1)
+        across = run["block"][0].as_py() != run["other"][0].as_py()
+        for rows in np.array_split(np.arange(len(node)), len(node) // 256 + 1):
+            room = room_to_differ(bits[rows], bits, size[rows], size)
+            room[part[rows, None] == part[None, :]] = -1
+            if across:
+                room[side[rows, None] == side[None, :]] = -1
+            if nearest:
+                left, right = np.arange(len(rows)), room.argmax(axis=1)
+                left, right = left[room[left, right] >= 0], right[room[left, right] >= 0]
+            else:
+                left, right = np.nonzero((room >= 0) & (node[rows, None] < node[None, :]))
+            yield pa.record_batch({"a": node[rows[left]], "b": node[right], "room": room[left, right]})
+
+    def partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            new = np.zeros(len(batch), bool)
+            for name in ("key", "block", "other"):
+                value = batch[name].to_numpy()
+                new[1:] |= value[1:] != value[:-1]
+                new[:1] |= bool(held) and held[-1][name][-1].as_py() != value[0]
+            cuts = [0, *np.flatnonzero(new).tolist(), len(batch)]
+            for start, end in zip(cuts, cuts[1:]):
+                if start in cuts[1:-1] and held:
+                    yield from compare(pa.Table.from_batches(held))
+                    held = []
+                if end > start:
+                    held.append(batch.slice(start, end - start))
+        if held:
+            yield from compare(pa.Table.from_batches(held))
+
+    return partners
+
+
+def _candidates(apart: DataFrame, sketches: DataFrame, nearest: bool) -> DataFrame:
+    """Pairs ``(a, b)`` of different groups that meet in a list and whose sketches allow a link.
+
+    Long lists are cut into blocks, and every two blocks meet in a task of their own.
+    """
+    blocks = F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int")
+    side = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    dealt = (apart.withColumn("blocks", blocks).withColumn("side", side)
+             .withColumn("meets", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("key", F.least("side", "meets").alias("block"), F.greatest("side", "meets").alias("other"),
+                     "side", "node", "size", "part"))
+    found = (dealt.join(sketches, "node").repartition("key", "block", "other")
+             .sortWithinPartitions("key", "block", "other")
+             .mapInArrow(_partners(nearest), "a long, b long, room long"))
+    if nearest:
+        return found.groupBy("a").agg(F.max_by("b", F.struct("room", "b")).alias("b"))
+    return found.select("a", "b").distinct()
+
+
+def _likely(met: DataFrame) -> DataFrame:
     """Up to two candidates ``(a, b)`` a set: its best match and the smallest number of those it met."""
-    return (met.where(_similar_sizes(F.col("size"), F.col(f"{other}.size")))
-            .groupBy(F.col(f"{other}.node").alias("a"), F.col("node").alias("b")).count()
+    return (met.where(_similar_sizes(F.col("size"), F.col("first.size")))
+            .groupBy(F.col("first.node").alias("a"), F.col("node").alias("b")).count()
             .where(F.col("count") >= STAR_MATCHES)
             .groupBy("b").agg(F.array_distinct(F.array(
                 F.max_by("a", F.struct("count", "a")), F.min("a"))).alias("firsts"))
@@ -229,12 +302,13 @@ def _likely(met: DataFrame, other: str) -> DataFrame:
 
 
 def _still_apart(lists: DataFrame, links: DataFrame) -> DataFrame:
-    """The lists whose members lie in different groups, and the group (``part``) of each member."""
+    """The lists whose members lie in different groups, their length and the group (``part``) of each member."""
     one_list = Window.partitionBy("key")
     grouped = lists.join(components(links), "node", "left").select(
         "key", "node", "size", F.coalesce("component", "node").alias("part"))
-    return stored(grouped.withColumn("least", F.min("part").over(one_list)).withColumn(
-        "most", F.max("part").over(one_list)).where("least <> most").drop("least", "most"), "lists_apart")
+    return stored(grouped.withColumn("least", F.min("part").over(one_list))
+                  .withColumn("most", F.max("part").over(one_list)).withColumn("members", F.count("*").over(one_list))
+                  .where("least <> most").drop("least", "most"), "lists_apart")
 
 
 def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -270,26 +344,16 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     lists = met.where("shared = 0")
     busy = lists.groupBy("node").count().where(F.col("count") >= STAR_MATCHES).select("node")
-    texts = stored(rows.mapInArrow(_with_nodes, "node long, text string").join(busy, "node", "left_semi")
+    texts = stored(rows.mapInArrow(_with_nodes, "node long, bits binary, text string").join(busy, "node", "left_semi")
                    .dropDuplicates(["node"]), "candidate_texts")
-    stars = _likely(lists.where("node <> first.node"), "first")
+    stars = _likely(lists.where("node <> first.node"))
     links = stored(small_links.unionByName(verified(stars, texts)).distinct(), "links")
-    apart = _still_apart(lists, links)
-    for turn in range(NEIGHBOUR_TURNS):
-        order = Window.partitionBy("key").orderBy(F.xxhash64("node", F.lit(turn)))
-        beside = apart.withColumn("beside", F.lag(F.struct("node", "size", "part")).over(order))
-        found = verified(_likely(beside.where("part <> beside.part"), "beside"), texts)
+    sketches = texts.select("node", "bits")
+    for nearest in (True, False):
+        apart = _still_apart(lists, links)
+        found = verified(_candidates(apart, sketches, nearest), texts)
         links = stored(links.unionByName(found), "links")
-        apart = _still_apart(apart.drop("part"), links)
-
-    # What is left: members of one list that no link has brought together yet.
-    left, right = apart.alias("l"), apart.alias("r")
-    pairs = (left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.part") < F.col("r.part"))
-                       & _similar_sizes(F.col("l.size"), F.col("r.size")))
-             .groupBy(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
-             .agg(F.count("*").alias("matches"), F.first("l.size").alias("left"), F.first("r.size").alias("right"))
-             .where(_enough(F.col("matches"), F.col("left"), F.col("right"))).select("a", "b"))
-    found = components(links.unionByName(verified(pairs, texts)))
+    found = components(links)
 
     named = sets.join(found, "node", "left").withColumn("part", F.coalesce("component", "node"))
     groups = (named.where("size > 0").groupBy("part").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))

@@ -9,9 +9,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from streamtally.llm import jaccard
 from streamtally.llm.components import components
 from streamtally.llm.exact import exact_duplicates
-from streamtally.llm.jaccard import KeyMaker, _enough, distinct_sets, listed, similar_groups
+from streamtally.llm.jaccard import (
+    KeyMaker,
+    distinct_sets,
+    least_matches,
+    listed,
+    room_to_differ,
+    similar_groups,
+    sketch,
+)
 from streamtally.llm.lines import FANOUT, LineRuns, dedupe_lines, long_lines
 from streamtally.llm.repeats import remove_repeats
 from tests.llm import rows
@@ -64,7 +73,7 @@ def test_similar_groups(spark):
     assert [r.component_id for r in similar_groups(rows.odd(spark)).where("doc_id = 7").collect()] == [7, 7]
 
 
-def test_similar_groups_of_many_variants(spark):
+def test_similar_groups_of_many_variants(spark, monkeypatch):
     # Made-up texts: edits of one original, so that many pairs lie close to the limit on either side.
     draw = random.Random(5)
     texts = {}
@@ -78,15 +87,21 @@ def test_similar_groups_of_many_variants(spark):
     want = smallest_reachable(sets, linked)
     got = similar_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
     assert {r.doc_id: r.component_id for r in got} == want
+    monkeypatch.setattr(jaccard, "BLOCK_MEMBERS", 20)  # lists in several blocks
+    got = similar_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == want
 
-    # Every pair that links passes the filter by sizes and listed shingles.
+    # Every pair that links meets in enough lists and is let through by its sketches.
     maker = KeyMaker(9, np.zeros(0, np.uint64))
     hashed = [s for s in distinct_sets(pa.array(texts.values())) if len(s) > 9]
     lists = [set(maker.first(s, listed(len(s))).tolist()) for s in hashed]
-    rows = [(len(lists[a] & lists[b]), len(hashed[a]), len(hashed[b])) for a in range(len(lists)) for b in range(a)
-            if 100 * len(np.intersect1d(hashed[a], hashed[b])) >= 80 * len(np.union1d(hashed[a], hashed[b]))]
-    pairs = spark.createDataFrame(rows, "m long, a int, b int")
-    assert rows and pairs.where(~_enough(pairs.m, pairs.a, pairs.b)).count() == 0
+    bits = np.frombuffer(b"".join(map(sketch, hashed)), np.uint64).reshape(len(hashed), -1)
+    sizes = np.array([len(s) for s in hashed])
+    room = room_to_differ(bits, bits, sizes, sizes)
+    pairs = [(a, b) for a in range(len(lists)) for b in range(a)
+             if 100 * len(np.intersect1d(hashed[a], hashed[b])) >= 80 * len(np.union1d(hashed[a], hashed[b]))]
+    assert pairs and all(room[a, b] >= 0 for a, b in pairs)
+    assert all(len(lists[a] & lists[b]) >= least_matches(min(sizes[a], sizes[b])) for a, b in pairs)
 
 
 def test_components(spark):
