@@ -221,53 +221,63 @@ def sketch(shingles: np.ndarray) -> bytes:
     return np.packbits(bits.astype(np.uint8)).tobytes()
 
 
-def room_to_differ(left: np.ndarray, right: np.ndarray, left_size: np.ndarray, right_size: np.ndarray) -> np.ndarray:
-    """How many more shingles each two sets may differ in before they can't link; negative if they can't."""
-    differ = np.zeros((len(left), len(right)), np.int64)
-    for word in range(left.shape[1]):
-        differ += np.bitwise_count(left[:, word, None] ^ right[None, :, word])
-    return (100 - PERCENT) * (left_size[:, None] + right_size[None, :]) // (100 + PERCENT) - differ
+def room_to_differ(left: np.ndarray, right: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """In how many more shingles pairs of sets may differ and still link; negative if they can't link.
+
+    ``left`` and ``right`` hold a pair's sketches, ``sizes`` the sum of its set sizes.
+    """
+    return (100 - PERCENT) * sizes // (100 + PERCENT) - np.bitwise_count(left ^ right).sum(axis=1, dtype=np.int64)
+
+
+def _compared(run: pa.Table, ends: np.ndarray, nearest: bool) -> Iterator[pa.RecordBatch]:
+    """Pairs within the blocks of ``run``; ``ends`` has the end of each row's block."""
+    node, size, part, side = (run[name].to_numpy() for name in ("node", "size", "part", "side"))
+    across = run["block"].to_numpy() != run["other"].to_numpy()
+    bits = np.frombuffer(b"".join(run["bits"].to_pylist()), np.uint64).reshape(len(node), -1)
+    best, most = np.zeros(len(node), np.int64), np.full(len(node), -1)
+    left, step = np.arange(len(node)), 1
+    while len(left := left[left + step < ends[left]]):  # each row with the one ``step`` places on
+        right = left + step
+        fits = ((part[left] != part[right]) & ~(across[left] & (side[left] == side[right]))
+                & (100 * np.minimum(size[left], size[right]) >= PERCENT * np.maximum(size[left], size[right])))
+        a, b = left[fits], right[fits]
+        room = room_to_differ(bits[a], bits[b], size[a] + size[b])
+        a, b, room = a[room >= 0], b[room >= 0], room[room >= 0]
+        if nearest:
+            for one, two in ((a, b), (b, a)):
+                better = room > most[one]
+                best[one[better]], most[one[better]] = node[two[better]], room[better]
+        elif len(a):
+            yield _pairs(np.minimum(node[a], node[b]), np.maximum(node[a], node[b]), room)
+        step += 1
+    if nearest:
+        yield _pairs(node[most >= 0], best[most >= 0], most[most >= 0])
+
+
+def _pairs(a: np.ndarray, b: np.ndarray, room: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"a": a, "b": b, "room": room})
 
 
 def _partners(nearest: bool):
     """A function that compares the members of each block of a list, which come in order.
 
-    It gives pairs ``(a, b)`` of sets of different groups that can link, and by
-    how much (``room``): for each set its nearest partner or all of them.
+    It gives pairs ``(a, b)`` of sets of different groups that can link, and their
+    ``room``: for each set its nearest partner, or all pairs.
     """
-    def compare(run: pa.Table) -> Iterator[pa.RecordBatch]:
-        node, size, part, side = (run[name].to_numpy() for name in ("node", "size", "part", "side"))
-        bits = np.frombuffer(b"".join(run["bits"].to_pylist()), np.uint64).reshape(len(node), -1)
-        across = run["block"][0].as_py() != run["other"][0].as_py()
-        for rows in np.array_split(np.arange(len(node)), len(node) // 256 + 1):
-            room = room_to_differ(bits[rows], bits, size[rows], size)
-            room[part[rows, None] == part[None, :]] = -1
-            if across:
-                room[side[rows, None] == side[None, :]] = -1
-            if nearest:
-                left, right = np.arange(len(rows)), room.argmax(axis=1)
-                left, right = left[room[left, right] >= 0], right[room[left, right] >= 0]
-            else:
-                left, right = np.nonzero((room >= 0) & (node[rows, None] < node[None, :]))
-            yield pa.record_batch({"a": node[rows[left]], "b": node[right], "room": room[left, right]})
-
     def partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
+        held: list[pa.RecordBatch] = []  # rows of a block that may go on in the next batch
         for batch in batches:
-            new = np.zeros(len(batch), bool)
-            for name in ("key", "block", "other"):
-                value = batch[name].to_numpy()
-                new[1:] |= value[1:] != value[:-1]
-                new[:1] |= bool(held) and held[-1][name][-1].as_py() != value[0]
-            cuts = [0, *np.flatnonzero(new).tolist(), len(batch)]
-            for start, end in zip(cuts, cuts[1:]):
-                if start in cuts[1:-1] and held:
-                    yield from compare(pa.Table.from_batches(held))
-                    held = []
-                if end > start:
-                    held.append(batch.slice(start, end - start))
+            held.append(batch)
+            run = pa.Table.from_batches(held)
+            names = [run[name].to_numpy() for name in ("key", "block", "other")]
+            cuts = np.flatnonzero(np.any([value[1:] != value[:-1] for value in names], axis=0)) + 1
+            if len(cuts):
+                done = int(cuts[-1])
+                yield from _compared(run.slice(0, done), cuts[np.searchsorted(cuts, np.arange(done), "right")], nearest)
+                held = run.slice(done).to_batches()
         if held:
-            yield from compare(pa.Table.from_batches(held))
+            run = pa.Table.from_batches(held)
+            yield from _compared(run, np.full(len(run), len(run)), nearest)
 
     return partners
 

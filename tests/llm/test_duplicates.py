@@ -97,10 +97,10 @@ def test_similar_groups_of_many_variants(spark, monkeypatch):
     lists = [set(maker.first(s, listed(len(s))).tolist()) for s in hashed]
     bits = np.frombuffer(b"".join(map(sketch, hashed)), np.uint64).reshape(len(hashed), -1)
     sizes = np.array([len(s) for s in hashed])
-    room = room_to_differ(bits, bits, sizes, sizes)
     pairs = [(a, b) for a in range(len(lists)) for b in range(a)
              if 100 * len(np.intersect1d(hashed[a], hashed[b])) >= 80 * len(np.union1d(hashed[a], hashed[b]))]
-    assert pairs and all(room[a, b] >= 0 for a, b in pairs)
+    left, right = np.array(pairs).T
+    assert (room_to_differ(bits[left], bits[right], sizes[left] + sizes[right]) >= 0).all()
     assert all(len(lists[a] & lists[b]) >= least_matches(min(sizes[a], sizes[b])) for a, b in pairs)
 
 
