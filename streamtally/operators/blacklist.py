@@ -3,7 +3,7 @@
 A record ``yyyyMMdd,name[,...]`` is keyed by its second field and dropped
 when that name is on a static blocklist, matched exactly.  The blocklist is
 deduplicated first, so a name listed twice never multiplies a record, and
-it is broadcast only after its size has been checked.
+Spark broadcasts it where its size in bytes allows.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import second_field
-from streamtally.operators.joins import checked_broadcast
 
 
 def key_lines(lines: DataFrame) -> DataFrame:
@@ -26,20 +25,18 @@ def blocked_set(blocked_names: DataFrame) -> DataFrame:
         .withColumn("blocked", F.lit(True))
 
 
-def mark_blocked(keyed: DataFrame, blocked_names: DataFrame,
-                 max_broadcast_rows: int | None = None) -> DataFrame:
+def mark_blocked(keyed: DataFrame, blocked_names: DataFrame) -> DataFrame:
     """Left join well-formed keyed records to the blocklist.
 
     ``blocked`` is true for a listed name and NULL otherwise.
     """
-    names = checked_broadcast(blocked_set(blocked_names), max_broadcast_rows)
+    names = blocked_set(blocked_names)
     return keyed.where(F.col("name").isNotNull()).join(names, "name", "left")
 
 
-def kept_lines(keyed: DataFrame, blocked_names: DataFrame,
-               max_broadcast_rows: int | None = None) -> DataFrame:
+def kept_lines(keyed: DataFrame, blocked_names: DataFrame) -> DataFrame:
     """Well-formed records whose name is not blocked (an anti join)."""
-    names = checked_broadcast(blocked_set(blocked_names).select("name"), max_broadcast_rows)
+    names = blocked_set(blocked_names).select("name")
     return keyed.where(F.col("name").isNotNull()).join(names, "name", "left_anti")
 
 

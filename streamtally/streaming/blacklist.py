@@ -1,7 +1,7 @@
 """The blocklist stream job: drop records whose name is blocked.
 
-The blocklist is a static table joined to every micro-batch (broadcast
-after a size check).  Kept lines and malformed lines (no name field) are
+The blocklist is a static table joined to every micro-batch (Spark
+broadcasts it where its size allows).  Kept lines and malformed lines (no name field) are
 written per micro-batch to their own tables; a preview of the kept lines
 is printed.
 """
@@ -12,7 +12,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.operators import blacklist
-from streamtally.operators.joins import checked_broadcast
 from streamtally.sinks.console import print_batch
 from streamtally.sinks.tables import read_written, write_batch
 from streamtally.streaming.runner import start
@@ -23,7 +22,7 @@ LINE_SCHEMA = "line_id BIGINT, batch_no BIGINT, value STRING, batch_id BIGINT"
 def start_blacklist_filter(lines: DataFrame, blocked_names: DataFrame, out_folder: str,
                            checkpoint: str, trigger: str | None = "available_now",
                            print_preview: bool = True, num_rows: int = 10):
-    names = checked_broadcast(blacklist.blocked_set(blocked_names).select("name"))
+    names = blacklist.blocked_set(blocked_names).select("name")
     names = names.persist(StorageLevel.MEMORY_AND_DISK)
     keyed = blacklist.key_lines(lines)
 

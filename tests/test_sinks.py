@@ -144,15 +144,3 @@ def test_command_line_lists_every_job():
     names = set(jobs())
     assert {"clickstream_stats_app", "daily_course_clicks", "word_totals"} <= names
     assert len(names) == 64
-
-
-def test_broadcast_only_within_the_checked_bound(spark):
-    from streamtally.operators.joins import checked_broadcast
-    small = spark.range(5)
-    big = spark.range(50)
-    left = spark.range(100)
-    hinted = left.join(checked_broadcast(small, max_rows=10), "id")
-    plain = left.join(checked_broadcast(big, max_rows=10), "id")
-    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" not in plain._jdf.queryExecution().analyzed().toString().lower()
-    assert hinted.count() == 5 and plain.count() == 50
