@@ -43,11 +43,13 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    mixed = mixing.mix(mixing.sized_rows(spark, docs, folder)).where("copies > 0")
-    copies = mixed.groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return (docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(*COLUMNS))
+    """Documents as often as the mix of sources takes them.
+
+    Texts go through the mix with their rows, so each row has its own number of
+    copies, also where rows share an id or have none.
+    """
+    mixed = mixing.mix(mixing.sized_rows(spark, docs, folder, ("text", "lang", "n_chars"))).where("copies > 0")
+    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

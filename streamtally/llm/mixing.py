@@ -102,14 +102,17 @@ def mix(rows: DataFrame, targets_by: tuple[int, ...] = SOURCE_WEIGHTS, seed: int
             .drop("key", "bin", "epochs", "left", "end", "more"))
 
 
-def sized_rows(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Stored table of id, source, size and quality weight of each document."""
+def sized_rows(spark: SparkSession, docs: DataFrame, folder: str, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Stored table of id, source, size and quality weight of each document.
+
+    Columns named in ``carried`` go along with each row.
+    """
     labels = (spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").where("doc_id IS NOT NULL")
               .groupBy("doc_id").agg(F.max("quality").alias("label")))
     quality = F.coalesce(*[F.when(F.col("label") == k, F.lit(v)) for k, v in QUALITY.items()], F.lit(1.0))
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    return stored(sized.join(labels, "doc_id", "left").select("doc_id", "source", "size", quality.alias("quality")),
-                  "mixing")
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *carried)
+    return stored(sized.join(labels, "doc_id", "left").select(
+        "doc_id", "source", "size", quality.alias("quality"), *carried), "mixing")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
