@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.llm import jaccard, lines, mixing, tokens, toxicity
-from streamtally.llm.shared import documents
+from streamtally.llm.shared import documents, stored
 from streamtally.session import new_run_folder
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -36,10 +36,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    groups = jaccard.similar_groups(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*COLUMNS)
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Every row is a document of its own, also where rows share an id or have none.
+    Rows without an id stay only if no row of their group has one.
+    """
+    rows = stored(docs.select(*COLUMNS, F.xxhash64("text").alias("text_hash"),
+                              F.monotonically_increasing_id().alias("row_no")), "numbered_rows")
+    groups = jaccard.similar_groups(rows, "row_no").select(F.col("doc_id").alias("row_no"), "component_id")
+    followers = stored(groups.where("row_no <> component_id"), "near_duplicates")
+    members = followers.unionByName(followers.select(F.col("component_id").alias("row_no"), "component_id").distinct())
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "row_no")
+    kept = (rows.select("row_no", "doc_id", "text_hash").join(members, "row_no")
+            .groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_no"))
+    return rows.join(members.join(kept, "row_no", "left_anti"), "row_no", "left_anti").select(*COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

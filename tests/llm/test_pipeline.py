@@ -36,3 +36,15 @@ def test_whole_pipeline_keeps_rows_without_an_id(spark, scratch):
     table(spark, texts).write.parquet(f"{scratch}/documents.parquet")
     encoded = corpus_pipeline.run(spark, scratch)
     assert sorted(r.doc_id or 0 for r in encoded.collect()) == sorted(i or 0 for i, _ in texts)
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark, scratch):
+    first, second, third, unique = prose(100), prose(101), prose(102), prose(103)
+    texts = [(1, first), (2, first + " more"), (2, unique),  # one id, but only one of its texts is a copy
+             (5, second), (5, second), (6, second + " more"),  # the smallest id of a group, repeated
+             (None, third), (None, third), (None, third + " more"), (9, third),
+             (None, None), (None, None), (11, "")]  # texts without words are like nothing
+    left = corpus_pipeline.keep_one_of_similar(spark, table(spark, texts), scratch)
+    assert left.columns == corpus_pipeline.COLUMNS
+    want = [(1, first), (2, unique), (5, second), (9, third), (None, None), (None, None), (11, "")]
+    assert sorted((r.doc_id or 0, r.text or "") for r in left.collect()) == sorted((i or 0, t or "") for i, t in want)
