@@ -25,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm.shared import NO_ID, documents, order_bounds, partitions_of, range_of, slices_of
+from streamtally.llm.components import components
+from streamtally.llm.shared import NO_ID, documents, order_bounds, partitions_of, range_of, slices_of, stored
 
 SAMPLES = 32  # in each range of steps
 OCTAVES = 40
@@ -34,6 +35,7 @@ PERIOD = 1 << 12  # steps after which the shared random bits repeat
 CLASSES = 1 << 6  # characters are hashed into so many classes
 LIKE = 0.8
 BAND_SAMPLES = 8
+BLOCK_MEMBERS = 2048
 ANCHOR_BITS = 10  # a walk starts anew after about 2^10 characters
 LONGEST_WALK = 1 << 12
 PAD_STEPS = 256
@@ -172,31 +174,122 @@ def fingerprint_texts(df: DataFrame, text_col: str = "text") -> DataFrame:
     return df.withColumn("fingerprint", made(text_col))
 
 
+def _alike(left: pd.Series, right: pd.Series) -> pd.Series:
+    return pd.Series([likeness(a, b) for a, b in zip(left, right)], dtype=float)
+
+
+def _joining_links(like: float):
+    """A function that gives links enough to join all members of a block that are alike."""
+    reached = np.concatenate([[0.0], np.cumsum(WEIGHTS)])
+    least = like * (1 - 1 / 256) + 1 / 256  # the share of agreement at which likeness is ``like``
+
+    def links(block: pa.Table) -> pa.Table:
+        prints = block["print"].to_pylist()
+        order = np.argsort([len(x) for x in prints], kind="stable")
+        sizes = np.array([len(x) for x in prints])[order]
+        node, part, side = (block[name].to_numpy()[order] for name in ("node", "part", "side"))
+        part = part.copy()
+        across = block["block"][0].as_py() != block["other"][0].as_py()
+        table = np.zeros((len(order), sizes[-1]), np.uint8)
+        for row, at in enumerate(order):
+            table[row, :sizes[row]] = np.frombuffer(prints[at], np.uint8)
+        found = []
+        for i, size in enumerate(sizes):  # all that follow are at least as long
+            rest = slice(i + 1, np.searchsorted(reached[sizes], reached[size] / least, side="right"))
+            fits = part[rest] != part[i]
+            if across:
+                fits &= side[rest] != side[i]
+            others = np.flatnonzero(fits) + i + 1
+            agreed, stop = np.full(len(others), reached[size]), size
+            while stop and len(others):  # the last samples weigh most and rule out most
+                start = max(0, stop - 64)
+                agreed -= (table[others, start:stop] != table[i, start:stop]) @ WEIGHTS[start:stop]
+                able = agreed >= least * reached[sizes[others]]
+                others, agreed, stop = others[able], agreed[able], start
+            for j, same in zip(others, agreed):
+                if part[j] != part[i]:
+                    share = same / reached[sizes[j]]
+                    found.append((node[i], node[j], (share - 1 / 256) / (1 - 1 / 256)))
+                    part[part == part[j]] = part[i]
+        a, b, alike = zip(*found) if found else ((), (), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "likeness": pa.array(alike, pa.float64())})
+
+    return links
+
+
+def _node_links(prints: DataFrame, like: float) -> DataFrame:
+    """Links ``(a, b, likeness)`` that join all of ``prints`` (``node``, ``print``) that share a band and are alike.
+
+    Each member of a band's bucket first meets the bucket's first member.  Those
+    still in different groups are compared with each other, in blocks.
+    """
+    bands = prints.select("node", F.explode(F.transform(
+        F.sequence(F.lit(0), F.floor((F.length("print") - 1) / BAND_SAMPLES).cast("int")),
+        lambda band: F.xxhash64(band, F.substring("print", band * BAND_SAMPLES + 1, F.lit(BAND_SAMPLES))))).alias("bucket"))
+    # Texts that are alike share many buckets; of buckets with the same members one is enough.
+    heads = stored(bands.groupBy("bucket").agg(
+        F.min("node").alias("first"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
+        .where("n > 1").groupBy("first", "n", "members").agg(F.min("bucket").alias("bucket"))
+        .select("bucket", "first", "n"), "band_heads")
+    lists = stored(bands.join(heads, "bucket"), "band_lists")
+
+    pairs = lists.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    alike = F.pandas_udf(_alike, "double")
+    stars = stored(pairs.join(prints.select(F.col("node").alias("a"), F.col("print").alias("left")), "a")
+                   .join(prints.select(F.col("node").alias("b"), F.col("print").alias("right")), "b")
+                   .select("a", "b", alike("left", "right").alias("likeness")).where(F.col("likeness") >= like), "links")
+
+    grouped = stored(lists.join(components(stars), "node", "left")
+                     .select("bucket", "n", "node", F.coalesce("component", "node").alias("part")), "band_groups")
+    apart = stored(grouped.groupBy("bucket").agg(F.min("part").alias("least"), F.max("part").alias("most"))
+                   .where("least <> most").select("bucket"), "bands_apart")
+    blocks = F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int")
+    dealt = (grouped.join(apart, "bucket").withColumn("side", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+             .withColumn("meets", F.explode(F.sequence(F.lit(0), blocks - 1)))
+             .select("bucket", F.least("side", "meets").alias("block"), F.greatest("side", "meets").alias("other"),
+                     "side", "node", "part"))
+    rest = (dealt.join(prints, "node").groupBy("bucket", "block", "other")
+            .applyInArrow(_joining_links(like), "a long, b long, likeness double"))
+    return stored(stars.unionByName(rest), "links")
+
+
+def _nodes(prints: DataFrame) -> DataFrame:
+    """One row for each fingerprint: ``node``, ``print``, the smallest ``id`` and the number of rows."""
+    return stored(prints.where(F.length("fingerprint") > 0).groupBy("fingerprint")
+                  .agg(F.min("id").alias("id"), F.count("*").alias("n"))
+                  .select(F.xxhash64("fingerprint").alias("node"), F.unhex("fingerprint").alias("print"), "id", "n"),
+                  "fingerprints")
+
+
 def near_links(prints: DataFrame, id_col: str = "doc_id", like: float = LIKE) -> DataFrame:
-    """Links ``(a, b, likeness)`` from fingerprints to the smallest id that shares a band.
+    """Links ``(a, b, likeness)`` between ids whose fingerprints share a band and are alike.
+
+    Equal fingerprints take part once, under their smallest id.  Not every pair
+    is listed, but all ids that such pairs connect are connected by the links.
+    Rows without an id are left out.
+    """
+    nodes = _nodes(prints.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), "fingerprint"))
+    links = _node_links(nodes.select("node", "print"), like)
+    named = (links.join(nodes.select(F.col("node").alias("a"), F.col("id").alias("left")), "a")
+             .join(nodes.select(F.col("node").alias("b"), F.col("id").alias("right")), "b").where("left <> right"))
+    return named.groupBy(F.least("left", "right").alias("a"), F.greatest("left", "right").alias("b")).agg(
+        F.max("likeness").alias("likeness"))
+
+
+def with_near_group(prints: DataFrame, like: float = LIKE) -> DataFrame:
+    """Add ``near_id``: the smallest ``doc_id`` that links of fingerprints reach from a row.
 
-    Equal fingerprints are joined first and take part once.  Within a band's
-    bucket each member is compared with the smallest id alone, so a bucket of
-    any size gives one candidate per member.  Rows without an id are left out.
+    ``prints`` is read several times, so it should be a stored table.  Rows
+    without an id take part but never name a group; empty texts link with nothing.
     """
-    distinct = (prints.where(F.col(id_col).isNotNull() & (F.length("fingerprint") > 0))
-                .groupBy("fingerprint").agg(F.min(id_col).alias("id")))
-    width = 2 * BAND_SAMPLES
-    bands = distinct.select("id", "fingerprint", F.explode(F.sequence(
-        F.lit(0), F.floor((F.length("fingerprint") - 1) / width).cast("int"))).alias("band"))
-    keyed = bands.select("id", "fingerprint", F.xxhash64(
-        "band", F.expr(f"substring(fingerprint, band * {width} + 1, {width})")).alias("bucket"))
-    first = keyed.groupBy("bucket").agg(F.min_by(F.struct("id", "fingerprint"), "id").alias("first"), F.count("*").alias("n"))
-    pairs = (keyed.join(first.where("n > 1"), "bucket").where("id > first.id")
-             .select("id", "fingerprint", F.col("first.id").alias("a"), F.col("first.fingerprint").alias("other"))
-             .dropDuplicates(["a", "id"]))
-
-    @F.pandas_udf("double")
-    def alike(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([likeness(bytes.fromhex(a), bytes.fromhex(b)) for a, b in zip(left, right)], dtype=float)
-
-    return (pairs.select("a", F.col("id").alias("b"), alike("fingerprint", "other").alias("likeness"))
-            .where(F.col("likeness") >= like))
+    nodes = _nodes(prints.select(F.col("doc_id").alias("id"), "fingerprint"))
+    parts = nodes.join(components(_node_links(nodes.select("node", "print"), like)), "node", "left").select(
+        "node", "id", "n", F.coalesce("component", "node").alias("part"))
+    names = parts.groupBy("part").agg(F.min("id").alias("near_id"), F.sum("n").alias("n")).where("n > 1").drop("n")
+    groups = stored(parts.select("node", "part").join(names, "part").select("node", "near_id"), "near_groups")
+    node = F.when(F.length("fingerprint") > 0, F.xxhash64("fingerprint"))
+    return (prints.withColumn("node", node).join(groups, "node", "left").drop("node")
+            .withColumn("near_id", F.coalesce("near_id", "doc_id")))
 
 
 def edited_text(text: str, following: str) -> str:
@@ -266,5 +359,5 @@ def compare_neighbours(df: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all stored documents, compared with an edit and with the next document."""
-    return compare_neighbours(documents(spark, folder))
+    """Fingerprints of all stored documents, compared with an edit and with the next document, and groups of like ones."""
+    return with_near_group(stored(compare_neighbours(documents(spark, folder)), "compared"))

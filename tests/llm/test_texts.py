@@ -53,6 +53,22 @@ def test_fingerprints_follow_edits(spark):
     assert links and all(r.a < r.b and r.likeness >= fingerprints.LIKE for r in links)
 
 
+def test_near_links_join_all_that_share_a_band(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "BLOCK_MEMBERS", 7)
+    draw = random.Random(8)  # made-up fingerprints: one common beginning, then pairs that are alike
+    start = draw.randbytes(104)
+    prints = {0: start + draw.randbytes(146)}
+    for i in range(1, 41, 2):
+        end = draw.randbytes(146)
+        # A change in each late band, so a pair meets in the common bands only.
+        prints[i], prints[i + 1] = start + end, start + bytes(x ^ (k % 8 == 3) for k, x in enumerate(end))
+    table = spark.createDataFrame([(i, x.hex()) for i, x in prints.items()] + [(None, prints[2].hex()), (50, "")],
+                                  "doc_id long, fingerprint string")
+    assert {(r.a, r.b) for r in fingerprints.near_links(table).collect()} == {(i, i + 1) for i in range(1, 41, 2)}
+    groups = {(r.doc_id, r.near_id) for r in fingerprints.with_near_group(table).collect()}
+    assert groups == {(i, i - (i % 2 == 0 and i > 0)) for i in prints} | {(None, 1), (50, 50)}
+
+
 def test_toxicity_learns_insults_and_their_disguises(spark):
     draw = random.Random(5)  # made-up sentences; the insults are made up too
     words = ["".join(draw.choice("aeioulmnrst") for _ in range(6)) for _ in range(300)]
