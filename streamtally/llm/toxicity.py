@@ -8,7 +8,7 @@ to a few landmark strings (Nyström's approximation), and a support vector
 machine is trained on those values.
 
 Landmarks are word beginnings that labelled toxic texts hold more often than
-others.  Training reads at most ``TRAINING_TEXTS`` labelled texts; scoring
+others.  Training takes about ``TRAINING_TEXTS`` distinct labelled texts at most; scoring
 reads every whole text and never looks at labels, languages, sources or ids.
 """
 
@@ -243,17 +243,18 @@ def choose_landmarks(sample: DataFrame, toxic: int, clean: int) -> list[bytes]:
 
 
 def train(labelled: DataFrame, most: int = TRAINING_TEXTS) -> ToxicityModel:
-    """Fit a model on ``text`` and ``toxic`` (0 or 1) of at most ``most`` rows.
+    """Fit a model on ``text`` and ``toxic`` (0 or 1) of about ``most`` distinct texts at most.
 
-    Rows without a label are left out.  Which rows are taken depends on their
-    text alone.  Without examples of both kinds, every score is the share of
-    toxic rows.
+    Rows without a label are left out.  A text counts once, however often it
+    is repeated, with the label that most of its rows have (toxic if even).
+    Which texts are taken depends on the texts alone.  Without examples of both
+    kinds, every score is the share of toxic texts.
     """
     known = labelled.where("toxic IS NOT NULL").select(F.coalesce("text", F.lit("")).alias("text"),
                                                        F.col("toxic").cast("int").alias("toxic"))
-    total = known.count()
+    total = known.select(F.xxhash64("text")).distinct().count()
     share = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, most / max(total, 1)))
-    sample = known.where(share)
+    sample = known.where(share).groupBy("text").agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
     sides = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = sides.get(1, 0), sides.get(0, 0)
     strings = choose_landmarks(sample, toxic, clean) if toxic and clean else []

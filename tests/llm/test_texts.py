@@ -88,6 +88,15 @@ def test_toxicity_learns_insults_and_their_disguises(spark):
     assert toxicity.train(table.limit(0)).landmarks is None
 
 
+def test_toxicity_learns_from_each_text_once(spark, monkeypatch):
+    texts = [(f"made up sentence {i} " + ("zwackel" if i % 2 else "flowers"), i % 2) for i in range(40)]
+    table = spark.createDataFrame(texts + [texts[0]] * 500 + [(texts[0][0], 1)], "text string, toxic int")
+    fitted, fit = [], toxicity.fit_svm
+    monkeypatch.setattr(toxicity, "fit_svm", lambda points, labels: fitted.append(labels) or fit(points, labels))
+    toxicity.train(table)
+    assert [(len(labels), labels.sum()) for labels in fitted] == [(40, 20)]
+
+
 def test_mix_meets_its_targets(spark):
     sized = [(i, f"s{i % 7}" if i % 7 else None, (i * 37) % 90 + (3000 if i % 7 == 3 else 0), None) for i in range(2000)]
     table = spark.createDataFrame(sized, "doc_id long, source string, size long, quality double")
