@@ -65,6 +65,17 @@ def daily_search_course_clicks(records: DataFrame) -> DataFrame:
                          "click_count")
 
 
+def counter_clicks(records: DataFrame) -> DataFrame:
+    """Clicks per counter and row key, as the streaming counters hold them, from one pass."""
+    keys = F.array(
+        F.struct(F.lit("course").alias("counter"), counter_key(F.col("day"), F.col("course_id")).alias("row_key")),
+        F.struct(F.lit("search_course").alias("counter"),
+                 F.when(F.col("host") != "", counter_key(F.col("day"), F.col("host"), F.col("course_id"))).alias("row_key")))
+    counts = _clicks(records, "host").groupBy("day", "host", "course_id").agg(F.count("*").alias("n"))
+    return (counts.select("n", F.inline(keys)).where("row_key IS NOT NULL")
+            .groupBy("counter", "row_key").agg(F.sum("n").alias("click_count")))
+
+
 def course_click_deltas_per_batch(records: DataFrame,
                                   origin: str = DEFAULT_BATCH_ORIGIN) -> DataFrame:
     """Per arrival batch (by broker time), the clicks each (day, course) gained."""

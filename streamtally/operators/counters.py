@@ -38,6 +38,30 @@ def counter_totals(deltas: DataFrame) -> DataFrame:
             .agg(F.sum("delta").alias("click_count")))
 
 
+def corrections(totals: DataFrame, recount: DataFrame) -> DataFrame:
+    """Where stored ``totals`` differ from a ``recount`` of the log, on the days that the log covers.
+
+    Both have ``counter``, ``row_key`` and ``click_count``; a key missing on one
+    side counts 0 there.  Days without a click in the log can't be recounted and
+    are left alone.
+    """
+    day = F.left("row_key", F.lit(8))
+    covered = recount.select(day.alias("day")).distinct()
+    sides = totals.select("counter", "row_key", F.col("click_count").alias("stored_count")).join(
+        recount.select("counter", "row_key", F.col("click_count").alias("log_count")), ["counter", "row_key"], "full_outer")
+    counted = sides.select("counter", "row_key", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c)
+                                                   for c in ("stored_count", "log_count")], day.alias("day"))
+    return (counted.where("stored_count <> log_count").join(covered, "day", "left_semi").drop("day")
+            .withColumn("correction", F.col("log_count") - F.col("stored_count")))
+
+
+def as_increments(corrections: DataFrame, stream_id: str, batch_id: int = 0) -> DataFrame:
+    """Corrections as one batch of counter increments; writing it again replaces it."""
+    return corrections.select(F.lit(stream_id).alias("stream_id"), F.lit(batch_id).cast("bigint").alias("batch_id"),
+                              "counter", "row_key", F.col("correction").alias("delta"),
+                              F.current_timestamp().alias("written_ts"))
+
+
 def run_snapshots(deltas: DataFrame) -> DataFrame:
     """Each run's totals folded up to its last batch: (stream_id, upto, counter, row_key, click_count).
 

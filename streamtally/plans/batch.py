@@ -13,7 +13,7 @@ from streamtally.operators import (
     clicks,
     counters,
     events,
-    sessions,
+    visits,
     words,
 )
 from streamtally.session import cut_lineage, new_run_folder
@@ -141,8 +141,28 @@ def referral_search_terms(spark, folder):
 def visitor_sessions_per_day(spark, folder):
     """Visitor sessions (30-minute inactivity gap) started per day, their
     valid requests and the distinct visitors starting them."""
-    requests = clicks.valid_requests(_records(spark, folder), "ip", "log_ts")
-    return sessions.sessions_per_day(requests)
+    requests = clicks.valid_requests(_records(spark, folder), "ip", "log_ts", "course_id")
+    return visits.sessions_per_day(requests)
+
+
+def visit_sources_per_day(spark, folder):
+    """Visits per day and referring site, with all course clicks they led to."""
+    return visits.visit_sources_per_day(_records(spark, folder))
+
+
+def next_courses_clicked(spark, folder):
+    """The ten courses that visitors of each course most often click next."""
+    return visits.next_courses_clicked(_records(spark, folder))
+
+
+def visitor_retention(spark, folder):
+    """Visitors of each first day that came back some days later."""
+    return visits.visitor_retention(_records(spark, folder))
+
+
+def peak_request_rate_per_ip(spark, folder):
+    """The most requests each IP sent within any 60 seconds, and when."""
+    return visits.peak_request_rate_per_ip(_records(spark, folder))
 
 
 def crawler_share_per_day(spark, folder):
@@ -227,6 +247,18 @@ def counter_totals(spark, folder):
     return counters.counter_totals(read_table(spark, folder, "counter_deltas"))
 
 
+CORRECTIONS_SCHEMA = "counter STRING, row_key STRING, stored_count BIGINT, log_count BIGINT, correction BIGINT"
+
+
+def counter_repair_from_log(spark, folder):
+    """Write how far stored counters are off a recount of the log; returns that table."""
+    path = f"{new_run_folder(spark, 'counter_repair')}/corrections"
+    recount = clicks.counter_clicks(_records(spark, folder))
+    totals = counters.counter_totals(read_table(spark, folder, "counter_deltas"))
+    counters.corrections(totals, recount).write.parquet(path)
+    return spark.read.schema(CORRECTIONS_SCHEMA).parquet(path)
+
+
 def counter_snapshot_compaction(spark, folder):
     """Fold each run's committed batches into a snapshot table; totals read from it.
 

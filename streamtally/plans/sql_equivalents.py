@@ -173,6 +173,64 @@ SELECT strftime(st, '%Y%m%d') AS day, count(*) AS sessions, count(DISTINCT ip) A
 FROM sess GROUP BY 1
 """
 
+# Requests in order with the pause before each, and the visits they form.
+_VISITS = _PARSED + """
+, ordered AS (
+  SELECT *, epoch(log_ts) - epoch(lag(log_ts) OVER w) AS pause, row_number() OVER w AS nth
+  FROM clean WINDOW w AS (PARTITION BY ip ORDER BY log_ts, topic, kafka_partition, kafka_offset)
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE pause IS NULL OR pause > 1800) OVER (PARTITION BY ip ORDER BY nth) AS visit
+  FROM ordered
+), visits AS (
+  SELECT ip, min(log_ts) AS visit_start, max(log_ts) AS visit_end, count(*) AS requests,
+         count(*) FILTER (WHERE course_id <> 0) AS course_clicks, arg_min(host, nth) AS host,
+         arg_min(url, nth) AS entry_url, arg_max(url, nth) AS exit_url
+  FROM numbered GROUP BY ip, visit
+)
+"""
+
+VISIT_SOURCES_PER_DAY = _VISITS + """
+SELECT strftime(visit_start, '%Y%m%d') AS day, host, count(*) AS visits, CAST(sum(course_clicks) AS BIGINT) AS course_clicks
+FROM visits GROUP BY ALL
+"""
+
+NEXT_COURSES_CLICKED = _PARSED + """
+, steps AS (
+  SELECT course_id AS next_course_id, lag(course_id) OVER w AS course_id, epoch(log_ts) - epoch(lag(log_ts) OVER w) AS pause
+  FROM clicks WINDOW w AS (PARTITION BY ip ORDER BY log_ts, topic, kafka_partition, kafka_offset)
+), moves AS (
+  SELECT course_id, next_course_id, count(*) AS moves
+  FROM steps WHERE course_id <> next_course_id AND pause <= 1800 GROUP BY ALL
+)
+SELECT course_id, CAST(row_number() OVER (PARTITION BY course_id ORDER BY moves DESC, next_course_id) AS INTEGER) AS rank,
+       next_course_id, moves, moves / sum(moves) OVER (PARTITION BY course_id) AS share
+FROM moves QUALIFY rank <= 10
+"""
+
+VISITOR_RETENTION = _PARSED + """
+, days AS (
+  SELECT DISTINCT ip, CAST(log_ts AS DATE) AS day FROM clean
+), cohort AS (
+  SELECT ip, day, min(day) OVER (PARTITION BY ip) AS first_day FROM days
+), counted AS (
+  SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later, count(*) AS visitors FROM cohort GROUP BY ALL
+)
+SELECT strftime(first_day, '%Y%m%d'), days_later, visitors,
+       visitors / first_value(visitors) OVER (PARTITION BY first_day ORDER BY days_later)
+FROM counted
+"""
+
+PEAK_REQUEST_RATE_PER_IP = _PARSED + """
+, spans AS (
+  SELECT ip, log_ts, count(*) OVER (PARTITION BY ip ORDER BY log_ts
+                                    RANGE BETWEEN CURRENT ROW AND INTERVAL 59 SECONDS FOLLOWING) AS held
+  FROM clean
+)
+SELECT ip, count(*) AS requests, max(held) AS peak_requests,
+       min(log_ts) FILTER (WHERE held = most) AS peak_start
+FROM (SELECT *, max(held) OVER (PARTITION BY ip) AS most FROM spans) GROUP BY ip
+"""
+
 CRAWLER_SHARE_PER_DAY = _PARSED + """
 , per_ip AS (
   SELECT day, ip, count(*) AS requests, count(*) FILTER (WHERE course_id <> 0) AS clicks
@@ -326,6 +384,19 @@ COUNTER_TOTALS = _COUNTED + "SELECT counter, row_key, CAST(click_count AS BIGINT
 
 COUNTER_SNAPSHOT_COMPACTION = COUNTER_TOTALS
 
+COUNTER_REPAIR_FROM_LOG = _PARSED + "," + _COUNTED.strip()[len("WITH"):] + """
+, recount AS (
+  SELECT 'course' AS counter, day || '_' || CAST(course_id AS VARCHAR) AS row_key, count(*) AS n FROM clicks GROUP BY ALL
+  UNION ALL
+  SELECT 'search_course', day || '_' || host || '_' || CAST(course_id AS VARCHAR), count(*) FROM referrals GROUP BY ALL
+), sides AS (
+  SELECT counter, row_key, CAST(coalesce(t.click_count, 0) AS BIGINT) AS stored_count, coalesce(r.n, 0) AS log_count
+  FROM totals t FULL JOIN recount r USING (counter, row_key)
+)
+SELECT *, log_count - stored_count AS correction FROM sides
+WHERE stored_count <> log_count AND substr(row_key, 1, 8) IN (SELECT day FROM clicks)
+"""
+
 COUNTER_LOOKUP = _COUNTED + """
 SELECT k.lookup_id, k.counter, k.row_key, CAST(coalesce(t.click_count, 0) AS BIGINT) AS click_count
 FROM counter_keys k LEFT JOIN totals t ON k.counter = t.counter AND k.row_key = t.row_key
