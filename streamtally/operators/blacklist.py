@@ -40,6 +40,17 @@ def kept_lines(keyed: DataFrame, blocked_names: DataFrame) -> DataFrame:
     return keyed.where(F.col("name").isNotNull()).join(names, "name", "left_anti")
 
 
+def kept_at_their_time(keyed: DataFrame, listings: DataFrame, time_col: str) -> DataFrame:
+    """Well-formed records whose name was not listed by the time of the record.
+
+    ``listings`` has ``name`` and ``listed_at``; a name listed again counts from
+    its first listing.
+    """
+    since = listings.groupBy(F.col("name").alias("listed_name")).agg(F.min("listed_at").alias("listed_at"))
+    blocked = (F.col("name") == F.col("listed_name")) & (F.col("listed_at") <= F.col(time_col))
+    return keyed.where(F.col("name").isNotNull()).join(since, blocked, "left_anti")
+
+
 def malformed_lines(keyed: DataFrame) -> DataFrame:
     """Records without a name field, for the rejects output."""
     return keyed.where(F.col("name").isNull())

@@ -51,6 +51,20 @@ WITH rec AS (
 )
 """
 
+RECEIVED_OFFSET_RANGES = """
+WITH once AS (
+  SELECT topic, kafka_partition, kafka_offset, count(*) AS deliveries FROM access_records GROUP BY ALL
+), runs AS (
+  SELECT *, kafka_offset - row_number() OVER (PARTITION BY topic, kafka_partition ORDER BY kafka_offset) AS run FROM once
+), ranges AS (
+  SELECT topic, kafka_partition, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset,
+         CAST(sum(deliveries) - count(*) AS BIGINT) AS redeliveries
+  FROM runs GROUP BY topic, kafka_partition, run
+)
+SELECT *, first_offset - lag(last_offset) OVER (PARTITION BY topic, kafka_partition ORDER BY first_offset) - 1 AS missing_before
+FROM ranges
+"""
+
 PARSE_ACCESS_LOG = _PARSED + """
 SELECT topic, kafka_partition, kafka_offset, ip, log_time, course_id, status_code, referer FROM clean
 """

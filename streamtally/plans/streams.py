@@ -86,6 +86,14 @@ def subscribe_access_topics(spark, folder):
     return table.drop("batch_id")
 
 
+def received_offset_ranges(spark, folder):
+    """Unbroken offset ranges received of each topic partition, with gaps and redeliveries."""
+    out, checkpoint = _run(spark, "received_offset_ranges")
+    records = stream_table(spark, folder, "access_records")
+    run_replay(spark, lambda: shipping.start_offset_audit(records, out, checkpoint))
+    return shipping.read_offset_audit(spark, out)
+
+
 def clean_click_table_write(spark, folder):
     """Write clean course clicks partitioned by day (rewriting only those days)."""
     out, _ = _run(spark, "clean_click_table")

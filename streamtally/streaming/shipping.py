@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.text import decode_utf8
 from streamtally.operators import events
+from streamtally.operators.offsets import audited_ranges
 from streamtally.sinks import kafka
-from streamtally.sinks.handled import not_handled_before, remember_handled
+from streamtally.sinks.handled import latest_ranges, not_handled_before, remember_handled
 from streamtally.sinks.tables import write_batch
 from streamtally.sources.topics import RECORD_COORDINATES, recorded_topic
 from streamtally.streaming.runner import start
@@ -88,15 +89,28 @@ SUBSCRIBED_SCHEMA = ("topic STRING, kafka_partition INT, kafka_offset BIGINT, br
                      "line STRING, batch_id BIGINT")
 
 
+def start_offset_audit(records: DataFrame, out_folder: str, checkpoint: str,
+                       trigger: str | None = "available_now"):
+    """Keep the received offset ranges of every topic partition, however records arrive."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        remember_handled(batch, f"{out_folder}/ranges", batch_id)
+
+    return start(records.select(*RECORD_COORDINATES).writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def read_offset_audit(spark: SparkSession, out_folder: str) -> DataFrame:
+    return audited_ranges(latest_ranges(spark, f"{out_folder}/ranges"))
+
+
 def landed_text_files(spark: SparkSession, directory: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of every new text file in ``directory``, with the file they came from.
+    """Lines of every new text file in or below ``directory``, with the file they came from.
 
     Files present at start are read too; a file already read (recorded in
     the checkpoint) is not read again.  Producers should move finished files
     into the directory, as appends to a file already read are not seen.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.load(directory)

@@ -73,6 +73,11 @@ def read_batch_counts(spark: SparkSession, out_folder: str,
     return counts.groupBy("batch_no", "word").agg(F.sum(count_col).alias(count_col))
 
 
+def read_word_totals(spark: SparkSession, out_folder: str) -> DataFrame:
+    """Each word's count over all batches."""
+    return read_batch_counts(spark, out_folder).groupBy("word").agg(F.sum("word_count").alias("word_count"))
+
+
 def read_preview(spark: SparkSession, out_folder: str, num_rows: int = DEFAULT_PREVIEW_ROWS,
                  count_col: str = "word_count") -> DataFrame:
     schema = f"batch_no BIGINT, word STRING, {count_col} BIGINT, batch_id BIGINT"
