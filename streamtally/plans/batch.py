@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from streamtally.operators import (
     access,
+    audiences,
     blacklist,
     cells,
     clicks,
@@ -18,6 +19,7 @@ from streamtally.operators import (
 )
 from streamtally.session import cut_lineage, new_run_folder
 from streamtally.sinks import cells as cell_sink
+from streamtally.sinks.tables import overwrite_partitions
 from streamtally.sources.tables import SCHEMAS, read_table
 
 
@@ -160,6 +162,14 @@ def visitor_retention(spark, folder):
     return visits.visitor_retention(_records(spark, folder))
 
 
+def course_audience_overlap(spark, folder, first_day=None, last_day=None):
+    """Store each day's visitors per course as sketches; pairs of courses that share visitors."""
+    store = f"{new_run_folder(spark, 'visitor_sketches')}/sketches"
+    overwrite_partitions(audiences.visitor_sketches(_records(spark, folder)), store, ["day"])
+    sketches = spark.read.schema(audiences.SKETCH_SCHEMA).parquet(store)
+    return audiences.audience_overlap(sketches, first_day, last_day)
+
+
 def peak_request_rate_per_ip(spark, folder):
     """The most requests each IP sent within any 60 seconds, and when."""
     return visits.peak_request_rate_per_ip(_records(spark, folder))

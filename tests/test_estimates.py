@@ -1,12 +1,13 @@
 """Sketch-based jobs against exact answers computed the long way."""
 
+import itertools
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from streamtally.functions.timeparts import utc_day
-from streamtally.operators import clicks, words
+from streamtally.operators import access, clicks, words
 from streamtally.plans import batch
 from streamtally.sources.tables import read_table
 from tests.conftest import data_root
@@ -102,3 +103,26 @@ def test_heavy_hitters_when_vocabulary_exceeds_the_sketch(spark):
         assert {w for w, c in exact.items() if c >= 0.001 * n} <= set(reported)
         assert all(exact[w] >= 0.0005 * n for w in reported)
         assert all(abs(c - exact[w]) <= 0.0005 * n for w, c in reported.items())
+
+
+def test_course_pairs_that_share_visitors(spark, folder):
+    records = batch._records(spark, folder)
+    visitors = {}
+    for r in access.course_clicks(records).select("course_id", "ip", F.left("log_time", F.lit(8)).alias("day")).distinct().collect():
+        visitors.setdefault(r.day, {}).setdefault(r.course_id, set()).add(r.ip)
+    for days in (None, None), ("20260304", "20260306"):
+        audience = {}
+        for day in visitors:
+            if days == (None, None) or days[0] <= day <= days[1]:
+                for course, ips in visitors[day].items():
+                    audience.setdefault(course, set()).update(ips)
+        got = {(r.course_id, r.other_course_id): (r.both_est, r.either_est)
+               for r in batch.course_audience_overlap(spark, folder, *days).collect()}
+        for a, b in itertools.combinations(sorted(audience), 2):
+            both, either = len(audience[a] & audience[b]), len(audience[a] | audience[b])
+            if (a, b) in got:
+                assert both >= 0.025 * either
+                assert abs(got[a, b][0] - both) <= 0.05 * (both * either) ** 0.5
+                assert abs(got[a, b][1] - either) <= 0.05 * either
+            else:
+                assert both < 0.05 * either
