@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.llm.hashing import LOWER, WHITE, span_hashes, word_spans
-from streamtally.llm.shared import documents, slices_of, string_bytes
+from streamtally.llm.shared import documents, slices_of, stored, string_bytes
 
 TRAINING_TEXTS = 6_000
 LANDMARKS = 64
@@ -247,8 +247,8 @@ def train(labelled: DataFrame, most: int = TRAINING_TEXTS) -> ToxicityModel:
 
     Rows without a label are left out.  A text counts once, however often it
     is repeated, with the label that most of its rows have (toxic if even).
-    Which texts are taken depends on the texts alone.  Without examples of both
-    kinds, every score is the share of toxic texts.
+    Which texts are taken depends on the texts alone.  With examples of one kind
+    only, toxic texts can't be told from others and every score is 0.
     """
     known = labelled.where("toxic IS NOT NULL").select(F.coalesce("text", F.lit("")).alias("text"),
                                                        F.col("toxic").cast("int").alias("toxic"))
@@ -259,7 +259,7 @@ def train(labelled: DataFrame, most: int = TRAINING_TEXTS) -> ToxicityModel:
     toxic, clean = sides.get(1, 0), sides.get(0, 0)
     strings = choose_landmarks(sample, toxic, clean) if toxic and clean else []
     if not strings:
-        return ToxicityModel(None, np.zeros(0), (0.0, toxic / max(toxic + clean, 1)))
+        return ToxicityModel(None, np.zeros(0), (0.0, toxic / (toxic + clean) if toxic and clean else 0.0))
     landmarks = Landmarks(strings)
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -290,10 +290,19 @@ def held_out() -> Column:
     return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1, F.lit(False))
 
 
-def labelled_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Texts and labels that a model may learn from."""
-    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
-    return docs.select("doc_id", "text").where(~held_out()).join(labels, "doc_id")
+def labelled_texts(spark: SparkSession, docs: DataFrame, folder: str, most: int = TRAINING_TEXTS) -> DataFrame:
+    """About ``most`` distinct texts at most, with labels, that a model may learn from.
+
+    They are chosen by ids and hashes; only the chosen texts themselves are
+    fetched, and stored once for all that training does with them.
+    """
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").select("doc_id", "toxic").where("toxic IS NOT NULL")
+    hashed = docs.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
+    known = stored(hashed.where(~held_out()).select("doc_id", "text_hash").join(labels, "doc_id")
+                   .groupBy("text_hash").agg(F.min("doc_id").alias("doc_id"), F.avg("toxic").alias("toxic")), "labelled_hashes")
+    share = F.pmod("text_hash", F.lit(1_000_000)) < int(1_000_000 * min(1.0, most / max(known.count(), 1)))
+    chosen = known.where(share).select("doc_id", "text_hash", (F.col("toxic") >= 0.5).cast("int").alias("toxic"))
+    return stored(hashed.join(chosen, ["doc_id", "text_hash"]).select("text", "toxic"), "labelled_texts")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
