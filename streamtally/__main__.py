@@ -24,7 +24,7 @@ def jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if (fn.__module__ == module.__name__ and not name.startswith("_")
-                    and params == ["spark", "folder"]):
+                    and params[:2] == ["spark", "folder"]):
                 found[name] = fn
     return found
 

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from streamtally.functions.text import decode_utf8
 from streamtally.sources.tables import stream_landed
 from streamtally.sources.topics import read_topics
-from streamtally.streaming import blacklist, clickstream, shipping, wordcount
+from streamtally.streaming import blacklist, clickstream, shipping, visits, wordcount
 from streamtally.streaming.runner import BATCH_INTERVAL
 
 
@@ -68,6 +68,11 @@ def audit_offsets(spark, source, out, trigger):
     return shipping.start_offset_audit(source.records(spark), out, f"{out}/checkpoint", trigger=trigger)
 
 
+def follow_visits(spark, source, out, trigger):
+    """Visits as they go on, closed once their visitor is quiet."""
+    return visits.start_live_visits(source.records(spark), out, f"{out}/checkpoint", trigger=trigger)
+
+
 def filter_names(spark, source, out, trigger):
     """Name records without those on the blocklist beside the results, which may grow meanwhile."""
     return blacklist.start_live_filter(source.lines(spark), f"{out}/blocklist", out, f"{out}/checkpoint", trigger=trigger)
@@ -78,6 +83,7 @@ JOBS: dict[str, Callable[[SparkSession, Source, str, str], StreamingQuery]] = {
     "running_word_totals": count_words_so_far,
     "clickstream_stats": click_statistics,
     "received_offset_ranges": audit_offsets,
+    "live_visits": follow_visits,
     "live_blocklist_filter": filter_names,
 }
 

@@ -208,6 +208,10 @@ SELECT strftime(visit_start, '%Y%m%d') AS day, host, count(*) AS visits, CAST(su
 FROM visits GROUP BY ALL
 """
 
+LIVE_VISITS = _VISITS + """
+SELECT ip, visit_start, visit_end, requests, course_clicks, entry_url, exit_url FROM visits
+"""
+
 NEXT_COURSES_CLICKED = _PARSED + """
 , steps AS (
   SELECT course_id AS next_course_id, lag(course_id) OVER w AS course_id, epoch(log_ts) - epoch(lag(log_ts) OVER w) AS pause

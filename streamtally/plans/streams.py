@@ -20,6 +20,7 @@ from streamtally.sources.tables import read_table, stream_table
 from streamtally.sources.topics import recorded_topic
 from streamtally.streaming import blacklist as blacklist_stream
 from streamtally.streaming import clickstream, runner, running, shipping, windows, wordcount
+from streamtally.streaming import visits as visit_stream
 
 ACCESS_TOPICS = "weblog,weblog_backfill"
 WORD_TOPICS = "wordtopic,wordtopic_eu"
@@ -86,6 +87,14 @@ def subscribe_access_topics(spark, folder):
     return table.drop("batch_id")
 
 
+def live_visits(spark, folder):
+    """Every visit: when, entry and exit page, requests and course clicks."""
+    out, checkpoint = _run(spark, "live_visits")
+    records = stream_table(spark, folder, "access_records")
+    run_replay(spark, lambda: visit_stream.start_live_visits(records, out, checkpoint))
+    return visit_stream.read_visits(spark, out).drop("open")
+
+
 def received_offset_ranges(spark, folder):
     """Unbroken offset ranges received of each topic partition, with gaps and redeliveries."""
     out, checkpoint = _run(spark, "received_offset_ranges")

@@ -48,18 +48,29 @@ def state_partitions(spark, partitions: int | None):
     when it starts and keeps that number of keyed-state partitions for the
     life of its checkpoint.  Size it to the state, not to one batch.
     """
-    key = "spark.sql.shuffle.partitions"
     if not partitions:
         yield
         return
+    with _setting(spark, "spark.sql.shuffle.partitions", str(partitions)):
+        yield
+
+
+@contextmanager
+def _setting(spark, key: str, value: str):
     before = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
+    spark.conf.set(key, value)
     try:
         yield
     finally:
         spark.conf.set(key, before)
 
 
+def keyed_state_in_rocksdb(spark):
+    """Start queries inside this block with RocksDB state, which timers and several state variables need."""
+    return _setting(spark, "spark.sql.streaming.stateStore.providerClass",
+                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for an availableNow/once query to finish; re-raise its failure."""
     query.awaitTermination()

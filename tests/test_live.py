@@ -2,11 +2,14 @@
 
 import os
 import random
+import time
 
 from streamtally import live
 from streamtally.operators.offsets import audited_ranges, merge_ranges, offset_ranges, outside_ranges
 from streamtally.sinks import handled
-from streamtally.streaming import blacklist, wordcount
+from streamtally.sources.tables import stream_landed
+from streamtally.streaming import blacklist, visits, wordcount
+from tests.builders import access_line, land, record
 
 
 def land_text(folder, name, text):
@@ -89,3 +92,35 @@ def test_many_batches_without_gaps_leave_few_files(spark, scratch):
     assert [tuple(r) for r in handled.latest_ranges(spark, path).collect()] == [("t", 0, 0, 24, 25)]
     files = [f for _, _, names in os.walk(path) for f in names if f.endswith(".parquet")]
     assert len(files) <= 4
+
+
+def test_visits_close_by_timer_and_late_requests_correct_them(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    line = lambda time, url: access_line("1.1.1.1", f"2026-03-02 {time}", url)
+    table = lambda: sorted((r.visit_start.strftime("%H:%M"), r.requests, r.course_clicks, r.entry_url, r.exit_url, r.open)
+                           for r in visits.read_visits(spark, out).collect())
+    go = lambda: visits.start_live_visits(stream_landed(spark, landing, "access_records"), out, f"{out}/checkpoint",
+                                          quiet_seconds=1, trigger="1 second")
+    first = [record(0, "2026-03-02 10:00:00", line("10:00:00", "/class/1.html")),
+             record(1, "2026-03-02 10:50:00", line("10:50:00", "/b"))]
+    land(spark, first, "access_records", landing, "one")
+    query = go()
+    try:
+        query.processAllAvailable()
+        assert table() == [("10:00", 1, 1, "/class/1.html", "/class/1.html", True), ("10:50", 1, 0, "/b", "/b", True)]
+        time.sleep(1.5)
+        other = access_line("1.1.1.2", "2026-03-02 12:00:00", "/e")
+        land(spark, [record(9, "2026-03-02 12:00:00", other)], "access_records", landing, "meanwhile")
+        query.processAllAvailable()
+        assert [(v[0], v[-1]) for v in table()] == [("10:00", False), ("10:50", False), ("12:00", True)]
+    finally:
+        query.stop()
+    # A late request joins both visits, another comes before them; the first record comes again.
+    late = [record(2, "2026-03-04 00:00:00", line("10:25:00", "/c")), record(3, "2026-03-04 00:00:00", line("09:59:00", "/d")), first[0]]
+    land(spark, late, "access_records", landing, "two")
+    query = go()
+    try:
+        query.processAllAvailable()
+        assert [v[:5] for v in table()] == [("09:59", 4, 1, "/d", "/b"), ("12:00", 1, 0, "/e", "/e")]
+    finally:
+        query.stop()
