@@ -35,6 +35,7 @@ PERIOD = 1 << 12  # steps after which the shared random bits repeat
 CLASSES = 1 << 6  # characters are hashed into so many classes
 LIKE = 0.8
 BAND_SAMPLES = 8
+BAND_STEP = 48  # a band starts at every so many samples; like fingerprints agree in most places
 BLOCK_MEMBERS = 2048
 ANCHOR_BITS = 10  # a walk starts anew after about 2^10 characters
 LONGEST_WALK = 1 << 12
@@ -224,8 +225,8 @@ def _node_links(prints: DataFrame, like: float) -> DataFrame:
     still in different groups are compared with each other, in blocks.
     """
     bands = prints.select("node", F.explode(F.transform(
-        F.sequence(F.lit(0), F.floor((F.length("print") - 1) / BAND_SAMPLES).cast("int")),
-        lambda band: F.xxhash64(band, F.substring("print", band * BAND_SAMPLES + 1, F.lit(BAND_SAMPLES))))).alias("bucket"))
+        F.sequence(F.lit(0), F.floor((F.length("print") - 1) / BAND_STEP).cast("int")),
+        lambda band: F.xxhash64(band, F.substring("print", band * BAND_STEP + 1, F.lit(BAND_SAMPLES))))).alias("bucket"))
     # Texts that are alike share many buckets; of buckets with the same members one is enough.
     heads = stored(bands.groupBy("bucket").agg(
         F.min("node").alias("first"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
