@@ -252,9 +252,21 @@ def blocked_name_hits(spark, folder):
 
 # Counters and cells ------------------------------------------------------------
 
+DELTAS_SCHEMA = ("counter STRING, row_key STRING, delta BIGINT, written_ts TIMESTAMP, stream_id STRING, "
+                 "batch_id BIGINT")
+
+
 def counter_totals(spark, folder):
-    """Durable counter totals from per-batch increments, each batch once."""
-    return counters.counter_totals(read_table(spark, folder, "counter_deltas"))
+    """Store per-batch increments by stream and batch id, each batch once; totals of the store."""
+    store = f"{new_run_folder(spark, 'counter_store')}/counter_deltas"
+    store_increments(read_table(spark, folder, "counter_deltas"), store)
+    return counters.counter_totals(spark.read.schema(DELTAS_SCHEMA).parquet(store))
+
+
+def store_increments(deltas: DataFrame, store: str) -> None:
+    """Write the latest write of each batch; batches written again replace what the store has of them."""
+    batch = ["stream_id", "batch_id"]
+    overwrite_partitions(counters.latest_writes(deltas).repartition(*batch), store, batch)
 
 
 CORRECTIONS_SCHEMA = "counter STRING, row_key STRING, stored_count BIGINT, log_count BIGINT, correction BIGINT"

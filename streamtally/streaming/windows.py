@@ -14,14 +14,20 @@ from pyspark.sql import functions as F
 from streamtally.functions.timeparts import utc_floor
 from streamtally.operators import access
 from streamtally.operators.words import words_of
-from streamtally.sinks.tables import latest_per_key, read_written, write_batch
+from streamtally.sinks.folding import read_latest, write_updates
 from streamtally.sources.topics import RECORD_COORDINATES
 from streamtally.streaming.runner import start
 
 
-def _start_updates(counts: DataFrame, out_folder: str, checkpoint: str, trigger):
+WORD_SCHEMA = "window_start TIMESTAMP, word STRING, word_count BIGINT, batch_id BIGINT"
+WORD_KEYS = ["window_start", "word"]
+CLICK_SCHEMA = "hour_start TIMESTAMP, course_id INT, click_count BIGINT, batch_id BIGINT"
+CLICK_KEYS = ["hour_start", "course_id"]
+
+
+def _start_updates(counts: DataFrame, out_folder: str, checkpoint: str, trigger, schema: str, keys: list[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_folder}/updates", batch_id)
+        write_updates(batch, f"{out_folder}/updates", batch_id, schema, keys)
 
     return start(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
@@ -32,13 +38,11 @@ def start_windowed_word_counts(lines: DataFrame, out_folder: str, checkpoint: st
     start_col = utc_floor(F.col("arrival_ts"), window_seconds).alias("window_start")
     words = words_of(lines.select(start_col, "value"), ["window_start"])
     counts = words.groupBy("window_start", "word").agg(F.count("*").alias("word_count"))
-    return _start_updates(counts, out_folder, checkpoint, trigger)
+    return _start_updates(counts, out_folder, checkpoint, trigger, WORD_SCHEMA, WORD_KEYS)
 
 
 def read_windowed_word_counts(spark: SparkSession, out_folder: str) -> DataFrame:
-    updates = read_written(spark, f"{out_folder}/updates",
-                           "window_start TIMESTAMP, word STRING, word_count BIGINT, batch_id BIGINT")
-    return latest_per_key(updates, ["window_start", "word"], "batch_id", ["word_count"])
+    return read_latest(spark, f"{out_folder}/updates", WORD_SCHEMA, WORD_KEYS)
 
 
 def start_hourly_course_clicks(records: DataFrame, out_folder: str, checkpoint: str,
@@ -54,10 +58,8 @@ def start_hourly_course_clicks(records: DataFrame, out_folder: str, checkpoint:
         "course_id")
     clicks = clicks.dropDuplicates(RECORD_COORDINATES)
     counts = clicks.groupBy("hour_start", "course_id").agg(F.count("*").alias("click_count"))
-    return _start_updates(counts, out_folder, checkpoint, trigger)
+    return _start_updates(counts, out_folder, checkpoint, trigger, CLICK_SCHEMA, CLICK_KEYS)
 
 
 def read_hourly_course_clicks(spark: SparkSession, out_folder: str) -> DataFrame:
-    updates = read_written(spark, f"{out_folder}/updates",
-                           "hour_start TIMESTAMP, course_id INT, click_count BIGINT, batch_id BIGINT")
-    return latest_per_key(updates, ["hour_start", "course_id"], "batch_id", ["click_count"])
+    return read_latest(spark, f"{out_folder}/updates", CLICK_SCHEMA, CLICK_KEYS)

@@ -21,7 +21,8 @@ from streamtally.sinks.console import (
     print_batch,
     print_per_batch,
 )
-from streamtally.sinks.tables import latest_per_key, read_written, write_batch
+from streamtally.sinks.folding import read_latest, write_updates
+from streamtally.sinks.tables import read_written, write_batch
 from streamtally.streaming.runner import start
 
 # The statement each batch's view ``words(batch_no, word)`` is counted with.
@@ -126,6 +127,9 @@ def read_appended_counts(table: DataFrame) -> DataFrame:
 
 # Running totals since the start --------------------------------------------------
 
+TOTALS_SCHEMA = "word STRING, total BIGINT, batch_id BIGINT"
+
+
 def start_running_word_totals(lines: DataFrame, out_folder: str, checkpoint: str, *,
                               print_preview: bool = True, num_rows: int = DEFAULT_PREVIEW_ROWS,
                               trigger: str | None = "available_now"):
@@ -139,7 +143,7 @@ def start_running_word_totals(lines: DataFrame, out_folder: str, checkpoint: str
     totals = words_of(lines).groupBy("word").agg(F.count("*").alias("total"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_folder}/updates", batch_id)
+        write_updates(batch, f"{out_folder}/updates", batch_id, TOTALS_SCHEMA, ["word"])
         if print_preview:
             print_batch(batch, batch_id, num_rows)
 
@@ -148,6 +152,4 @@ def start_running_word_totals(lines: DataFrame, out_folder: str, checkpoint: str
 
 def read_running_totals(spark: SparkSession, out_folder: str) -> DataFrame:
     """Latest total of every word seen so far."""
-    updates = read_written(spark, f"{out_folder}/updates",
-                           "word STRING, total BIGINT, batch_id BIGINT")
-    return latest_per_key(updates, ["word"], "batch_id", ["total"])
+    return read_latest(spark, f"{out_folder}/updates", TOTALS_SCHEMA, ["word"])
