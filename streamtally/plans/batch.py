@@ -252,8 +252,7 @@ def blocked_name_hits(spark, folder):
 
 # Counters and cells ------------------------------------------------------------
 
-DELTAS_SCHEMA = ("counter STRING, row_key STRING, delta BIGINT, written_ts TIMESTAMP, stream_id STRING, "
-                 "batch_id BIGINT")
+DELTAS_SCHEMA = SCHEMAS["counter_deltas"]
 
 
 def counter_totals(spark, folder):
@@ -264,12 +263,12 @@ def counter_totals(spark, folder):
 
 
 def store_increments(deltas: DataFrame, store: str) -> None:
-    """Write the latest write of each batch; batches written again replace what the store has of them."""
-    batch = ["stream_id", "batch_id"]
-    overwrite_partitions(counters.latest_writes(deltas).repartition(*batch), store, batch)
+    """Add increments to the store under their stream, batch id and time of writing.
 
-
-CORRECTIONS_SCHEMA = "counter STRING, row_key STRING, stored_count BIGINT, log_count BIGINT, correction BIGINT"
+    Of a batch that is written again only the latest write counts on reading, so
+    it replaces the earlier one without a folder of its own for every batch.
+    """
+    deltas.hint("rebalance", "stream_id").write.mode("append").partitionBy("stream_id").parquet(store)
 
 
 def counter_repair_from_log(spark, folder):
