@@ -21,7 +21,7 @@ REJECT_REASONS = ("fields", "request", "course_id", "time", "status")
 # Course pages are URLs starting with this prefix (no closing slash, so
 # '/classic/7.html' is course 7 too).
 COURSE_PREFIX = "/class"
-# Log times look like 2017-10-22 14:46:01, zero-padded, read as UTC.
+# Log times are 'yyyy-MM-dd HH:mm:ss', zero-padded, read as UTC.
 LOG_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 

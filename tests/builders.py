@@ -1,4 +1,4 @@
-"""Small input rows built by the tests (all values are made up for the tests)."""
+"""Small input rows built by the tests (made-up values in the layout of the stored tables)."""
 
 from __future__ import annotations
 

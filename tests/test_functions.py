@@ -103,10 +103,11 @@ def test_strip_control_characters(spark):
     assert apply(spark, values, strip_control) == [models.control_stripped(v) for v in values]
 
 
+# Made-up records: names keep case, accents, quotes and outer spaces; trailing empty fields don't count.
 @pytest.mark.parametrize("line, name", [
-    ("20180402,zs", "zs"), ("20180402,ls,extra", "ls"), ("20180402, zs", " zs"),
-    ("20180402", None), ("20180402,", None), ("20180402,,", None), (",a", "a"),
-    ("20180402,,x", ""),
+    ("20260305,Zoé O'Hara,vip,7", "Zoé O'Hara"), ("20260305,  Max ,", "  Max "), ("no comma at all", None),
+    (",,,", None), ("20260305,,,late", ""), (",only a name", "only a name"), ("a,\"b,c\"", "\"b"),
+    ("", None),
 ])
 def test_second_field(spark, line, name):
     assert apply(spark, [line], lambda c: second_field(c, ",")) == [name]

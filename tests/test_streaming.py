@@ -224,19 +224,20 @@ def test_update_state_by_key_can_remove_keys(spark, scratch):
 
 def test_blacklist_stream_drops_exact_names(spark, scratch):
     landing, out = f"{scratch}/landing", f"{scratch}/out"
-    values = ["20180402,zs", "20180402,ls,extra", "20180402,ww", "20180402,ww", "20180402,ZS",
-              "20180402, zs", "20180402", "20180402,"]
+    # made-up records: one name is listed in two spellings, one record comes twice
+    values = ["20260306,Noor", "20260306,noor", "20260307,Émile,vip", "20260307,E\u0301mile,vip", "20260307,Ada",
+              "20260307,Ada", "20260308,,late", "20260308", ""]
     rows = [(i, text_line(0, 0, "")[3], 0, v) for i, v in enumerate(values)]
     land(spark, rows, "name_lines", landing, "names")
-    blocked = spark.createDataFrame([("zs", None, None), ("ls", "x", None), ("zs", None, None)],
+    blocked = spark.createDataFrame([("Noor", "spam", None), ("Émile", None, None), ("Noor", None, None), ("Ada ", None, None)],
                                     "name STRING, reason STRING, added_ts TIMESTAMP")
     stream = stream_landed(spark, landing, "name_lines")
     run_to_end(blacklist_stream.start_blacklist_filter(stream, blocked, out, f"{scratch}/ckpt",
                                                        print_preview=False))
     kept = sorted(r.value for r in blacklist_stream.read_kept(spark, out).collect())
-    assert kept == ["20180402, zs", "20180402,ZS", "20180402,ww", "20180402,ww"]
+    assert kept == sorted([values[1], values[3], values[4], values[5], values[6]])
     malformed = sorted(r.value for r in blacklist_stream.read_malformed(spark, out).collect())
-    assert malformed == ["20180402", "20180402,"]
+    assert malformed == ["", "20260308"]
 
 
 def test_landed_text_files_are_read_once(spark, scratch):
