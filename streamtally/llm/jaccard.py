@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.components import components
 from streamtally.llm.hashing import mixed, shingle_hashes
-from streamtally.llm.shared import documents, slices_of, stored, string_bytes
+from streamtally.llm.shared import documents, in_buckets, slices_of, stored, string_bytes
 
 WORDS = 5
 PERCENT = 80
@@ -40,9 +40,11 @@ LIST_COST = 20
 # So many shingles are known as common and come last in the order; results do not depend on them.
 COMMON_SHINGLES = 1 << 17
 BATCH_BYTES = 1 << 20
+LEAST_MATCHES, SIZE_PER_MATCH = 6, 25
 STAR_MATCHES = 3
 SKETCH_BITS = 2048
 BLOCK_MEMBERS = 2048
+FOLLOWERS = 1000
 
 
 def distinct_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -65,7 +67,7 @@ def node_of(shingles: np.ndarray) -> int:
 
 def least_matches(size):
     """How many listed shingles two linked sets share, by the size of the smaller one."""
-    return 6 + size // 25
+    return LEAST_MATCHES + size // SIZE_PER_MATCH
 
 
 def listed(size: int) -> int:
@@ -202,10 +204,18 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` of nodes that link, by their whole texts."""
-    left = texts.select(F.col("node").alias("a"), F.col("text").alias("left"))
-    right = texts.select(F.col("node").alias("b"), F.col("text").alias("right"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(_linked, "a long, b long")
+    """The pairs ``(a, b)`` of nodes that link, by their whole texts.
+
+    ``texts`` lies in buckets by node, so it is read in place and not shuffled.  The
+    text of ``b`` goes to where ``a`` is; that of ``a`` is sent once for up to
+    ``FOLLOWERS`` partners, so a text with many of them fills several tasks.
+    """
+    counted = pairs.groupBy("a").agg(F.ceil(F.count("*") / FOLLOWERS).alias("slots"))
+    dealt = pairs.join(counted, "a").select("a", "b", F.pmod(F.xxhash64("b"), "slots").alias("slot"))
+    left = dealt.select("a", "slot").distinct().join(
+        texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
+    right = dealt.join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
+    return right.join(left, ["a", "slot"]).select("a", "b", "left", "right").mapInArrow(_linked, "a long, b long")
 
 
 def _similar_sizes(left: Column, right: Column) -> Column:
@@ -311,14 +321,23 @@ def _likely(met: DataFrame) -> DataFrame:
             .select(F.explode("firsts").alias("a"), "b"))
 
 
+def _in_enough_lists(lists: DataFrame) -> DataFrame:
+    """The ``node`` of each set that is in as many lists as it shares with any linked set."""
+    smallest = F.ceil(PERCENT * F.col("size") / 100)
+    return (lists.groupBy("node", "size").count()
+            .where(F.col("count") >= LEAST_MATCHES + F.floor(smallest / SIZE_PER_MATCH)).select("node"))
+
+
 def _still_apart(lists: DataFrame, links: DataFrame) -> DataFrame:
     """The lists whose members lie in different groups, their length and the group (``part``) of each member."""
     one_list = Window.partitionBy("key")
     grouped = lists.join(components(links), "node", "left").select(
         "key", "node", "size", F.coalesce("component", "node").alias("part"))
-    return stored(grouped.withColumn("least", F.min("part").over(one_list))
-                  .withColumn("most", F.max("part").over(one_list)).withColumn("members", F.count("*").over(one_list))
-                  .where("least <> most").drop("least", "most"), "lists_apart")
+    apart = stored(grouped.withColumn("least", F.min("part").over(one_list))
+                   .withColumn("most", F.max("part").over(one_list)).where("least <> most")
+                   .drop("least", "most"), "lists_apart")
+    return stored(apart.join(_in_enough_lists(apart), "node", "left_semi")
+                  .withColumn("members", F.count("*").over(one_list)).where("members > 1"), "lists_to_search")
 
 
 def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -352,16 +371,16 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         100 * F.col("shared") >= PERCENT * (F.col("size") + F.col("first.size") - F.col("shared")))
     small_links = small.select(F.col("first.node").alias("a"), F.col("node").alias("b"))
 
-    lists = met.where("shared = 0")
-    busy = lists.groupBy("node").count().where(F.col("count") >= STAR_MATCHES).select("node")
-    texts = stored(rows.mapInArrow(_with_nodes, "node long, bits binary, text string").join(busy, "node", "left_semi")
-                   .dropDuplicates(["node"]), "candidate_texts")
-    stars = _likely(lists.where("node <> first.node"))
+    busy = stored(_in_enough_lists(met.where("shared = 0")), "sets_in_lists")
+    lists = stored(met.where("shared = 0").join(busy, "node", "left_semi"), "lists")
+    texts = in_buckets(rows.mapInArrow(_with_nodes, "node long, bits binary, text string")
+                       .join(busy, "node", "left_semi").dropDuplicates(["node"]), "candidate_texts", "node")
+    stars = stored(_likely(lists.where("node <> first.node")), "first_candidates")
     links = stored(small_links.unionByName(verified(stars, texts)).distinct(), "links")
     sketches = texts.select("node", "bits")
     for nearest in (True, False):
         apart = _still_apart(lists, links)
-        found = verified(_candidates(apart, sketches, nearest), texts)
+        found = verified(stored(_candidates(apart, sketches, nearest), "candidates"), texts)
         links = stored(links.unionByName(found), "links")
     found = components(links)
 

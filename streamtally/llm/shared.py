@@ -30,6 +30,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_buckets(df: DataFrame, name: str, column: str) -> DataFrame:
+    """Like :func:`stored`, in one bucket per shuffle partition by ``column``.
+
+    Joins on that column then read the table in place instead of shuffling it.
+    The catalogue entry that a bucketed write needs goes again at once; the files stay.
+    """
+    spark = df.sparkSession
+    buckets = partitions_of(spark)
+    folder = new_run_folder(spark, name)
+    table = f"{name}_{folder.rsplit('/', 1)[-1]}"
+    (df.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(column)
+     .option("path", f"{folder}/table").saveAsTable(table))
+    found = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return found
+
+
 def string_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of an Arrow string column and the offsets of its rows, null as empty."""
     if isinstance(column, pa.ChunkedArray):
