@@ -55,6 +55,40 @@ def windowed_word_counts(lines: DataFrame, seconds: int = 60) -> DataFrame:
                        ["window_start"])
 
 
+def file_keywords(lines: DataFrame, top: int = 10) -> DataFrame:
+    """The words that best tell each file from the others.
+
+    A word scores its occurrences in the file times the logarithm of the share of
+    files that have it, inverted; a word of all files scores 0 and is left out.
+    """
+    counts = word_count_per_file(lines)
+    spread = counts.groupBy("word").agg(F.count("*").alias("spread"))
+    files = lines.where(F.size(tokens(F.col("value"))) > 0).select(F.count_distinct("source_name")).scalar()
+    scored = counts.join(spread, "word").select(
+        "source_name", "word", F.col("word_count").alias("occurrences"),
+        (F.col("word_count") * F.ln(files / F.col("spread"))).alias("score")).where("score > 0")
+    best = Window.partitionBy("source_name").orderBy(F.desc("score"), "word")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select(
+        "source_name", "rank", "word", "occurrences", "score")
+
+
+def trending_words(hourly: DataFrame, top: int = 10, hours: int = 24) -> DataFrame:
+    """Each hour's words that rose most above their hourly average over the ``hours`` before.
+
+    ``hourly`` has one row per ``window_start`` (a whole hour) and word, so a word's
+    history is as long as the hours it occurs in.  Rises are compared as whole
+    numbers (times ``hours``), free of rounding.
+    """
+    hour_no = F.floor(F.unix_seconds("window_start") / 3600)
+    before = Window.partitionBy("word").orderBy("hour_no").rangeBetween(-hours, -1)
+    counted = hourly.withColumn("hour_no", hour_no).withColumn(
+        "previous_count", F.coalesce(F.sum("word_count").over(before), F.lit(0).cast("bigint")))
+    rises = counted.withColumn("rise", hours * F.col("word_count") - F.col("previous_count")).where("rise > 0")
+    best = Window.partitionBy("window_start").orderBy(F.desc("rise"), "word")
+    return rises.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select(
+        F.col("window_start").alias("hour_start"), "rank", "word", "word_count", "previous_count")
+
+
 def running_word_totals(per_batch: DataFrame) -> DataFrame:
     """Running totals per word after each batch it occurs in.
 

@@ -13,6 +13,7 @@ from streamtally.operators import (
     cells,
     clicks,
     counters,
+    deliveries,
     events,
     visits,
     words,
@@ -50,6 +51,11 @@ def access_log_rejects(spark, folder):
     return spark.read.schema(REJECTS_SCHEMA).parquet(path)
 
 
+def lost_shipped_lines(spark, folder):
+    """Log lines that agents tailed but that never reached a topic."""
+    return deliveries.lost_lines(read_table(spark, folder, "agent_events"), _records(spark, folder))
+
+
 def course_clicks(spark, folder):
     """Clean rows that are course-page clicks, whatever their status."""
     return access.course_clicks(_records(spark, folder))
@@ -218,6 +224,11 @@ def word_count_per_file(spark, folder):
     return words.word_count_per_file(_lines(spark, folder, "file"))
 
 
+def file_keywords(spark, folder):
+    """The ten words that best tell each landed file from the others."""
+    return words.file_keywords(_lines(spark, folder, "file"))
+
+
 def approx_heavy_hitter_words(spark, folder):
     """Most frequent words with approximate counts, from a bounded sketch."""
     return words.approx_heavy_hitters(_lines(spark, folder))
@@ -317,6 +328,13 @@ def cell_counter_values(spark, folder):
     return cells.counter_cells(read_table(spark, folder, "cell_puts"))
 
 
+def counts_as_served(spark, folder):
+    """The count each lookup was shown at its time, next to the latest, to find outdated answers."""
+    tables = {counter: table for table, counter in counters.COUNTER_OF_TABLE.items()}
+    return cells.counts_as_served(read_table(spark, folder, "counter_keys"),
+                                  read_table(spark, folder, "cell_puts"), tables)
+
+
 def counter_merge_into_cells(spark, folder):
     """Stored counts plus streamed increments per counter key, upserted as cells.
 

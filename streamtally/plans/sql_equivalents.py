@@ -357,6 +357,71 @@ SELECT make_timestamp(epoch_us(arrival_ts) - epoch_us(arrival_ts) % 60000000) AS
 FROM tok GROUP BY 1, 2
 """
 
+TRENDING_WORDS = _TOKENS + """
+, hourly AS (
+  SELECT make_timestamp(epoch_us(arrival_ts) - epoch_us(arrival_ts) % 3600000000) AS hour_start, word,
+         count(*) AS word_count
+  FROM tok GROUP BY 1, 2
+), history AS (
+  SELECT *, CAST(coalesce(sum(word_count) OVER (
+           PARTITION BY word ORDER BY hour_start
+           RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND INTERVAL 1 HOUR PRECEDING), 0) AS BIGINT) AS previous_count
+  FROM hourly
+)
+SELECT hour_start, CAST(row_number() OVER (
+         PARTITION BY hour_start ORDER BY 24 * word_count - previous_count DESC, word) AS INTEGER) AS rank,
+       word, word_count, previous_count
+FROM history WHERE 24 * word_count > previous_count QUALIFY rank <= 10
+"""
+
+FILE_KEYWORDS = _TOKENS + """
+, counted AS (
+  SELECT source_name, word, count(*) AS occurrences FROM tok WHERE channel = 'file' GROUP BY source_name, word
+), scored AS (
+  SELECT source_name, word, occurrences,
+         occurrences * ln((SELECT count(DISTINCT source_name) FROM counted) / count(*) OVER (PARTITION BY word)) AS score
+  FROM counted
+)
+SELECT source_name, CAST(row_number() OVER (PARTITION BY source_name ORDER BY score DESC, word) AS INTEGER) AS rank,
+       word, occurrences, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""
+
+LOST_SHIPPED_LINES = """
+WITH shipped AS (
+  SELECT body AS line, count(DISTINCT event_id) AS shipped, min(received_ts) AS first_shipped
+  FROM agent_events WHERE headers.file IS NOT NULL GROUP BY body
+), received AS (
+  SELECT line, count(*) AS received
+  FROM (SELECT DISTINCT topic, kafka_partition, kafka_offset, value AS line FROM access_records) GROUP BY line
+)
+SELECT line, shipped, coalesce(received, 0) AS received, shipped - coalesce(received, 0) AS missing, first_shipped
+FROM shipped LEFT JOIN received USING (line) WHERE shipped > coalesce(received, 0)
+"""
+
+COUNTS_AS_SERVED = """
+WITH asked AS (
+  SELECT *, row_number() OVER () AS nth,
+         CASE counter WHEN 'course' THEN 'course_clickcount'
+                      WHEN 'search_course' THEN 'course_search_clickcount' END AS table_name
+  FROM counter_keys
+), puts AS (
+  SELECT table_name, row_key, version,
+         {'version': version, 'put_id': put_id, 'number':
+          CASE WHEN regexp_full_match(value, '[0-9]+') THEN try_cast(value AS BIGINT) END} AS put
+  FROM cell_puts WHERE family = 'info' AND qualifier = 'click_count'
+), found AS (
+  SELECT nth, max(put) FILTER (WHERE version <= epoch_ms(requested_ts)) AS served, max(put) AS latest
+  FROM asked JOIN puts USING (table_name, row_key) GROUP BY nth
+), shown AS (
+  SELECT lookup_id, counter, row_key, requested_ts, served.version AS served_version,
+         CASE WHEN served IS NULL THEN 0 ELSE served.number END AS served_count,
+         CASE WHEN latest IS NULL THEN 0 ELSE latest.number END AS latest_count
+  FROM asked LEFT JOIN found USING (nth)
+)
+SELECT *, served_count IS DISTINCT FROM latest_count AS outdated FROM shown
+"""
+
 LANDED_FILE_LINES = """
 SELECT line_id, source_name, batch_no, value FROM text_lines WHERE channel = 'file'
 """

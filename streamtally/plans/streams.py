@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.timeparts import arrival_batch_no
-from streamtally.operators import access, clicks, events
+from streamtally.operators import access, clicks, events, words
 from streamtally.session import new_run_folder
 from streamtally.sinks.tables import overwrite_partitions, read_written
 from streamtally.sources.tables import read_table, stream_table
@@ -220,6 +220,14 @@ def windowed_word_counts(spark, folder):
     return windows.read_windowed_word_counts(spark, out)
 
 
+def trending_words(spark, folder):
+    """Each hour's ten words that rose most above their average over the day before."""
+    out, checkpoint = _run(spark, "trending_words")
+    run_replay(spark, lambda: windows.start_windowed_word_counts(
+        _text_stream(spark, folder), out, checkpoint, window_seconds=3600))
+    return words.trending_words(windows.read_windowed_word_counts(spark, out))
+
+
 def landed_file_lines(spark, folder):
     """Lines of landed files, each file read once."""
     out, checkpoint = _run(spark, "landed_file_lines")
