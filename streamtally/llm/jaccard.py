@@ -42,7 +42,8 @@ COMMON_SHINGLES = 1 << 17
 BATCH_BYTES = 1 << 20
 LEAST_MATCHES, SIZE_PER_MATCH = 6, 25
 STAR_MATCHES = 3
-SKETCH_BITS = 2048
+# Sets of up to so many shingles have short sketches, as these already tell most of them apart.
+SKETCH_BITS, SHORT_BITS, SHORT_SIZE = 2048, 512, 800
 BLOCK_MEMBERS = 2048
 FOLLOWERS = 1000
 
@@ -226,11 +227,25 @@ def sketch(shingles: np.ndarray) -> bytes:
     """Bits that are set where an odd number of shingles fall.
 
     Two sets differ in at least as many shingles as their sketches do in bits.
+    The parts of a long sketch, combined by exclusive or, are the set's short one.
     """
-    bits = np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    width = SHORT_BITS if len(shingles) <= SHORT_SIZE else SKETCH_BITS
+    bits = np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
     return np.packbits(bits.astype(np.uint8)).tobytes()
 
 
+def sketch_rows(sketches: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The short sketch of each set, the long ones, and each set's place among these (-1 for none)."""
+    has_long = np.array([8 * len(bits) == SKETCH_BITS for bits in sketches], bool)
+    long = np.frombuffer(b"".join(bits for bits in sketches if 8 * len(bits) == SKETCH_BITS), np.uint64)
+    long = long.reshape(-1, SKETCH_BITS // 64)
+    short = np.empty((len(sketches), SHORT_BITS // 64), np.uint64)
+    short[~has_long] = np.frombuffer(b"".join(bits for bits in sketches if 8 * len(bits) == SHORT_BITS),
+                                     np.uint64).reshape(-1, SHORT_BITS // 64)
+    short[has_long] = np.bitwise_xor.reduce(long.reshape(-1, SKETCH_BITS // SHORT_BITS, SHORT_BITS // 64), axis=1)
+    return short, long, np.where(has_long, np.cumsum(has_long) - 1, -1)
+
+
 def room_to_differ(left: np.ndarray, right: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """In how many more shingles pairs of sets may differ and still link; negative if they can't link.
 
@@ -243,7 +258,7 @@ def _compared(run: pa.Table, ends: np.ndarray, nearest: bool) -> Iterator[pa.Rec
     """Pairs within the blocks of ``run``; ``ends`` has the end of each row's block."""
     node, size, part, side = (run[name].to_numpy() for name in ("node", "size", "part", "side"))
     across = run["block"].to_numpy() != run["other"].to_numpy()
-    bits = np.frombuffer(b"".join(run["bits"].to_pylist()), np.uint64).reshape(len(node), -1)
+    short, long, place = sketch_rows(run["bits"].to_pylist())
     best, most = np.zeros(len(node), np.int64), np.full(len(node), -1)
     left, step = np.arange(len(node)), 1
     while len(left := left[left + step < ends[left]]):  # each row with the one ``step`` places on
@@ -251,7 +266,9 @@ def _compared(run: pa.Table, ends: np.ndarray, nearest: bool) -> Iterator[pa.Rec
         fits = ((part[left] != part[right]) & ~(across[left] & (side[left] == side[right]))
                 & (100 * np.minimum(size[left], size[right]) >= PERCENT * np.maximum(size[left], size[right])))
         a, b = left[fits], right[fits]
-        room = room_to_differ(bits[a], bits[b], size[a] + size[b])
+        room = room_to_differ(short[a], short[b], size[a] + size[b])
+        both = (room >= 0) & (place[a] >= 0) & (place[b] >= 0)
+        room[both] = room_to_differ(long[place[a[both]]], long[place[b[both]]], size[a[both]] + size[b[both]])
         a, b, room = a[room >= 0], b[room >= 0], room[room >= 0]
         if nearest:
             for one, two in ((a, b), (b, a)):

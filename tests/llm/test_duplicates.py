@@ -20,6 +20,7 @@ from streamtally.llm.jaccard import (
     room_to_differ,
     similar_groups,
     sketch,
+    sketch_rows,
 )
 from streamtally.llm.lines import FANOUT, LineRuns, dedupe_lines, long_lines
 from streamtally.llm.repeats import remove_repeats
@@ -104,6 +105,19 @@ def test_similar_groups_of_many_variants(spark, monkeypatch):
     assert all(len(lists[a] & lists[b]) >= least_matches(min(sizes[a], sizes[b])) for a, b in pairs)
 
 
+def test_sketches_of_any_length_never_overstate_a_difference():
+    drawn = np.unique(np.random.default_rng(3).integers(0, 2 ** 63, 1000, dtype=np.uint64))
+    sets = [drawn[:700], drawn[:800], drawn[:801], drawn[100:950], drawn, drawn[:0]]
+    short, long, place = sketch_rows([sketch(s) for s in sets])
+    assert place.tolist() == [-1, -1, 0, 1, 2, -1]
+    for a in range(len(sets)):
+        for b in range(a):
+            differ = len(np.setxor1d(sets[a], sets[b]))
+            assert np.bitwise_count(short[a] ^ short[b]).sum() <= differ
+            if place[a] >= 0 and place[b] >= 0:
+                assert np.bitwise_count(long[place[a]] ^ long[place[b]]).sum() <= differ
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(1, 40) if i % 13] + [(90, 70), (70, 80), (5, 5)]
     found = components(spark.createDataFrame(edges, "a long, b long")).collect()
