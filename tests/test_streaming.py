@@ -389,6 +389,32 @@ def test_window_counts_resume_and_take_late_lines(spark, scratch):
     assert (ts("2026-03-02 10:00:00"), "a", 2) in got
 
 
+def test_trending_words_resume_after_a_stop_and_take_late_lines(spark, scratch):
+    from streamtally.operators.words import trending_words
+    from streamtally.streaming import windows
+    from tests.builders import ts
+    landing, out, checkpoint = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+
+    def run():
+        stream = stream_landed(spark, landing, "text_lines", max_files_per_trigger=1)
+        run_to_end(windows.start_windowed_word_counts(stream, out, checkpoint, window_seconds=3600))
+
+    land(spark, [text_line(1, 0, "a a b", arrival=ts("2026-03-02 10:05:00")),
+                 text_line(2, 0, "a b b", arrival=ts("2026-03-02 11:59:59"))], "text_lines", landing, "t0")
+    run()
+    land(spark, [text_line(3, 1, "c c", arrival=ts("2026-03-02 10:30:00")),  # late
+                 text_line(4, 1, "a c", arrival=ts("2026-03-03 10:00:00")),
+                 text_line(5, 1, "c", arrival=ts("2026-03-03 11:00:00"))], "text_lines", landing, "t1")
+    run()
+    found = trending_words(windows.read_windowed_word_counts(spark, out))
+    got = found.select(F.date_format("hour_start", "dd HH"), "rank", "word", "word_count", "previous_count").collect()
+    assert sorted(map(tuple, got)) == [
+        ("02 10", 1, "a", 2, 0), ("02 10", 2, "c", 2, 0), ("02 10", 3, "b", 1, 0),
+        ("02 11", 1, "b", 2, 1), ("02 11", 2, "a", 1, 2),
+        ("03 10", 1, "c", 1, 2), ("03 10", 2, "a", 1, 3),
+        ("03 11", 1, "c", 1, 1)]
+
+
 def test_hourly_clicks_resume_and_count_copies_once(spark, scratch):
     import datetime as dt
     from streamtally.streaming import windows
