@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.components import components
 from streamtally.llm.hashing import mixed, shingle_hashes
-from streamtally.llm.shared import documents, in_buckets, slices_of, stored, string_bytes
+from streamtally.llm.shared import documents, in_buckets, slices_of, stored, stored_alone, string_bytes
 
 WORDS = 5
 PERCENT = 80
@@ -45,6 +45,8 @@ STAR_MATCHES = 3
 # Sets of up to so many shingles have short sketches, as these already tell most of them apart.
 SKETCH_BITS, SHORT_BITS, SHORT_SIZE = 2048, 512, 800
 BLOCK_MEMBERS = 2048
+# Bits of the filter (8 MB) that keeps texts which meet no other from being shuffled.
+FILTER_BITS = 26
 FOLLOWERS = 1000
 
 
@@ -179,19 +181,46 @@ class KeyMaker:
                                        "size": np.concatenate(sizes), "shared": np.concatenate(shared)})
 
 
-def _with_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen: set[int] = set()
-    for batch in batches:
-        first, nodes, bits = [], [], []
-        for i, shingles in enumerate(distinct_sets(batch["text"])):
-            node = node_of(shingles)
-            if node and node not in seen:
-                seen.add(node)
-                first.append(i)
-                nodes.append(node)
-                bits.append(sketch(shingles))
-        yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "bits": pa.array(bits, pa.binary()),
-                               "text": batch["text"].take(pa.array(first, pa.int64()))})
+def node_filter(nodes: DataFrame) -> np.ndarray:
+    """A Bloom filter of the column ``node``: two bits each, in words of 64.
+
+    Its size is fixed.  With very many nodes it lets more others through, which costs time but changes no result.
+    """
+    places = F.explode(F.array(*[F.shiftrightunsigned("node", shift).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+                                 for shift in (0, FILTER_BITS)])).alias("place")
+    found = (nodes.select(places).groupBy(F.shiftright("place", 6).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, CAST(place & 63 AS INT))")).alias("bits")).toArrow())
+    words = np.zeros(1 << FILTER_BITS - 6, np.uint64)
+    words[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return words
+
+
+def may_hold(words: np.ndarray, node: int) -> bool:
+    """Whether the filter lets a node through; it does so for all that it was made of."""
+    for shift in (0, FILTER_BITS):
+        place = (node % (1 << 64) >> shift) % (1 << FILTER_BITS)
+        if not int(words[place >> 6]) >> (place & 63) & 1:
+            return False
+    return True
+
+
+def _texts_in(words: np.ndarray):
+    """A function that keeps texts whose node the filter lets through, once a task, with node and sketch."""
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            first, nodes, bits = [], [], []
+            for i, shingles in enumerate(distinct_sets(batch["text"])):
+                node = node_of(shingles)
+                if node and node not in seen and may_hold(words, node):
+                    seen.add(node)
+                    first.append(i)
+                    nodes.append(node)
+                    bits.append(sketch(shingles))
+            yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "bits": pa.array(bits, pa.binary()),
+                                   "text": batch["text"].take(pa.array(first, pa.int64()))})
+
+    return texts
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -357,6 +386,32 @@ def _still_apart(lists: DataFrame, links: DataFrame) -> DataFrame:
                   .withColumn("members", F.count("*").over(one_list)).where("members > 1"), "lists_to_search")
 
 
+def _all_links(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of sets that link, enough to join each group."""
+    # One shuffle by key serves the removal of repeated sets and the search for keys that sets share.
+    by_key = Window.partitionBy("key", "shared")
+    met = stored(keys.repartition("key").dropDuplicates(["key", "shared", "node"])
+                 .withColumn("first", F.min(F.struct("size", "node")).over(by_key))
+                 .withColumn("n", F.count("*").over(by_key)).where("n > 1").drop("n"), "shared_keys")
+
+    small = met.where("shared > 0 AND node <> first.node").where(
+        100 * F.col("shared") >= PERCENT * (F.col("size") + F.col("first.size") - F.col("shared")))
+    small_links = small.select(F.col("first.node").alias("a"), F.col("node").alias("b"))
+
+    busy = stored(_in_enough_lists(met.where("shared = 0")), "sets_in_lists")
+    lists = stored(met.where("shared = 0").join(busy, "node", "left_semi"), "lists")
+    texts = in_buckets(rows.mapInArrow(_texts_in(node_filter(busy)), "node long, bits binary, text string"),
+                       "candidate_texts", "node")
+    stars = stored(_likely(lists.where("node <> first.node")), "first_candidates")
+    links = stored(small_links.unionByName(verified(stars, texts)).distinct(), "links")
+    sketches = texts.select("node", "bits")
+    for nearest in (True, False):
+        apart = _still_apart(lists, links)
+        found = verified(stored(_candidates(apart, sketches, nearest), "candidates"), texts)
+        links = stored(links.unionByName(found), "links")
+    return links
+
+
 def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row.
 
@@ -378,27 +433,7 @@ def similar_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.col("size").between(1, 2 * BOUNDARIES[-1])).groupBy("size").count().collect()}
     keys = rows.mapInArrow(KeyMaker(choose_boundary(sizes), common), "key long, node long, size int, shared int")
 
-    # One shuffle by key serves the removal of repeated sets and the search for keys that sets share.
-    by_key = Window.partitionBy("key", "shared")
-    met = stored(keys.repartition("key").dropDuplicates(["key", "shared", "node"])
-                 .withColumn("first", F.min(F.struct("size", "node")).over(by_key))
-                 .withColumn("n", F.count("*").over(by_key)).where("n > 1").drop("n"), "shared_keys")
-
-    small = met.where("shared > 0 AND node <> first.node").where(
-        100 * F.col("shared") >= PERCENT * (F.col("size") + F.col("first.size") - F.col("shared")))
-    small_links = small.select(F.col("first.node").alias("a"), F.col("node").alias("b"))
-
-    busy = stored(_in_enough_lists(met.where("shared = 0")), "sets_in_lists")
-    lists = stored(met.where("shared = 0").join(busy, "node", "left_semi"), "lists")
-    texts = in_buckets(rows.mapInArrow(_with_nodes, "node long, bits binary, text string")
-                       .join(busy, "node", "left_semi").dropDuplicates(["node"]), "candidate_texts", "node")
-    stars = stored(_likely(lists.where("node <> first.node")), "first_candidates")
-    links = stored(small_links.unionByName(verified(stars, texts)).distinct(), "links")
-    sketches = texts.select("node", "bits")
-    for nearest in (True, False):
-        apart = _still_apart(lists, links)
-        found = verified(stored(_candidates(apart, sketches, nearest), "candidates"), texts)
-        links = stored(links.unionByName(found), "links")
+    links = stored_alone(spark, "links", lambda: _all_links(rows, keys))
     found = components(links)
 
     named = sets.join(found, "node", "left").withColumn("part", F.coalesce("component", "node"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -19,19 +22,54 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
+# Folders of the tables stored on the way to one that is being built by ``stored_alone``.
+_on_the_way: ContextVar[list[str] | None] = ContextVar("folders_on_the_way", default=None)
+
+
+def _note(folder: str) -> None:
+    made = _on_the_way.get()
+    if made is not None:
+        made.append(folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to the folder all executors share and read it back.
 
     Later steps then start from files that outlive the executors which made
     them, and an expensive step runs once however often its result is used.
     """
-    path = f"{new_run_folder(df.sparkSession, name)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = new_run_folder(df.sparkSession, name)
+    _note(folder)
+    df.write.parquet(f"{folder}/table")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/table")
+
+
+def stored_alone(spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the table that ``build()`` returns, then remove all tables stored on the way to it.
+
+    Blocks can be nested: the table of an inner one goes with those of the outer one.
+    """
+    made: list[str] = []
+    outer = _on_the_way.set(made)
+    folder = new_run_folder(spark, name)
+    try:
+        df = build()
+        df.write.parquet(f"{folder}/table")
+    finally:
+        _on_the_way.reset(outer)
+        for passed in made:
+            _remove(spark, passed)
+    _note(folder)
+    return spark.read.schema(df.schema).parquet(f"{folder}/table")
 
 
 def in_buckets(df: DataFrame, name: str, column: str) -> DataFrame:
-    """Like :func:`stored`, in one bucket per shuffle partition by ``column``.
+    """Like :func:`stored`, with one row per value of ``column``, in a bucket per shuffle partition.
 
     Joins on that column then read the table in place instead of shuffling it.
     The catalogue entry that a bucketed write needs goes again at once; the files stay.
@@ -39,8 +77,9 @@ def in_buckets(df: DataFrame, name: str, column: str) -> DataFrame:
     spark = df.sparkSession
     buckets = partitions_of(spark)
     folder = new_run_folder(spark, name)
+    _note(folder)
     table = f"{name}_{folder.rsplit('/', 1)[-1]}"
-    (df.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(column)
+    (df.repartition(buckets, column).dropDuplicates([column]).write.bucketBy(buckets, column).sortBy(column)
      .option("path", f"{folder}/table").saveAsTable(table))
     found = spark.table(table)
     spark.sql(f"DROP TABLE {table}")
