@@ -1,9 +1,9 @@
 """From raw documents to token ids: filter, clean, deduplicate, mix and encode.
 
 Each stage is a function of (spark, documents, folder of tables).  Its result
-is written as Parquet and read again as the next stage's documents, so a stage
-can be repeated on its own and a lost executor costs a part of one stage.  All
-stages but the last return the columns of ``documents``.
+is written as Parquet and read again as the next stage's documents, so a lost
+executor costs a part of one stage.  Tables that no later stage reads are
+removed at once.  All stages but the last return the columns of ``documents``.
 """
 
 from __future__ import annotations
@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.llm import jaccard, lines, mixing, tokens, toxicity
-from streamtally.llm.shared import documents, stored
-from streamtally.session import new_run_folder
+from streamtally.llm.shared import documents, stored, stored_alone
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -43,8 +42,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     """
     rows = stored(docs.select(*COLUMNS, F.xxhash64("text").alias("text_hash"),
                               F.monotonically_increasing_id().alias("row_no")), "numbered_rows")
-    groups = jaccard.similar_groups(rows, "row_no").select(F.col("doc_id").alias("row_no"), "component_id")
-    followers = stored(groups.where("row_no <> component_id"), "near_duplicates")
+    followers = stored_alone(spark, "near_duplicates", lambda: jaccard.similar_groups(rows, "row_no").select(
+        F.col("doc_id").alias("row_no"), "component_id").where("row_no <> component_id"))
     members = followers.unionByName(followers.select(F.col("component_id").alias("row_no"), "component_id").distinct())
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "row_no")
     kept = (rows.select("row_no", "doc_id", "text_hash").join(members, "row_no")
@@ -77,10 +76,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the stored documents of a folder of tables."""
-    docs = documents(spark, folder)
-    out = new_run_folder(spark, "corpus_pipeline")
-    for name, stage in STAGES:
-        stage(spark, docs, folder).write.parquet(f"{out}/{name}")
-        docs = spark.read.parquet(f"{out}/{name}")
-    return docs
+    """Apply all stages to the stored documents of a folder of tables.
+
+    An empty table, or one of which a stage keeps nothing, gives an empty result.
+    """
+    def after(count: int) -> DataFrame:
+        """The documents as the first ``count`` stages leave them."""
+        if not count:
+            return documents(spark, folder)
+        name, stage = STAGES[count - 1]
+        return stored_alone(spark, name, lambda: stage(spark, after(count - 1), folder))
+
+    return after(len(STAGES))
