@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.components import components
 from streamtally.llm.hashing import mixed, shingle_hashes
-from streamtally.llm.shared import documents, in_buckets, slices_of, stored, stored_alone, string_bytes
+from streamtally.llm.shared import dealt_by, documents, in_buckets, slices_of, stored, stored_alone, string_bytes
 
 WORDS = 5
 PERCENT = 80
@@ -367,11 +367,14 @@ def _likely(met: DataFrame) -> DataFrame:
             .select(F.explode("firsts").alias("a"), "b"))
 
 
+def _fewest_lists() -> Column:
+    """In how many lists a set of ``size`` shingles is at least together with any linked set."""
+    return LEAST_MATCHES + F.floor(F.ceil(PERCENT * F.col("size") / 100) / SIZE_PER_MATCH)
+
+
 def _in_enough_lists(lists: DataFrame) -> DataFrame:
     """The ``node`` of each set that is in as many lists as it shares with any linked set."""
-    smallest = F.ceil(PERCENT * F.col("size") / 100)
-    return (lists.groupBy("node", "size").count()
-            .where(F.col("count") >= LEAST_MATCHES + F.floor(smallest / SIZE_PER_MATCH)).select("node"))
+    return lists.groupBy("node", "size").count().where(F.col("count") >= _fewest_lists()).select("node")
 
 
 def _still_apart(lists: DataFrame, links: DataFrame) -> DataFrame:
@@ -390,18 +393,23 @@ def _all_links(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of sets that link, enough to join each group."""
     # One shuffle by key serves the removal of repeated sets and the search for keys that sets share.
     by_key = Window.partitionBy("key", "shared")
-    met = stored(keys.repartition("key").dropDuplicates(["key", "shared", "node"])
-                 .withColumn("first", F.min(F.struct("size", "node")).over(by_key))
-                 .withColumn("n", F.count("*").over(by_key)).where("n > 1").drop("n"), "shared_keys")
+    met = (keys.repartition("key").dropDuplicates(["key", "shared", "node"])
+           .withColumn("first", F.min(F.struct("size", "node")).over(by_key))
+           .withColumn("n", F.count("*").over(by_key)).where("n > 1"))
+    # One shuffle by set then serves all that is asked of a set's lists.
+    in_lists = F.count(F.when(F.col("shared") == 0, 1)).over(Window.partitionBy("node"))
+    met = in_buckets(dealt_by(met.drop("n"), "node").withColumn("lists", in_lists)
+                     .where((F.col("shared") > 0) | (F.col("lists") >= _fewest_lists())).drop("lists"),
+                     "shared_keys", "node")
 
     small = met.where("shared > 0 AND node <> first.node").where(
         100 * F.col("shared") >= PERCENT * (F.col("size") + F.col("first.size") - F.col("shared")))
     small_links = small.select(F.col("first.node").alias("a"), F.col("node").alias("b"))
 
-    busy = stored(_in_enough_lists(met.where("shared = 0")), "sets_in_lists")
-    lists = stored(met.where("shared = 0").join(busy, "node", "left_semi"), "lists")
-    texts = in_buckets(rows.mapInArrow(_texts_in(node_filter(busy)), "node long, bits binary, text string"),
-                       "candidate_texts", "node")
+    lists = met.where("shared = 0")
+    likely_texts = rows.mapInArrow(_texts_in(node_filter(lists.select("node").distinct())),
+                                   "node long, bits binary, text string")
+    texts = in_buckets(dealt_by(likely_texts, "node").dropDuplicates(["node"]), "candidate_texts", "node")
     stars = stored(_likely(lists.where("node <> first.node")), "first_candidates")
     links = stored(small_links.unionByName(verified(stars, texts)).distinct(), "links")
     sketches = texts.select("node", "bits")

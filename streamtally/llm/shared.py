@@ -68,18 +68,23 @@ def stored_alone(spark: SparkSession, name: str, build: Callable[[], DataFrame])
     return spark.read.schema(df.schema).parquet(f"{folder}/table")
 
 
+def dealt_by(df: DataFrame, column: str) -> DataFrame:
+    """``df`` in one shuffle partition per bucket of :func:`in_buckets`."""
+    return df.repartition(partitions_of(df.sparkSession), column)
+
+
 def in_buckets(df: DataFrame, name: str, column: str) -> DataFrame:
-    """Like :func:`stored`, with one row per value of ``column``, in a bucket per shuffle partition.
+    """Like :func:`stored`, in one bucket per shuffle partition by ``column``.
 
-    Joins on that column then read the table in place instead of shuffling it.
+    Joins and groups on that column then read the table in place instead of
+    shuffling it.  ``df`` comes from :func:`dealt_by`, so each bucket is one file.
     The catalogue entry that a bucketed write needs goes again at once; the files stay.
     """
     spark = df.sparkSession
-    buckets = partitions_of(spark)
     folder = new_run_folder(spark, name)
     _note(folder)
     table = f"{name}_{folder.rsplit('/', 1)[-1]}"
-    (df.repartition(buckets, column).dropDuplicates([column]).write.bucketBy(buckets, column).sortBy(column)
+    (df.write.bucketBy(partitions_of(spark), column).sortBy(column)
      .option("path", f"{folder}/table").saveAsTable(table))
     found = spark.table(table)
     spark.sql(f"DROP TABLE {table}")
@@ -138,5 +143,13 @@ def range_of(key: Column, bounds: list[int]) -> Column:
     return locate(key)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def partitions_of(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
