@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.llm.shared import documents
+from streamtally.llm.shared import documents, unused
 from streamtally.session import new_run_folder
 
 WHITE = " \t\n\x0b\x0c\r"
@@ -130,17 +130,18 @@ def drop_repeated(docs: DataFrame, lines: DataFrame, frequent: DataFrame) -> Dat
     A frequent line stays in the document with the largest id that holds it,
     as often as it stands there.  ``lines`` are the :func:`long_lines` of ``docs``.
     """
-    gone = (lines.join(frequent, ["line_hash", "line_check"])
-            .where(~F.col("doc_id").eqNullSafe(F.col("last_id")))
-            .groupBy("row_key").agg(F.collect_set("at").alias("gone")))
-    joined = (docs.withColumn("row_key", row_key()).join(gone, "row_key", "left").drop("row_key")
-              .withColumn("lines", split_lines(F.col("text"))))
-    places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))
-    kept = F.when(F.col("gone").isNull(), F.coalesce("text", F.lit(""))).otherwise(
-        F.array_join(F.transform(places, lambda at: F.get(F.col("lines"), at)), "\n"))
-    return (joined.withColumn("n_lines", F.size("lines").cast("long"))
-            .withColumn("n_dropped", F.coalesce(F.size("gone"), F.lit(0)).cast("long"))
-            .withColumn("kept", kept).drop("lines", "gone"))
+    key, gone, parts = (unused(docs, name) for name in ("row_key", "gone", "lines"))
+    dropped = (lines.join(frequent, ["line_hash", "line_check"])
+               .where(~F.col("doc_id").eqNullSafe(F.col("last_id")))
+               .groupBy(F.col("row_key").alias(key)).agg(F.collect_set("at").alias(gone)))
+    joined = (docs.withColumn(key, row_key()).join(dropped, key, "left").drop(key)
+              .withColumn(parts, split_lines(F.col("text"))))
+    places = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col(gone))
+    kept = F.when(F.col(gone).isNull(), F.coalesce("text", F.lit(""))).otherwise(
+        F.array_join(F.transform(places, lambda at: F.get(F.col(parts), at)), "\n"))
+    return (joined.withColumn("n_lines", F.size(parts).cast("long"))
+            .withColumn("n_dropped", F.coalesce(F.size(gone), F.lit(0)).cast("long"))
+            .withColumn("kept", kept).drop(parts, gone))
 
 
 def dedupe_lines(docs: DataFrame) -> DataFrame:

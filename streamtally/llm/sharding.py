@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamtally.llm.shared import NO_ID, documents, order_bounds, partitions_of, range_of, stored
+from streamtally.llm.shared import NO_ID, documents, order_bounds, partitions_of, range_of, stored, unused
 
 ROUNDS = 6
 ROW_OVERHEAD_BYTES = 16
@@ -61,8 +61,8 @@ def row_at(places: np.ndarray, rows: int, seed: int = 0) -> np.ndarray:
     return _walk(places, rows, seed, back=True)
 
 
-def number_rows(df: DataFrame, order: str, ties: list[str]) -> DataFrame:
-    """Add ``row_number`` (0 to N-1 by ``order``, null first) and ``rows`` (N).
+def number_rows(df: DataFrame, order: str, ties: list[str]) -> tuple[DataFrame, int]:
+    """``df`` with ``row_number`` (0 to N-1 by ``order``, null first), and N.
 
     The table is cut into even ranges of the ordering column.  A range is
     numbered on its own and starts after the rows of the ranges before it, so
@@ -71,16 +71,17 @@ def number_rows(df: DataFrame, order: str, ties: list[str]) -> DataFrame:
     spark = df.sparkSession
     key = F.coalesce(F.col(order), F.lit(NO_ID))
     bounds = order_bounds(df, key, 4 * partitions_of(spark))
-    ranged = df.withColumn("range_no", range_of(key, bounds))
-    sizes = {r.range_no: r["count"] for r in ranged.groupBy("range_no").count().collect()}
+    range_no = unused(df, "range_no")
+    ranged = df.withColumn(range_no, range_of(key, bounds))
+    sizes = {r[0]: r[1] for r in ranged.groupBy(range_no).agg(F.count("*")).collect()}
     before, total = [], 0
     for part in range(len(bounds)):
         before.append(total)
         total += sizes.get(part, 0)
-    inside = Window.partitionBy("range_no").orderBy(F.col(order).asc_nulls_first(), *ties)
+    inside = Window.partitionBy(range_no).orderBy(F.col(order).asc_nulls_first(), *ties)
     starts = F.array(*[F.lit(n).cast("long") for n in before or [0]])
-    return (ranged.withColumn("row_number", F.row_number().over(inside) - 1 + F.get(starts, F.col("range_no")))
-            .withColumn("rows", F.lit(total).cast("long")).drop("range_no"))
+    numbers = F.row_number().over(inside) - 1 + F.get(starts, F.col(range_no))
+    return ranged.withColumn("row_number", numbers).drop(range_no), total
 
 
 def shard_rows(df: DataFrame, order: str, ties: list[str], shards: int, seed: int = 0) -> DataFrame:
@@ -90,15 +91,16 @@ def shard_rows(df: DataFrame, order: str, ties: list[str], shards: int, seed: in
     orders them), an empty table gives an empty result, and further columns
     pass through.
     """
-    numbered = number_rows(df, order, ties)
+    numbered, rows = number_rows(df, order, ties)
+    place = unused(numbered, "place")
 
     @F.pandas_udf("long")
-    def shuffled(number: pd.Series, rows: pd.Series) -> pd.Series:
-        return pd.Series(place_of(number.to_numpy(), int(rows.iloc[0]), seed) if len(number) else [], dtype="int64")
+    def shuffled(number: pd.Series) -> pd.Series:
+        return pd.Series(place_of(number.to_numpy(), rows, seed), dtype="int64")
 
-    placed = numbered.withColumn("place", shuffled("row_number", "rows"))
-    return (placed.withColumn("shard", F.pmod("place", F.lit(shards)).cast("int"))
-            .withColumn("slot", F.floor(F.col("place") / shards)).drop("place", "rows"))
+    placed = numbered.withColumn(place, shuffled("row_number"))
+    return (placed.withColumn("shard", F.pmod(place, F.lit(shards)).cast("int"))
+            .withColumn("slot", F.floor(F.col(place) / shards)).drop(place))
 
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 40, seed: int = 0) -> DataFrame:

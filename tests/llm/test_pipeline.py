@@ -48,3 +48,18 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark, scratch):
     assert left.columns == corpus_pipeline.COLUMNS
     want = [(1, first), (2, unique), (5, second), (9, third), (None, None), (None, None), (11, "")]
     assert sorted((r.doc_id or 0, r.text or "") for r in left.collect()) == sorted((i or 0, t or "") for i, t in want)
+
+
+def test_whole_pipeline_on_an_empty_table(spark, scratch):
+    labels(spark, scratch)
+    table(spark, []).write.parquet(f"{scratch}/documents.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def test_repeated_lines_go_and_emptied_documents_with_them(spark, scratch):
+    line = "this made-up line of text stands in many documents"
+    texts = [(i, f"{prose(i)}\n{line}") for i in range(1, 6)] + [(6, line), (7, line), (8, None), (9, "")]
+    left = {r.doc_id: r for r in corpus_pipeline.drop_repeated_lines(spark, table(spark, texts), scratch).collect()}
+    assert {i: r.text for i, r in left.items()} == {
+        **{i: prose(i) for i in range(1, 6)}, 7: line, 8: None, 9: ""}  # the largest id keeps the line
+    assert left[1].n_chars == len(prose(1))
