@@ -7,6 +7,9 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from streamtally.operators import counters, visits
+from streamtally.plans import batch
+from streamtally.sources.tables import SCHEMAS
+from tests.builders import access_line, record, ts
 
 UTC = dt.timezone.utc
 BASE = dt.datetime(2026, 3, 2, 23, 0, 0, tzinfo=UTC)
@@ -96,3 +99,17 @@ def test_corrected_counters_need_no_second_repair(spark):
                            F.col("click_count").alias("delta"), F.current_timestamp().alias("written_ts"))
     repaired = counters.counter_totals(stored.unionByName(counters.as_increments(found, "repair")))
     assert counters.corrections(repaired, recount).count() == 0
+
+
+def test_counter_repair_returns_the_stored_corrections(spark, scratch):
+    # Made-up clicks and counters.
+    clicked = [record(i, "2026-03-02 10:00:01", access_line(f"10.0.0.{i}", "2026-03-02 10:00:00", f"/class/{course}.html"))
+               for i, course in enumerate([7, 7, 8])]
+    stored = [("run", 0, "course", "20260302_7", 5, ts("2026-03-02 10:00:05")),
+              ("run", 0, "course", "20260302_8", 1, ts("2026-03-02 10:00:05")),
+              ("run", 0, "course", "20260301_7", 9, ts("2026-03-02 10:00:05"))]
+    for name, rows in (("access_records", clicked), ("counter_deltas", stored)):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    found = batch.counter_repair_from_log(spark, scratch)
+    assert found.columns == ["counter", "row_key", "stored_count", "log_count", "correction"]
+    assert [tuple(r) for r in found.collect()] == [("course", "20260302_7", 5, 2, -3)]
