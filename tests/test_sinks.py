@@ -143,4 +143,5 @@ def test_command_line_lists_every_job():
     from streamtally.__main__ import jobs
     names = set(jobs())
     assert {"clickstream_stats_app", "daily_course_clicks", "word_totals"} <= names
-    assert len(names) == 72
+    assert {"lost_shipped_lines", "file_keywords", "counts_as_served", "trending_words"} <= names
+    assert len(names) == 76
