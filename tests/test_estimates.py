@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamtally.functions.timeparts import utc_day
-from streamtally.operators import access, clicks, words
+from streamtally.operators import access, audiences, clicks, words
 from streamtally.plans import batch
 from streamtally.sources.tables import read_table
 from tests.conftest import data_root
@@ -126,3 +126,14 @@ def test_course_pairs_that_share_visitors(spark, folder):
                 assert abs(got[a, b][1] - either) <= 0.05 * either
             else:
                 assert both < 0.05 * either
+
+
+def test_only_courses_with_common_visitors_are_compared(spark):
+    # Made-up visitors: 60 courses with 40 visitors of their own each, two of which also share 5,000.
+    own = [("20260302", course, f"{course}.{i}") for course in range(60) for i in range(40)]
+    both = [("20260302", course, f"both.{i}") for course in (3, 4) for i in range(5000)]
+    clicks = spark.createDataFrame(own + both, "day string, course_id int, ip string")
+    sketches = audiences.sketches_of(clicks)
+    assert [tuple(r) for r in audiences.sharing_courses(sketches, audiences.SHARED).collect()] == [(3, 4)]
+    found = audiences.audience_overlap(sketches).collect()
+    assert [tuple(r) for r in found] == [(3, 4, 5000.0, 5080.0)]
