@@ -9,7 +9,8 @@ brings equal passages of all documents together:
 
 * surroundings that an earlier document has as a whole are removed as a whole;
 * where surroundings of one trigger differ, as at the ends of a repeated
-  passage, their 50-byte strings are compared one by one.
+  passage, their 50-byte strings are compared one by one, unless the bytes next
+  to the trigger already differ on both sides.
 
 Only these last surroundings are read and shuffled as text.
 """
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ LENGTH = 50
 TRIGGER = 16
 BATCH_BYTES = 1 << 20
 REACH = LENGTH - TRIGGER  # how far a string that holds a trigger can begin before it
+NEAR = REACH // 2  # a string that holds a trigger has so many more bytes before or after it
+COMPARED = 1 << 17  # surroundings compared at once, unless one trigger has more
 
 
 def triggers(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,7 +67,11 @@ def triggers(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each trigger: its hash, the hash of its surroundings, document and place."""
+    """A row for each trigger: its key, the hash of its surroundings, document and place.
+
+    The key holds 40 bits for the trigger and 12 each for the trigger with the
+    bytes just before and just after it.
+    """
     for batch in batches:
         data, ends = string_bytes(batch["text"])
         ids, marks = batch["doc"].to_numpy(), batch["mark"].to_numpy()
@@ -72,74 +80,109 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at, row, hashes = triggers(part, cuts)
             first, last = np.maximum(at - REACH, cuts[row]), np.minimum(at + LENGTH, cuts[row + 1])
             around = mixed(span_hashes(part, first, last) + (at - first).astype(np.uint64))
+            left = mixed(span_hashes(part, np.maximum(at - NEAR, cuts[row]), at + TRIGGER)) >> np.uint64(52)
+            right = mixed(span_hashes(part, at, np.minimum(at + TRIGGER + NEAR, cuts[row + 1]))) >> np.uint64(52)
+            key = (mixed(hashes) >> np.uint64(24) << np.uint64(24)) | (left << np.uint64(12)) | right
             yield pa.record_batch({
-                "trigger": hashes.view(np.int64), "around": around.view(np.int64), "doc": ids[a:b][row],
+                "key": key.view(np.int64), "around": around.view(np.int64), "doc": ids[a:b][row],
                 "place": (marks[a:b][row].astype(np.int64) << 32) | (at - cuts[row])})
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes around the places where surroundings differ."""
     for batch in batches:
-        out: tuple[list, ...] = ([], [], [], [], [])
-        for doc, mark, text, places, keys in zip(*(batch[c].to_pylist() for c in (
-                "doc", "mark", "text", "places", "triggers"))):
-            data = text.encode("utf-8", "surrogatepass")
-            for at, key in zip(places, keys):
-                for column, value in zip(out, (key, doc, mark, at, data[max(0, at - REACH):at + LENGTH])):
-                    column.append(value)
-        yield pa.record_batch({"trigger": pa.array(out[0], pa.int64()), "doc": pa.array(out[1], pa.int64()),
-                               "mark": pa.array(out[2], pa.int32()), "at": pa.array(out[3], pa.int32()),
-                               "bytes": pa.array(out[4], pa.binary())})
+        data, ends = string_bytes(batch["text"])
+        row = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch["places"]).to_numpy())
+        places, keys = batch["places"].flatten().to_numpy(), batch["triggers"].flatten()
+        for a in range(0, len(row), COMPARED):
+            held, at = row[a:a + COMPARED], places[a:a + COMPARED]
+            first = np.maximum(ends[held] + at - REACH, ends[held])
+            sizes = np.minimum(ends[held] + at + LENGTH, ends[held + 1]) - first
+            cuts = np.concatenate([[0], np.cumsum(sizes)])
+            around = data[np.repeat(first - cuts[:-1], sizes) + np.arange(cuts[-1])]
+            taken = pa.array(held)
+            yield pa.record_batch({
+                "trigger": keys[a:a + COMPARED], "doc": batch["doc"].take(taken), "mark": batch["mark"].take(taken),
+                "at": pa.array(at, pa.int32()),
+                "bytes": pa.Array.from_buffers(pa.binary(), len(held), [
+                    None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(around)])})
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of 50-byte strings that a document with a smaller id also has, by trigger."""
-    table = pa.Table.from_batches(list(batches))
-    if not table.num_rows:
-        return
-    table = table.combine_chunks()
-    docs, at = table["doc"].to_numpy(), table["at"].to_numpy().astype(np.int64)
-    keys = table["trigger"].to_numpy().view(np.uint64)
-    data, ends = string_bytes(table["bytes"])
-    before = np.minimum(at, REACH)  # bytes that stand before the trigger
-    by_doc = np.argsort(docs, kind="stable")
-    for back in range(REACH + 1):
-        start = ends[:-1] + before - back
-        rows = by_doc[((before >= back) & (start + LENGTH <= ends[1:]))[by_doc]]
-        if not len(rows):
+def _whole_triggers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows that ascend by trigger in tables of bounded size, those of one trigger together."""
+    held, rows, most = [], 0, COMPARED
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows < most:
             continue
-        value = mixed(span_hashes(data, start[rows], start[rows] + LENGTH) + keys[rows])
-        # Rows ascend by document, so the first of equal strings is the earliest.
-        _, first, group = np.unique(value, return_index=True, return_inverse=True)
-        late = rows[docs[rows] > docs[rows[first]][group]]
-        yield pa.record_batch({"doc": docs[late], "mark": table["mark"].combine_chunks().take(pa.array(late)),
-                               "start": (at[late] - back).astype(np.int32),
-                               "stop": (at[late] - back + LENGTH).astype(np.int32)})
+        table = pa.Table.from_batches(held).combine_chunks()
+        keys = table["trigger"].to_numpy()
+        cut = int(np.searchsorted(keys, keys[-1]))
+        if cut:
+            yield table.slice(0, cut).combine_chunks()
+        held, rows = table.slice(cut).to_batches(), table.num_rows - cut
+        most = max(COMPARED, 2 * rows)
+    if rows:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each trigger, the bytes in 50-byte strings around it that a document with a smaller id also has."""
+    for table in _whole_triggers(batches):
+        docs, at = table["doc"].to_numpy(), table["at"].to_numpy().astype(np.int64)
+        keys = table["trigger"].to_numpy().view(np.uint64)
+        data, ends = string_bytes(table["bytes"])
+        before = np.minimum(at, REACH)  # bytes that stand before the trigger
+        by_doc = np.argsort(docs, kind="stable")
+        # All these strings hold the trigger, so together they cover one unbroken run.
+        least, most = np.full(len(at), LENGTH), np.full(len(at), -1)
+        for back in range(REACH + 1):
+            start = ends[:-1] + before - back
+            rows = by_doc[((before >= back) & (start + LENGTH <= ends[1:]))[by_doc]]
+            if not len(rows):
+                continue
+            value = mixed(span_hashes(data, start[rows], start[rows] + LENGTH) + keys[rows])
+            # Rows ascend by document, so the first of equal strings is the earliest.
+            _, first, group = np.unique(value, return_index=True, return_inverse=True)
+            late = rows[docs[rows] > docs[rows[first]][group]]
+            least[late] = np.minimum(least[late], back)
+            most[late] = back
+        found = np.flatnonzero(most >= 0)
+        taken = pa.array(found)
+        yield pa.record_batch({"doc": pa.array(docs[found]), "mark": table["mark"].combine_chunks().take(taken),
+                               "start": pa.array((at - most)[found], pa.int32()),
+                               "stop": pa.array((at - least)[found] + LENGTH, pa.int32())})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text without the bytes that any of its spans covers."""
     for batch in batches:
-        sizes, removed, runs, kept = [], [], [], []
-        for text, starts, stops in zip(*(batch[c].to_pylist() for c in ("text", "starts", "stops"))):
-            data = text.encode("utf-8", "surrogatepass")
-            parts, end, gone, count = [], 0, 0, 0
-            reached = -1  # end of the open removed run
-            for start, stop in sorted(zip(starts or [], stops or [])):
-                start, stop = max(start, 0), min(stop, len(data))
-                if start > reached:
-                    parts.append(data[end:start])
-                    count += 1
-                    gone += stop - start
-                elif stop > reached:
-                    gone += stop - reached
-                end = reached = max(reached, stop)
-            parts.append(data[end:])
-            for column, value in zip((sizes, removed, runs, kept), (len(data), gone, count, b"".join(parts))):
-                column.append(value)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": pa.array(sizes, pa.int64()),
-                               "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(runs, pa.int64()),
-                               "kept": pa.array(kept, pa.binary())})
+        _, offsets = string_bytes(batch["text"])
+        for a, b in slices_of(offsets, BATCH_BYTES):
+            yield _without_spans(batch.slice(a, b - a))
+
+
+def _without_spans(batch: pa.RecordBatch) -> pa.RecordBatch:
+    data, ends = string_bytes(batch["text"])
+    counts = pc.fill_null(pc.list_value_length(batch["starts"]), 0).to_numpy()
+    row = np.repeat(np.arange(batch.num_rows), counts)
+    starts = np.maximum(ends[row] + batch["starts"].flatten().to_numpy(), ends[row])
+    stops = np.minimum(ends[row] + batch["stops"].flatten().to_numpy(), ends[row + 1])
+    # How many spans cover each byte: those begun less those ended.
+    size = len(data) + 1
+    covered = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(stops, minlength=size))[:-1] > 0
+    begins = covered.copy()
+    begins[1:] &= ~covered[:-1]
+    inner = ends[:-1][ends[:-1] < len(data)]
+    begins[inner] = covered[inner]  # runs end with their text
+    removed, runs = (np.concatenate([[0], np.cumsum(flags)])[ends] for flags in (covered, begins))
+    kept_ends = ends - removed
+    return pa.record_batch({
+        "doc_id": batch["doc_id"], "n_bytes": pa.array(np.diff(ends), pa.int64()),
+        "n_removed": pa.array(np.diff(removed), pa.int64()), "n_spans": pa.array(np.diff(runs), pa.int64()),
+        "kept": pa.Array.from_buffers(pa.binary(), batch.num_rows, [
+            None, pa.py_buffer(kept_ends.astype(np.int32)), pa.py_buffer(data[~covered])])})
 
 
 def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -154,23 +197,31 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = df.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(id_col), F.lit(NO_ID)).alias("doc"),
                      F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("mark", F.hash("text"))
     parsed = rows.where(F.octet_length("text") >= LENGTH).select("doc", "mark", "text").mapInArrow(
-        _parse, "trigger long, around long, doc long, place long")
+        _parse, "key long, around long, doc long, place long")
+    trigger = F.shiftright("key", 24)
+    before, after = F.shiftright("key", 12), F.col("key").bitwiseAND(F.lit(0xFFF))
     same_trigger, same_around = Window.partitionBy("trigger"), Window.partitionBy("trigger", "around")
+    alike = (parsed.repartition(trigger).withColumn("trigger", trigger)
+             .withColumn("first_doc", F.min("doc").over(same_around))
+             .withColumn("least", F.min("around").over(same_trigger)).withColumn("most", F.max("around").over(same_trigger))
+             .where("first_doc < doc OR least <> most")
+             .withColumn("whole", F.col("first_doc") < F.col("doc")).withColumn("open", F.expr("IF(whole, NULL, doc)")))
+    # Different surroundings have a string in common only if they agree just before or just after the trigger.
+    for side, near in (("before", before), ("after", after)):
+        same_side = Window.partitionBy("trigger", side)
+        alike = alike.withColumn(side, near).withColumn(f"meets_{side}", F.min("open").over(same_side) < F.max("open").over(same_side))
     entries = stored(
-        parsed.repartition("trigger")
-        .withColumn("first_doc", F.min("doc").over(same_around))
-        .withColumn("least", F.min("around").over(same_trigger)).withColumn("most", F.max("around").over(same_trigger))
-        .where("first_doc < doc OR least <> most")
+        alike.where("whole OR meets_before OR meets_after")
         .select("trigger", "doc", F.shiftright("place", 32).cast("int").alias("mark"),
-                F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("at"),
-                (F.col("first_doc") < F.col("doc")).alias("whole")), "dictionary")
+                F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("at"), "whole"), "dictionary")
 
     differing = (entries.where("NOT whole").groupBy("doc", "mark")
                  .agg(F.collect_list(F.struct("at", "trigger")).alias("found"))
                  .select("doc", "mark", F.col("found.at").alias("places"), F.col("found.trigger").alias("triggers")))
     around = (rows.select("doc", "mark", "text").dropDuplicates(["doc", "mark"]).join(differing, ["doc", "mark"])
               .mapInArrow(_surroundings, "trigger long, doc long, mark int, at int, bytes binary"))
-    ends = around.repartition("trigger").mapInArrow(_compare, "doc long, mark int, start int, stop int")
+    ends = stored(around.repartition("trigger").sortWithinPartitions("trigger").mapInArrow(
+        _compare, "doc long, mark int, start int, stop int"), "ends")
     whole = entries.where("whole").select("doc", "mark", (F.col("at") - REACH).alias("start"),
                                           (F.col("at") + LENGTH).alias("stop"))
     spans = (whole.unionByName(ends).groupBy("doc", "mark")

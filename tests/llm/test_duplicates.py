@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from streamtally.llm import jaccard
+from streamtally.llm import jaccard, repeats
 from streamtally.llm.components import components
 from streamtally.llm.exact import exact_duplicates
 from streamtally.llm.jaccard import (
@@ -170,3 +170,13 @@ def test_line_runs_are_compacted(spark):
     whole = LineRuns(spark)
     whole.add(lines)
     assert set(runs.frequent(2).collect()) == set(whole.frequent(2).collect())
+
+
+def test_surroundings_are_compared_in_bounded_tables(monkeypatch):
+    monkeypatch.setattr(repeats, "COMPARED", 10)
+    triggers = [t for t in range(40) for _ in range(35 if t == 7 else 3)]
+    batches = [pa.record_batch({"trigger": pa.array(triggers[i:i + 4], pa.int64())}) for i in range(0, len(triggers), 4)]
+    tables = [t["trigger"].to_pylist() for t in repeats._whole_triggers(iter(batches))]
+    assert [t for table in tables for t in table] == triggers
+    assert all(a[-1] < b[0] for a, b in zip(tables, tables[1:]))
+    assert max(len(t) for t in tables if 7 not in t) <= 14

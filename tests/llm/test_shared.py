@@ -1,13 +1,14 @@
 """Tables that are stored on the way to others, and columns with clashing names; all rows are made up."""
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
 from streamtally.llm.jaccard import may_hold, node_filter
 from streamtally.llm.lines import dedupe_lines
 from streamtally.llm.sharding import shard_rows
-from streamtally.llm.shared import dealt_by, in_buckets, stored, stored_alone
+from streamtally.llm.shared import SHUFFLE_CLEANUP, dealt_by, in_buckets, stored, stored_alone
 
 
 def folder_of(table):
@@ -50,3 +51,15 @@ def test_columns_with_any_name_pass_through(spark):
                                   "doc_id long, text string, " + ", ".join(f"{name} int" for name in names))
     for made in (dedupe_lines(table), shard_rows(table, "doc_id", ["text"], 2)):
         assert [tuple(r) for r in made.select(names).collect()] == [tuple(range(6))] * 5
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+    before, setting = files(), spark.conf.get(SHUFFLE_CLEANUP)
+    table = stored(spark.range(1000).repartition(3, "id"), "numbers")
+    limit = time.monotonic() + 20
+    while (left := files() - before) and time.monotonic() < limit:
+        time.sleep(0.2)
+    assert not left and table.count() == 1000
+    assert spark.conf.get(SHUFFLE_CLEANUP) == setting
