@@ -22,11 +22,22 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.llm.components import components
-from streamtally.llm.shared import NO_ID, documents, order_bounds, partitions_of, range_of, slices_of, stored
+from streamtally.llm.filters import split_by_keys
+from streamtally.llm.shared import (
+    NO_ID,
+    documents,
+    order_bounds,
+    partitions_of,
+    range_of,
+    slices_of,
+    stored,
+    stored_alone,
+    stored_in_turns,
+)
 
 SAMPLES = 32  # in each range of steps
 OCTAVES = 40
@@ -42,6 +53,8 @@ LONGEST_WALK = 1 << 12
 PAD_STEPS = 256
 # Characters of all texts that one lock-step walk holds in memory.
 WALK_CHARS = 1 << 22
+# Neighbours are compared in so many turns, each of which moves its share of the texts.
+TURNS = 4
 
 
 def _random(shape, seed: int) -> np.ndarray:
@@ -283,14 +296,20 @@ def with_near_group(prints: DataFrame, like: float = LIKE) -> DataFrame:
     ``prints`` is read several times, so it should be a stored table.  Rows
     without an id take part but never name a group; empty texts link with nothing.
     """
-    nodes = _nodes(prints.select(F.col("doc_id").alias("id"), "fingerprint"))
-    parts = nodes.join(components(_node_links(nodes.select("node", "print"), like)), "node", "left").select(
-        "node", "id", "n", F.coalesce("component", "node").alias("part"))
-    names = parts.groupBy("part").agg(F.min("id").alias("near_id"), F.sum("n").alias("n")).where("n > 1").drop("n")
-    groups = stored(parts.select("node", "part").join(names, "part").select("node", "near_id"), "near_groups")
+    def near_groups() -> DataFrame:
+        nodes = _nodes(prints.select(F.col("doc_id").alias("id"), "fingerprint"))
+        parts = nodes.join(components(_node_links(nodes.select("node", "print"), like)), "node", "left").select(
+            "node", "id", "n", F.coalesce("component", "node").alias("part"))
+        names = parts.groupBy("part").agg(F.min("id").alias("near_id"), F.sum("n").alias("n")).where("n > 1").drop("n")
+        return parts.select("node", "part").join(names, "part").select("node", "near_id")
+
+    groups = stored_alone(prints.sparkSession, "near_groups", near_groups)
     node = F.when(F.length("fingerprint") > 0, F.xxhash64("fingerprint"))
-    return (prints.withColumn("node", node).join(groups, "node", "left").drop("node")
-            .withColumn("near_id", F.coalesce("near_id", "doc_id")))
+    # Most fingerprints are like no other, and only the rest is moved to where its group is known.
+    grouped, alone = split_by_keys(prints.withColumn("node", node), "node", groups)
+    named = grouped.join(groups, "node", "left").unionByName(
+        alone.withColumn("near_id", F.lit(None).cast(groups.schema["near_id"].dataType)))
+    return named.drop("node").withColumn("near_id", F.coalesce("near_id", "doc_id"))
 
 
 def edited_text(text: str, following: str) -> str:
@@ -341,17 +360,42 @@ def compare_neighbours(df: DataFrame, id_col: str = "doc_id", text_col: str = "t
     The table is cut into even ranges of ids and sorted within them.  The
     first row of each range also travels to the range before as a guest.
     """
-    order = F.coalesce(F.col(id_col), F.lit(NO_ID))
-    bounds = order_bounds(df, order, 2 * partitions_of(df.sparkSession))
+    bounds = _id_bounds(df, id_col)
+    return _compared(df, id_col, text_col, bounds, 0, len(bounds))
+
+
+def stored_comparison(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The stored result of :func:`compare_neighbours`, made in turns of some ranges each."""
+    bounds = _id_bounds(df, id_col)
+    cuts = sorted({len(bounds) * turn // TURNS for turn in range(TURNS + 1)})
+    parts = (_compared(df, id_col, text_col, bounds, low, high) for low, high in zip(cuts, cuts[1:] or cuts))
+    return stored_in_turns(parts, df.sparkSession, "compared")
+
+
+def _id_order(id_col: str) -> Column:
+    return F.coalesce(F.col(id_col), F.lit(NO_ID))
+
+
+def _id_bounds(df: DataFrame, id_col: str) -> list[int]:
+    return order_bounds(df, _id_order(id_col), 2 * partitions_of(df.sparkSession))
+
+
+def _compared(df: DataFrame, id_col: str, text_col: str, bounds: list[int], low: int, high: int) -> DataFrame:
+    """The comparison for the rows of the ranges from ``low`` up to ``high``, which is left out."""
+    order = _id_order(id_col)
     last = max(0, len(bounds) - 1)
+    if high - low < len(bounds):  # the rows of these ranges, and those that open the next one
+        until = order <= bounds[high] if high < len(bounds) else F.lit(True)
+        df = df.where((order >= bounds[low]) & until | (order == bounds[high % len(bounds)]))
     rows = df.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                      order.alias("order_id"), range_of(order, bounds).alias("own"))
     before = F.when(F.col("own") == 0, last).otherwise(F.col("own") - 1)
     opens = F.col("order_id") == F.get(F.array(*[F.lit(b).cast("long") for b in bounds or [0]]), F.col("own"))
-    placed = rows.select("doc_id", "text", "order_id", F.explode(F.when(
-        opens, F.array(F.struct(F.col("own").alias("range_no"), F.lit(False).alias("guest")),
-                       F.struct(before.alias("range_no"), F.lit(True).alias("guest"))))
-        .otherwise(F.array(F.struct(F.col("own").alias("range_no"), F.lit(False).alias("guest"))))).alias("to"))
+    own = F.struct(F.col("own").alias("range_no"), F.lit(False).alias("guest"))
+    guest = F.struct(before.alias("range_no"), F.lit(True).alias("guest"))
+    places = F.filter(F.when(opens, F.array(own, guest)).otherwise(F.array(own)),
+                      lambda place: place["range_no"].between(low, high - 1))
+    placed = rows.select("doc_id", "text", "order_id", F.explode(places).alias("to"))
     sorted_rows = (placed.select("doc_id", "text", "order_id", "to.*")
                    .repartition(F.col("range_no")).sortWithinPartitions("range_no", "guest", "order_id", "text"))
     return sorted_rows.select("doc_id", "text", "range_no", "guest").mapInArrow(
@@ -361,4 +405,4 @@ def compare_neighbours(df: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all stored documents, compared with an edit and with the next document, and groups of like ones."""
-    return with_near_group(stored(compare_neighbours(documents(spark, folder)), "compared"))
+    return with_near_group(stored_comparison(documents(spark, folder)))

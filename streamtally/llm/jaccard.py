@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.llm.components import components
+from streamtally.llm.filters import may_hold, node_filter
 from streamtally.llm.hashing import mixed, shingle_hashes
 from streamtally.llm.shared import dealt_by, documents, in_buckets, slices_of, stored, stored_alone, string_bytes
 
@@ -45,8 +46,6 @@ STAR_MATCHES = 3
 # Sets of up to so many shingles have short sketches, as these already tell most of them apart.
 SKETCH_BITS, SHORT_BITS, SHORT_SIZE = 2048, 512, 800
 BLOCK_MEMBERS = 2048
-# Bits of the filter (8 MB) that keeps texts which meet no other from being shuffled.
-FILTER_BITS = 26
 FOLLOWERS = 1000
 
 
@@ -181,29 +180,6 @@ class KeyMaker:
                                        "size": np.concatenate(sizes), "shared": np.concatenate(shared)})
 
 
-def node_filter(nodes: DataFrame) -> np.ndarray:
-    """A Bloom filter of the column ``node``: two bits each, in words of 64.
-
-    Its size is fixed.  With very many nodes it lets more others through, which costs time but changes no result.
-    """
-    places = F.explode(F.array(*[F.shiftrightunsigned("node", shift).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-                                 for shift in (0, FILTER_BITS)])).alias("place")
-    found = (nodes.select(places).groupBy(F.shiftright("place", 6).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, CAST(place & 63 AS INT))")).alias("bits")).toArrow())
-    words = np.zeros(1 << FILTER_BITS - 6, np.uint64)
-    words[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return words
-
-
-def may_hold(words: np.ndarray, node: int) -> bool:
-    """Whether the filter lets a node through; it does so for all that it was made of."""
-    for shift in (0, FILTER_BITS):
-        place = (node % (1 << 64) >> shift) % (1 << FILTER_BITS)
-        if not int(words[place >> 6]) >> (place & 63) & 1:
-            return False
-    return True
-
-
 def _texts_in(words: np.ndarray):
     """A function that keeps texts whose node the filter lets through, once a task, with node and sketch."""
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,6 @@
 """Small document tables with awkward rows; all texts are made up for the tests."""
 
+import os
 import random
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, key int, rows int"
@@ -46,3 +47,16 @@ def odd(spark):
     row = (7, "the same made-up text stands here more than once " * 3, None, None, None, None, None, None)
     nothing = (None, *row[1:])
     return spark.createDataFrame([row, row, nothing, (None,) * 8], SCHEMA)
+
+
+def moved_bytes(spark, df):
+    """Size of the shuffle files that reading ``df`` makes where no table is small enough to be broadcast."""
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if f.endswith(".data") and "shuffle_" in f}
+    setting, before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), files()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df.write.format("noop").mode("overwrite").save()
+        return sum(os.path.getsize(f) for f in files() - before)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", setting)

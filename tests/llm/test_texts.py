@@ -53,6 +53,24 @@ def test_fingerprints_follow_edits(spark):
     assert links and all(r.a < r.b and r.likeness >= fingerprints.LIKE for r in links)
 
 
+def test_neighbours_compared_in_turns_give_the_same_rows(spark):
+    # One range of ids, fewer ranges than turns, and more.
+    for table in (rows.table(spark)[0], rows.table(spark, count=0)[0].limit(3), rows.odd(spark), rows.empty(spark)):
+        table = table.localCheckpoint()
+        whole, turns = fingerprints.compare_neighbours(table), fingerprints.stored_comparison(table)
+        assert turns.schema == whole.schema
+        assert sorted(map(str, turns.collect())) == sorted(map(str, whole.collect()))
+
+
+def test_fingerprints_without_a_group_are_not_shuffled(spark):
+    draw = random.Random(3)  # made-up fingerprints, of which two are alike
+    prints = [draw.randbytes(250).hex() for _ in range(2000)]
+    table = spark.createDataFrame([*enumerate(prints), (2000, prints[7])], "doc_id long, fingerprint string")
+    grouped = fingerprints.with_near_group(table)
+    assert rows.moved_bytes(spark, grouped) < 100_000
+    assert {r.doc_id: r.near_id for r in grouped.collect()} == {i: i for i in range(2000)} | {2000: 7}
+
+
 def test_near_links_join_all_that_share_a_band(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "BLOCK_MEMBERS", 7)
     draw = random.Random(8)  # made-up fingerprints: one common beginning, then pairs that are alike
