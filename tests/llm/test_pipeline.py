@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from tests.llm import rows
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -50,6 +51,13 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark, scratch):
     assert sorted((r.doc_id or 0, r.text or "") for r in left.collect()) == sorted((i or 0, t or "") for i, t in want)
 
 
+def test_texts_like_no_other_are_not_shuffled_to_drop_copies(spark, scratch):
+    texts = [(i, prose(i, 200)) for i in range(300)] + [(300, prose(5, 200))]
+    left = corpus_pipeline.keep_one_of_similar(spark, table(spark, texts), scratch)
+    assert rows.moved_bytes(spark, left) < 50_000
+    assert sorted(r.doc_id for r in left.collect()) == list(range(300))
+
+
 def test_whole_pipeline_on_an_empty_table(spark, scratch):
     labels(spark, scratch)
     table(spark, []).write.parquet(f"{scratch}/documents.parquet")
