@@ -2,6 +2,8 @@
 
 import random
 
+import pyarrow as pa
+
 import corpus_pipeline
 from tests.llm import rows
 
@@ -71,3 +73,35 @@ def test_repeated_lines_go_and_emptied_documents_with_them(spark, scratch):
     assert {i: r.text for i, r in left.items()} == {
         **{i: prose(i) for i in range(1, 6)}, 7: line, 8: None, 9: ""}  # the largest id keeps the line
     assert left[1].n_chars == len(prose(1))
+
+
+def test_workers_get_few_texts_at_once(spark, scratch, monkeypatch):
+    def batch_rows(batches):
+        for batch in batches:
+            yield pa.record_batch({"n": pa.array([len(batch)], pa.int32())})
+
+    monkeypatch.setattr(corpus_pipeline.tokens, "encode_texts", lambda docs, ranks: docs.mapInArrow(batch_rows, "n int"))
+    limit = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "5000")
+    try:
+        sizes = [r.n for r in corpus_pipeline.encode(spark, spark.range(0, 3500, 1, 1), scratch).collect()]
+        assert sum(sizes) == 3500 and max(sizes) <= 1000
+        spark.conf.set(limit, "200")  # a smaller limit stays
+        sizes = [r.n for r in corpus_pipeline.encode(spark, spark.range(0, 3500, 1, 1), scratch).collect()]
+        assert sum(sizes) == 3500 and max(sizes) <= 200
+    finally:
+        spark.conf.set(limit, before)
+
+
+def test_whole_pipeline_leaves_the_size_of_batches_as_it_was(spark, scratch):
+    labels(spark, scratch)
+    table(spark, []).write.parquet(f"{scratch}/documents.parquet")
+    limit = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "5000")
+    try:
+        corpus_pipeline.run(spark, scratch)
+        assert spark.conf.get(limit) == "5000"
+    finally:
+        spark.conf.set(limit, before)
