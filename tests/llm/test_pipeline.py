@@ -1,10 +1,14 @@
 """The corpus pipeline on tables whose ids repeat or are missing; all texts are made up for the tests."""
 
+import os
 import random
+from collections import Counter
 
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
+from streamtally.session import shared_folder
 from tests.llm import rows
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -60,6 +64,31 @@ def test_texts_like_no_other_are_not_shuffled_to_drop_copies(spark, scratch):
     assert sorted(r.doc_id for r in left.collect()) == list(range(300))
 
 
+def stored_bytes(spark):
+    """Size of all tables in the folder that executors share."""
+    top = shared_folder(spark).removeprefix("file://")
+    return sum(os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(top) for name in names)
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.keep_one_of_similar, corpus_pipeline.mix_sources])
+def test_stages_store_no_texts_besides_their_result(spark, scratch, stage):
+    labels(spark, scratch)
+    texts = [(i, prose(i, 400)) for i in range(300)]
+    table(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    before = stored_bytes(spark)
+    left = stage(spark, spark.read.parquet(f"{scratch}/documents.parquet"), scratch)
+    assert sorted((r.doc_id, r.text) for r in left.collect()) == texts
+    assert stored_bytes(spark) - before < sum(len(text) for _, text in texts) / 10
+
+
+def test_mixing_takes_each_of_several_equal_rows(spark, scratch):
+    labels(spark, scratch)
+    # The budget of a single source is the source itself, so each row is taken once.
+    texts = [(1, prose(1)), (1, prose(1)), (1, prose(2)), (None, prose(1)), (None, prose(1)), (3, prose(3))]
+    mixed = corpus_pipeline.mix_sources(spark, table(spark, texts), scratch)
+    assert Counter((r.doc_id, r.text) for r in mixed.collect()) == Counter(texts)
+
+
 def test_whole_pipeline_on_an_empty_table(spark, scratch):
     labels(spark, scratch)
     table(spark, []).write.parquet(f"{scratch}/documents.parquet")
